@@ -139,8 +139,13 @@ def covariance(df: DataFrame, col: str = "features", width: int = N_FEATURES) ->
     ``d x d`` matrix is collected.
     """
     rows = df.select(F.col(col).cast(T.ArrayType(T.DoubleType())).alias(col))
+    # Every task emits one d x d partial whatever its row count, so cap the
+    # task count at the session's core count, as a tree aggregate would.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() > cores:
+        rows = rows.coalesce(cores)
     partial = rows.mapInArrow(_partial_gram(width, col), _GRAM_SCHEMA)
-    summed = partial.groupBy("block").applyInPandas(_sum_blocks, _GRAM_SCHEMA).collect()
+    summed = partial.groupBy("block").applyInPandas(_sum_blocks, _GRAM_SCHEMA).toArrow().to_pylist()
     if not summed:
         raise ValueError("no feature rows to fit principal components on")
     gram = np.zeros((width, width), dtype=np.float64)
