@@ -85,19 +85,20 @@ def vocab_per_run(run_vocab: DataFrame) -> DataFrame:
     )
 
 
-def dense_confusion_matrix(counts: DataFrame, run_vocab: DataFrame, runs: DataFrame) -> DataFrame:
+def dense_confusion_matrix(counts: DataFrame, run_vocab: DataFrame, runs: DataFrame, key: str = RUN) -> DataFrame:
     """K x K named counts per run over its vocabulary, zero where a pair never occurs.
 
     The pairs are built per run from its own vocabulary (class-sized), never
-    across runs; observed counts outside the vocabulary drop out.
+    across runs; observed counts outside the vocabulary drop out. ``key``
+    names the column that tells runs (or models) apart.
     """
-    v = run_vocab.join(runs, on=RUN, how="left_semi")
-    t = v.select(RUN, F.col("label").alias("true_label"), F.col("label_str").alias("true_name"))
-    p = v.select(RUN, F.col("label").alias("pred_label"), F.col("label_str").alias("pred_name"))
-    cells = t.join(p, on=RUN)
-    c = counts.select(RUN, F.col("label").alias("true_label"), F.col("prediction").alias("pred_label"), "count")
-    out = cells.join(c, on=[RUN, "true_label", "pred_label"], how="left")
-    return out.select(RUN, "true_label", "pred_label", "true_name", "pred_name",
+    v = run_vocab.join(runs, on=key, how="left_semi")
+    t = v.select(key, F.col("label").alias("true_label"), F.col("label_str").alias("true_name"))
+    p = v.select(key, F.col("label").alias("pred_label"), F.col("label_str").alias("pred_name"))
+    cells = t.join(p, on=key)
+    c = counts.select(key, F.col("label").alias("true_label"), F.col("prediction").alias("pred_label"), "count")
+    out = cells.join(c, on=[key, "true_label", "pred_label"], how="left")
+    return out.select(key, "true_label", "pred_label", "true_name", "pred_name",
                       F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 

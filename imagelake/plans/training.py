@@ -156,7 +156,7 @@ def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_learning_curve(training_rows(spark, tables_dir).select("path", "label", "features"))
 
 
-def _batch_model(spark: SparkSession, tables_dir: str):
+def batch_model(spark: SparkSession, tables_dir: str):
     rows = training_rows(spark, tables_dir)
     model = md.logistic_regression().fit(md.as_vectors(rows))
     names = [r["label_str"] for r in latest_run_vocabulary(spark, tables_dir).orderBy("label").collect()]
@@ -169,7 +169,7 @@ def _current_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current image file scored and named by a model trained on the saved features."""
-    pipeline = _batch_model(spark, tables_dir)
+    pipeline = batch_model(spark, tables_dir)
     out = pipeline.transform(_current_files(spark, tables_dir).select("path", "content"))
     return out.select("path", "prediction", "predicted_label",
                       md.vector_to_array("probability").alias("probability"))
@@ -177,7 +177,7 @@ def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_unlabelled_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files with no usable class folder, classified without any row dropped."""
-    pipeline = _batch_model(spark, tables_dir)
+    pipeline = batch_model(spark, tables_dir)
     vocab = latest_run_vocabulary(spark, tables_dir).select("label_str")
     files = lb.with_path_labels(_current_files(spark, tables_dir).select("path", "content"))
     unknown = files.join(F.broadcast(vocab), "label_str", "left_anti")

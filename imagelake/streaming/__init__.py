@@ -1 +1 @@
-"""Structured Streaming versions of the file, feature, scoring and metrics jobs."""
+"""Structured Streaming versions of the file-set, scoring and metrics jobs."""
