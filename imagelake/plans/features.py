@@ -42,8 +42,8 @@ FROM feature_store GROUP BY label
 FEATURE_STORE_CHECK_SQL = """
 SELECT path, coalesce(len(features), 0)::INTEGER AS n_values,
   CASE WHEN features IS NULL OR len(features) <> 4096 THEN 'wrong_length'
-       WHEN list_bool_or(list_transform(features, x -> x IS NULL OR isnan(x) OR x < 0 OR x > 1)) THEN 'out_of_range'
-       WHEN list_bool_and(list_transform(features, x -> x = 0)) THEN 'all_zero'
+       WHEN list_bool_or(list_transform(features, lambda x: x IS NULL OR isnan(x) OR x < 0 OR x > 1)) THEN 'out_of_range'
+       WHEN list_bool_and(list_transform(features, lambda x: x = 0)) THEN 'all_zero'
        WHEN label IS NULL OR isnan(label) OR label < 0 OR label <> floor(label) THEN 'bad_label'
        ELSE 'ok' END AS status
 FROM feature_store

@@ -18,7 +18,7 @@ def data_root() -> Path:
     """Folder holding sf0.001, sf0.01 and sf0.1, from ``TEST_DATA_DIR``."""
     value = os.environ.get("TEST_DATA_DIR")
     if not value:
-        pytest.skip("TEST_DATA_DIR is not set")
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
     return Path(value)
 
 
@@ -35,6 +35,7 @@ def spark():
         .appName("imagelake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
@@ -66,3 +67,8 @@ def tables_odd() -> str:
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="imagelake-case-", dir="/tmp")
+
+
+@pytest.fixture(scope="session")
+def data_dir() -> Path:
+    return data_root()
