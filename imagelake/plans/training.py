@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imagelake.functions.columns import SAMPLE_SEED
+from imagelake.functions.joins import broadcast_if_small
 from imagelake.operators import evaluation as ev
 from imagelake.operators import features as ft
 from imagelake.operators import files as fs
@@ -180,7 +181,7 @@ def score_unlabelled_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     pipeline = batch_model(spark, tables_dir)
     vocab = latest_run_vocabulary(spark, tables_dir).select("label_str")
     files = lb.with_path_labels(_current_files(spark, tables_dir).select("path", "content"))
-    unknown = files.join(F.broadcast(vocab), "label_str", "left_anti")
+    unknown = files.join(broadcast_if_small(vocab), "label_str", "left_anti")
     out = pipeline.transform(unknown)
     return out.select("path", "label_str", "prediction", "predicted_label",
                       F.array_max(md.vector_to_array("probability")).alias("max_probability"))
