@@ -82,3 +82,16 @@ def file_set_meta(files: DataFrame) -> DataFrame:
     )
     best = F.max_by(F.struct("modificationTime", "length"), F.col("_rank")).alias("_best")
     return listed.groupBy("path").agg(best).select("path", "_best.modificationTime", "_best.length")
+
+
+def file_set_digests(files: DataFrame) -> DataFrame:
+    """Each file-set path with the SHA-256 (hex) of its current version's bytes.
+
+    The digest is computed map-side and ranked with the same ``version_rank``
+    as ``current_file_set``, so only 64-character digests, never the bytes,
+    enter the shuffle. Unreadable content gives a null digest.
+    """
+    listed = listed_files(files.select(*FILE_COLUMNS)).select(
+        "path", F.sha2(F.col("content"), 256).alias("content_sha256"), version_rank().alias("_rank")
+    )
+    return listed.groupBy("path").agg(F.max_by("content_sha256", "_rank").alias("content_sha256"))

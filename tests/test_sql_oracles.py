@@ -21,6 +21,7 @@ CASES = [
     (files.label_vocabulary, files.LABEL_VOCABULARY_SQL),
     (files.label_skip_unseen, files.LABEL_SKIP_UNSEEN_SQL),
     (files.feature_store_staleness, files.FEATURE_STORE_STALENESS_SQL),
+    (files.cross_class_duplicates, files.CROSS_CLASS_DUPLICATES_SQL),
     (evaluation.confusion_counts, evaluation.CONFUSION_COUNTS_SQL),
     (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
     (evaluation.classification_metrics, evaluation.CLASSIFICATION_METRICS_SQL),
