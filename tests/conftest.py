@@ -42,8 +42,8 @@ def spark():
         .config("spark.executorEnv.PYTHONPATH", os.environ["PYTHONPATH"])
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
