@@ -38,26 +38,40 @@ def confusion_counts(scored: DataFrame, keys: list[str] = [RUN]) -> DataFrame:
 
 
 def class_counts(counts: DataFrame, keys: list[str] = [RUN]) -> DataFrame:
-    """Per key and class: support ``s``, predicted ``p`` and correct ``tp``."""
-    by_true = counts.groupBy(*keys, F.col("label")).agg(
-        F.sum("count").alias("s"),
-        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("count")).otherwise(0)).alias("tp"),
+    """Per key and class: support ``s``, predicted ``p`` and correct ``tp``.
+
+    Each confusion cell contributes once as a true class and once as a
+    predicted class, so one aggregate over the cells gives all three sums,
+    and the counts are consumed once (no self-join, no second scan).
+    """
+    as_true = F.struct(
+        F.col("label").alias("label"),
+        F.col("count").alias("s"),
+        F.when(F.col("label") == F.col("prediction"), F.col("count")).otherwise(F.lit(0)).cast("bigint").alias("tp"),
+        F.lit(0).cast("bigint").alias("p"),
+    )
+    as_pred = F.struct(
+        F.col("prediction").alias("label"),
+        F.lit(0).cast("bigint").alias("s"),
+        F.lit(0).cast("bigint").alias("tp"),
+        F.col("count").alias("p"),
     )
-    by_pred = counts.groupBy(*keys, F.col("prediction").alias("label")).agg(F.sum("count").alias("p"))
-    joined = by_true.join(by_pred, on=[*keys, "label"], how="full_outer")
-    return joined.select(
-        *keys, "label",
-        F.coalesce("s", F.lit(0)).cast("bigint").alias("s"),
-        F.coalesce("p", F.lit(0)).cast("bigint").alias("p"),
-        F.coalesce("tp", F.lit(0)).cast("bigint").alias("tp"),
+    cells = counts.select(*keys, F.explode(F.array(as_true, as_pred)).alias("_c")).select(*keys, "_c.*")
+    return cells.groupBy(*keys, "label").agg(
+        F.sum("s").cast("bigint").alias("s"),
+        F.sum("p").cast("bigint").alias("p"),
+        F.sum("tp").cast("bigint").alias("tp"),
     )
 
 
 def metrics_from_counts(counts: DataFrame, keys: list[str] = [RUN]) -> DataFrame:
-    """Accuracy, weighted F1, precision and recall per key from confusion counts."""
-    per_class = class_counts(counts, keys)
-    totals = counts.groupBy(*keys).agg(F.sum("count").cast("bigint").alias("n_rows"))
-    c = per_class.join(totals, on=keys).where(F.col("s") > 0)
+    """Accuracy, weighted F1, precision and recall per key from confusion counts.
+
+    The row total of a key is the sum of its class supports, taken with a
+    window over the class-sized per-class table, so the counts are read once.
+    """
+    per_class = class_counts(counts, keys).withColumn("n_rows", F.sum("s").over(Window.partitionBy(*keys)))
+    c = per_class.where(F.col("s") > 0)
     w = F.col("s") / F.col("n_rows")
     agg = c.groupBy(*keys).agg(
         F.first("n_rows").alias("n_rows"),
