@@ -309,3 +309,21 @@ def preprocess(buf: bytes | None, out_h: int = 64, out_w: int = 64) -> np.ndarra
     except (ImageDecodeError, ValueError, IndexError, struct.error):
         return None
     return normalize(resize_gray(to_gray(img), out_h, out_w))
+
+
+def average_hash(pixels: np.ndarray, grid: int = 8) -> int:
+    """64-bit average hash of a square gray image, as a signed 64-bit integer.
+
+    The image is cut into ``grid x grid`` equal blocks; bit ``i`` (row-major,
+    most significant first) is set when block ``i`` is brighter than the mean
+    of all blocks. Re-encoded, lightly recompressed or rescaled copies of a
+    picture share the hash; a uniform image hashes to 0.
+    """
+    side = int(round(np.sqrt(pixels.size)))
+    cell = side // grid
+    blocks = pixels.reshape(grid, cell, grid, cell).astype(np.float64).mean(axis=(1, 3))
+    bits = (blocks > blocks.mean()).reshape(-1)
+    value = 0
+    for b in bits:
+        value = (value << 1) | int(b)
+    return value - (1 << 64) if value >= 1 << 63 else value

@@ -183,3 +183,13 @@ def array_mean_udf(values: pa.Array) -> pa.Array:
     for arr in values.to_numpy(zero_copy_only=False):
         out.append(None if arr is None or len(arr) == 0 else float(np.asarray(arr, dtype=np.float64).sum() / len(arr)))
     return pa.array(out, pa.float64())
+
+
+@F.arrow_udf(T.LongType())
+def average_hash_udf(content: pa.Array) -> pa.Array:
+    """64-bit average hash of each image after preprocessing; null when it does not decode."""
+    out = []
+    for buf in content.to_pylist():
+        pixels = codec.preprocess(buf) if buf is not None else None
+        out.append(None if pixels is None else codec.average_hash(pixels))
+    return pa.array(out, pa.int64())

@@ -13,7 +13,7 @@ map-side and one path never floods a single reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from imagelake.functions.columns import is_complete, is_listed_file
@@ -87,11 +87,21 @@ def file_set_meta(files: DataFrame) -> DataFrame:
 def file_set_digests(files: DataFrame) -> DataFrame:
     """Each file-set path with the SHA-256 (hex) of its current version's bytes.
 
-    The digest is computed map-side and ranked with the same ``version_rank``
-    as ``current_file_set``, so only 64-character digests, never the bytes,
-    enter the shuffle. Unreadable content gives a null digest.
+    Only 64-character digests, never the bytes, enter the shuffle.
+    Unreadable content gives a null digest.
+    """
+    return file_set_values(files, F.sha2(F.col("content"), 256), "content_sha256")
+
+
+def file_set_values(files: DataFrame, value: Column, name: str) -> DataFrame:
+    """Each file-set path with ``value`` computed on its current version.
+
+    ``value`` may read any column of the listing, content included; it is
+    evaluated map-side on every listed row and only its result is carried
+    through the shuffle on ``path``, with the same version choice as
+    ``current_file_set``.
     """
     listed = listed_files(files.select(*FILE_COLUMNS)).select(
-        "path", F.sha2(F.col("content"), 256).alias("content_sha256"), version_rank().alias("_rank")
+        "path", value.alias(name), version_rank().alias("_rank")
     )
-    return listed.groupBy("path").agg(F.max_by("content_sha256", "_rank").alias("content_sha256"))
+    return listed.groupBy("path").agg(F.max_by(name, "_rank").alias(name))

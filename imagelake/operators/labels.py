@@ -79,3 +79,21 @@ def indexer_model(labels: list[str], input_col: str = "label_str", output_col: s
     """An MLlib label indexer holding a fixed vocabulary."""
     return StringIndexerModel.from_labels(labels, inputCol=input_col, outputCol=output_col,
                                           handleInvalid=handle_invalid)
+
+
+def shared_across_classes(keyed: DataFrame, key_col: str, label_col: str = "label_str") -> DataFrame:
+    """Keys that occur under two or more classes, one row per key and class.
+
+    ``keyed`` holds one row per file with a key (a content digest, an image
+    hash) and its class; rows with a null key or no class are left out. The
+    (key, class) counts are partial aggregates, so a key shared by a huge
+    number of files collapses map-side; the window then sees at most one row
+    per class and key, and no pairs of files are formed.
+    """
+    per_class = (
+        keyed.where(F.col(key_col).isNotNull() & (F.col(label_col) != ""))
+        .groupBy(key_col, label_col)
+        .agg(F.count("*").cast("bigint").alias("files"))
+    )
+    shared = per_class.withColumn("classes", F.count("*").over(Window.partitionBy(key_col)))
+    return shared.where(F.col("classes") > 1).select(key_col, label_col, "files", "classes")

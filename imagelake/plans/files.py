@@ -7,7 +7,7 @@ views named after the tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imagelake.functions.columns import path_label
@@ -212,21 +212,11 @@ def cross_class_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row per (content digest, class) for every digest that occurs under
     at least two classes of the file set, with the number of files of that
     class holding the bytes and the number of classes sharing them. Files
-    without a class folder are left out. The (digest, class) counts are
-    partial aggregates, so a digest shared by a huge number of files (a blank
-    image copied everywhere) collapses map-side; the window then runs over at
-    most one row per class and digest.
+    without a class folder are left out.
     """
     digests = fs.file_set_digests(read_image_files(spark, tables_dir))
-    per_class = (
-        digests.where(F.col("content_sha256").isNotNull())
-        .select("content_sha256", path_label("path").alias("label_str"))
-        .where(F.col("label_str") != "")
-        .groupBy("content_sha256", "label_str")
-        .agg(F.count("*").cast("bigint").alias("files"))
-    )
-    shared = per_class.withColumn("classes", F.count("*").over(Window.partitionBy("content_sha256")))
-    return shared.where(F.col("classes") > 1).select("content_sha256", "label_str", "files", "classes")
+    return lb.shared_across_classes(digests.select("content_sha256", path_label("path").alias("label_str")),
+                                    "content_sha256")
 
 
 def quarantine_files(files: DataFrame, quarantine_path: str) -> tuple[DataFrame, DataFrame]:

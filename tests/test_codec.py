@@ -157,3 +157,24 @@ def test_preprocess_chain():
     step = codec.normalize(codec.resize_gray(codec.to_gray(rgb[:, :, ::-1])))
     assert out.shape == (4096,) and np.array_equal(out, step)
     assert 0.0 <= out.min() and out.max() <= 1.0
+
+
+def test_average_hash_of_uniform_image_is_zero():
+    assert codec.average_hash(np.full(4096, 0.5, dtype=np.float32)) == 0
+
+
+def test_average_hash_bits_are_row_major_blocks():
+    img = np.zeros((64, 64), dtype=np.float32)
+    img[:, :32] = 1.0
+    # Left half bright: every block row reads 11110000.
+    assert codec.average_hash(img.reshape(-1)) == int.from_bytes(b"\xf0" * 8, "big", signed=True)
+    img = np.zeros((64, 64), dtype=np.float32)
+    img[:8, 56:] = 1.0
+    assert codec.average_hash(img.reshape(-1)) == 1 << 56
+
+
+def test_average_hash_same_for_png_and_bmp_of_one_picture():
+    rgb = RNG.integers(0, 256, size=(40, 48, 3), dtype=np.uint8)
+    a = codec.preprocess(png_bytes(rgb, 2))
+    b = codec.preprocess(bmp_bytes(rgb))
+    assert codec.average_hash(a) == codec.average_hash(b)

@@ -149,3 +149,20 @@ def test_whole_run_laws(spark, tables_001):
         for c in ("accuracy", "f1_score", "precision", "recall"):
             assert 0.0 <= r[c] <= 1.0
         assert abs(r["recall"] - r["accuracy"]) < 1e-9
+
+
+def test_visual_duplicates_equal_brute_force(spark, tables_01):
+    import collections
+    import re
+
+    per = collections.Counter()
+    for r in files.file_scan(spark, tables_01).collect():
+        m = re.search(r"([^/]+)/[^/]+\.jpe?g\Z", r.path)
+        pixels = codec.preprocess(r.content) if r.content is not None else None
+        if m and pixels is not None:
+            per[(codec.average_hash(pixels), m.group(1))] += 1
+    classes = collections.Counter(h for h, _ in per)
+    want = {(h, label): (n, classes[h]) for (h, label), n in per.items() if classes[h] > 1}
+    got = images.visual_duplicates_across_classes(spark, tables_01).collect()
+    assert {(r.pixel_hash, r.label_str): (r.files, r.classes) for r in got} == want
+    assert len(got) == len(want)
