@@ -232,3 +232,41 @@ def failing_scores(checked: DataFrame) -> DataFrame:
     """Distinct rows that are repeated or fail a check, with ``copies`` and the failed checks."""
     flags = [F.when(F.col("copies") > 1, F.lit("repeat"))] + [F.when(F.col(f), F.lit(f)) for f in CHECK_FLAGS]
     return checked.withColumn("reasons", F.array_compact(F.array(*flags))).where(F.size("reasons") > 0)
+
+
+def run_drift(runs: DataFrame, per_class: DataFrame) -> DataFrame:
+    """Per-class change between each run and the previous run of the same model.
+
+    ``runs`` is the run registry (``model_name``, ``run_id``, ``started_at``);
+    ``per_class`` holds per run and class name the ``recall`` and the number
+    of rows ``predicted`` as that class. A run's previous run is the one of
+    the same model name started just before it (ties by run id); pairs count
+    only when both runs have scored rows. One row per pair and per class name
+    of either run's vocabulary, so classes that appear or vanish show as
+    nulls on one side. Every input is run- or class-sized.
+    """
+    order = Window.partitionBy("model_name").orderBy("started_at", RUN)
+    scored_runs = per_class.select(RUN).distinct()
+    pairs = (
+        runs.select("model_name", RUN, F.lag(RUN).over(order).alias("previous_run_id"))
+        .where(F.col("previous_run_id").isNotNull())
+        .join(scored_runs, on=RUN, how="left_semi")
+        .join(scored_runs.withColumnRenamed(RUN, "previous_run_id"), on="previous_run_id", how="left_semi")
+    )
+    total = F.sum("predicted").over(Window.partitionBy(RUN))
+    shares = per_class.select(RUN, "label_str", "recall",
+                              F.try_divide(F.col("predicted").cast("double"), total).alias("predicted_share"))
+    cur = pairs.join(shares, on=RUN)
+    prev = pairs.join(
+        shares.select(F.col(RUN).alias("previous_run_id"), "label_str",
+                      F.col("recall").alias("previous_recall"),
+                      F.col("predicted_share").alias("previous_predicted_share")),
+        on="previous_run_id",
+    )
+    keys = ["model_name", RUN, "previous_run_id", "label_str"]
+    out = cur.join(prev, on=keys, how="full_outer")
+    return out.select(
+        *keys, "recall", "previous_recall", (F.col("recall") - F.col("previous_recall")).alias("recall_change"),
+        "predicted_share", "previous_predicted_share",
+        (F.col("predicted_share") - F.col("previous_predicted_share")).alias("share_change"),
+    )

@@ -67,6 +67,38 @@ SELECT r.run_id, r.model_name, r.algorithm, r.feature_variant, r.sample_fraction
 FROM model_runs r JOIN ({CLASSIFICATION_METRICS_SQL}) m USING (run_id)
 """
 
+RUN_DRIFT_REPORT_SQL = f"""
+WITH pc AS ({PER_CLASS_METRICS_SQL}),
+sh AS (
+  SELECT run_id, label_str, recall,
+         CASE WHEN sum(predicted) OVER (PARTITION BY run_id) = 0 THEN NULL
+              ELSE predicted / sum(predicted) OVER (PARTITION BY run_id) END AS predicted_share
+  FROM pc
+),
+pairs AS (
+  SELECT model_name, run_id,
+         lag(run_id) OVER (PARTITION BY model_name ORDER BY started_at, run_id) AS previous_run_id
+  FROM model_runs
+),
+p AS (
+  SELECT * FROM pairs
+  WHERE previous_run_id IS NOT NULL
+    AND run_id IN (SELECT run_id FROM pc) AND previous_run_id IN (SELECT run_id FROM pc)
+),
+cur AS (SELECT p.*, sh.label_str, sh.recall, sh.predicted_share FROM p JOIN sh ON sh.run_id = p.run_id),
+prev AS (
+  SELECT p.*, sh.label_str, sh.recall AS previous_recall, sh.predicted_share AS previous_predicted_share
+  FROM p JOIN sh ON sh.run_id = p.previous_run_id
+)
+SELECT coalesce(cur.model_name, prev.model_name) AS model_name, coalesce(cur.run_id, prev.run_id) AS run_id,
+       coalesce(cur.previous_run_id, prev.previous_run_id) AS previous_run_id,
+       coalesce(cur.label_str, prev.label_str) AS label_str,
+       cur.recall, prev.previous_recall, cur.recall - prev.previous_recall AS recall_change,
+       cur.predicted_share, prev.previous_predicted_share,
+       cur.predicted_share - prev.previous_predicted_share AS share_change
+FROM cur FULL OUTER JOIN prev ON cur.run_id = prev.run_id AND cur.label_str = prev.label_str
+"""
+
 LEARNING_CURVE_TABLE_SQL = f"""
 WITH lc AS (
   SELECT r.run_id, r.sample_fraction, r.started_at, m.n_rows, m.accuracy
@@ -188,6 +220,11 @@ def per_class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.per_class_metrics(_counts(spark, tables_dir), read_run_vocab(spark, tables_dir), runs)
 
 
+def run_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per class, how recall and the share of predictions moved since the model's previous run."""
+    return ev.run_drift(read_model_runs(spark, tables_dir), per_class_metrics(spark, tables_dir))
+
+
 def _run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_model_runs(spark, tables_dir).join(classification_metrics(spark, tables_dir), on="run_id")
 

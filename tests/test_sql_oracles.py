@@ -27,6 +27,7 @@ CASES = [
     (evaluation.classification_metrics, evaluation.CLASSIFICATION_METRICS_SQL),
     (evaluation.per_class_metrics, evaluation.PER_CLASS_METRICS_SQL),
     (evaluation.model_comparison, evaluation.MODEL_COMPARISON_SQL),
+    (evaluation.run_drift_report, evaluation.RUN_DRIFT_REPORT_SQL),
     (evaluation.learning_curve_table, evaluation.LEARNING_CURVE_TABLE_SQL),
     (evaluation.pca_impact_table, evaluation.PCA_IMPACT_TABLE_SQL),
     (evaluation.metrics_roundtrip, evaluation.METRICS_ROUNDTRIP_SQL),
