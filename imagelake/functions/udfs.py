@@ -152,6 +152,35 @@ def preprocess_udf_for(side_h: int = SIDE, side_w: int = SIDE):
 preprocess_udf = preprocess_udf_for()
 
 
+GRAY_PIXELS_TYPE = T.StructType(
+    [
+        T.StructField("decode_ok", T.BooleanType(), False),
+        T.StructField("pixels", T.BinaryType()),
+    ]
+)
+
+
+def gray_pixels_udf_for(side_h: int = SIDE, side_w: int = SIDE):
+    """Fused decode, gray and resize to ``side_h x side_w`` 8-bit bytes; null when a file does not decode."""
+
+    @F.arrow_udf(GRAY_PIXELS_TYPE)
+    def gray_pixels_udf(content: pa.Array) -> pa.Array:
+        ok, out = [], []
+        for buf in content.to_pylist():
+            img = _try_decode(buf)
+            if img is None:
+                ok.append(False), out.append(None)
+            else:
+                ok.append(True), out.append(codec.resize_gray(codec.to_gray(img), side_h, side_w).tobytes())
+        return pa.StructArray.from_arrays([pa.array(ok, pa.bool_()), pa.array(out, pa.binary())],
+                                          names=["decode_ok", "pixels"])
+
+    return gray_pixels_udf
+
+
+gray_pixels_udf = gray_pixels_udf_for()
+
+
 PROBE_TYPE = T.StructType(
     [
         T.StructField("decode_ok", T.BooleanType(), False),

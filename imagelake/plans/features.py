@@ -11,7 +11,7 @@ from imagelake.operators import features as ft
 from imagelake.operators import files as fs
 from imagelake.operators import images as im
 from imagelake.operators import labels as lb
-from imagelake.plans.images import preprocessed_file_set
+from imagelake.plans.images import preprocessed_listing
 from imagelake.sources import locations, versioned
 from imagelake.sources.tables import read_feature_store, read_image_files, read_model_runs, read_run_vocab
 
@@ -114,14 +114,15 @@ def pca_project(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
 # ---------------------------------------------------------------- building tables
 
 
-def feature_rows(file_set: DataFrame) -> DataFrame:
-    """Labelled 4,096-value double feature rows for every file of a file set.
+def feature_rows(files: DataFrame) -> DataFrame:
+    """Labelled 4,096-value double feature rows for every file of a landed listing's file set.
 
     The label index is fitted on the same file set (class-sized vocabulary,
-    broadcast behind a size check), so no row is skipped.
+    broadcast behind a size check), so no row is skipped. Pixels are
+    computed before the version choice, so no file bytes are shuffled.
     """
-    pre = preprocessed_file_set(file_set)
-    vocab = lb.vocabulary(lb.with_path_labels(file_set.select("path")))
+    pre = preprocessed_listing(files)
+    vocab = lb.vocabulary(lb.with_path_labels(fs.file_set_paths(files)))
     indexed = lb.index_labels(pre, vocab)
     return indexed.select(
         "path", "modificationTime", "length", "label_str",
@@ -129,23 +130,21 @@ def feature_rows(file_set: DataFrame) -> DataFrame:
     )
 
 
-def export_features(file_set: DataFrame, folder: str) -> DataFrame:
-    """Write the feature rows of a file set as Parquet, replacing the folder; read them back."""
-    feature_rows(file_set).write.mode("overwrite").parquet(folder)
-    return file_set.sparkSession.read.parquet(folder)
+def export_features(files: DataFrame, folder: str) -> DataFrame:
+    """Write the feature rows of a listing's file set as Parquet, replacing the folder; read them back."""
+    feature_rows(files).write.mode("overwrite").parquet(folder)
+    return files.sparkSession.read.parquet(folder)
 
 
 def feature_table_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every file as a labelled 4,096-value gray feature row, written as a Parquet table."""
-    files = fs.current_file_set(read_image_files(spark, tables_dir))
-    return export_features(files, locations.fresh_dir(spark, "feature_table"))
+    return export_features(read_image_files(spark, tables_dir), locations.fresh_dir(spark, "feature_table"))
 
 
 def feature_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows written twice over the same folder and read back once."""
-    files = fs.current_file_set(read_image_files(spark, tables_dir))
     folder = locations.fresh_dir(spark, "feature_roundtrip")
-    rows = feature_rows(files)
+    rows = feature_rows(read_image_files(spark, tables_dir))
     rows.write.mode("overwrite").parquet(folder)
     rows.write.mode("overwrite").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -14,7 +14,6 @@ from imagelake.operators import labels as lb
 from imagelake.operators import models as md
 from imagelake.plans import evaluation as ep
 from imagelake.plans.features import latest_run_vocabulary
-from imagelake.plans.images import preprocessed_file_set
 from imagelake.sources import locations
 from imagelake.sources.tables import read_feature_store, read_image_files
 
