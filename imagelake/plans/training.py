@@ -163,27 +163,45 @@ def batch_model(spark: SparkSession, tables_dir: str):
     return md.scoring_pipeline(model, names)
 
 
-def _current_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fs.current_file_set(read_image_files(spark, tables_dir))
+def score_listing(pipeline, files: DataFrame) -> DataFrame:
+    """The current version of every file-set path of a listing, scored by a raw-bytes pipeline.
+
+    Every listed row is scored where it is read and the version choice keeps
+    the chosen row's scores, so the shuffle on ``path`` carries predictions
+    and probabilities instead of file bytes. Scoring is a per-row function,
+    so the result equals scoring the file set; only superseded copies (a few
+    rows) are scored in vain. Adds ``prediction``, ``predicted_label`` and the
+    ``probability`` array to ``path``.
+    """
+    listed = fs.listed_files(files.select(*fs.FILE_COLUMNS)).select(
+        "path", "content", fs.version_rank().alias("_rank")
+    )
+    scored = pipeline.transform(listed).select(
+        "path", "_rank",
+        F.struct("prediction", "predicted_label", md.vector_to_array("probability").alias("probability")).alias("_s"),
+    )
+    return scored.groupBy("path").agg(F.max_by("_s", "_rank").alias("_s")).select("path", "_s.*")
 
 
 def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current image file scored and named by a model trained on the saved features."""
     pipeline = batch_model(spark, tables_dir)
-    out = pipeline.transform(_current_files(spark, tables_dir).select("path", "content"))
-    return out.select("path", "prediction", "predicted_label",
-                      md.vector_to_array("probability").alias("probability"))
+    return score_listing(pipeline, read_image_files(spark, tables_dir))
 
 
 def score_unlabelled_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files with no usable class folder, classified without any row dropped."""
+    """Files with no usable class folder, classified without any row dropped.
+
+    The class of a file depends only on its path, so files whose class the
+    vocabulary lacks are picked before scoring.
+    """
     pipeline = batch_model(spark, tables_dir)
     vocab = latest_run_vocabulary(spark, tables_dir).select("label_str")
-    files = lb.with_path_labels(_current_files(spark, tables_dir).select("path", "content"))
+    files = lb.with_path_labels(read_image_files(spark, tables_dir))
     unknown = files.join(broadcast_if_small(vocab), "label_str", "left_anti")
-    out = pipeline.transform(unknown)
+    out = lb.with_path_labels(score_listing(pipeline, unknown))
     return out.select("path", "label_str", "prediction", "predicted_label",
-                      F.array_max(md.vector_to_array("probability")).alias("max_probability"))
+                      F.array_max("probability").alias("max_probability"))
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -166,3 +166,33 @@ def test_visual_duplicates_equal_brute_force(spark, tables_01):
     got = images.visual_duplicates_across_classes(spark, tables_01).collect()
     assert {(r.pixel_hash, r.label_str): (r.files, r.classes) for r in got} == want
     assert len(got) == len(want)
+
+
+def test_batch_score_equals_scoring_the_file_set(spark, tables_01):
+    from imagelake.operators import files as fsops
+    from imagelake.operators import models as md
+    from imagelake.sources.tables import read_image_files
+
+    pipeline = training.batch_model(spark, tables_01)
+    listing = read_image_files(spark, tables_01)
+    direct = pipeline.transform(fsops.current_file_set(listing).select("path", "content"))
+    want = {r.path: (r.prediction, r.predicted_label, tuple(r.p))
+            for r in direct.select("path", "prediction", "predicted_label",
+                                   md.vector_to_array("probability").alias("p")).collect()}
+    got = {r.path: (r.prediction, r.predicted_label, tuple(r.probability))
+           for r in training.score_listing(pipeline, listing).collect()}
+    assert got == want and len(got) == files.file_scan(spark, tables_01).count()
+
+
+def test_unlabelled_files_are_the_unknown_classes_of_the_file_set(spark, tables_01):
+    import re
+
+    vocab = {r.label_str for r in features.latest_run_vocabulary(spark, tables_01).collect()}
+    want = set()
+    for r in files.file_scan(spark, tables_01).select("path").collect():
+        m = re.search(r"([^/]+)/[^/]+\.jpe?g\Z", r.path)
+        if (m.group(1) if m else "") not in vocab:
+            want.add(r.path)
+    got = training.score_unlabelled_files(spark, tables_01).collect()
+    assert {r.path for r in got} == want and len(got) == len(want)
+    assert all(r.prediction is not None and 0.0 <= r.max_probability <= 1.0 for r in got)
