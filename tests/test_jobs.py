@@ -196,3 +196,53 @@ def test_unlabelled_files_are_the_unknown_classes_of_the_file_set(spark, tables_
     got = training.score_unlabelled_files(spark, tables_01).collect()
     assert {r.path for r in got} == want and len(got) == len(want)
     assert all(r.prediction is not None and 0.0 <= r.max_probability <= 1.0 for r in got)
+
+
+def _decoded_or_none(content):
+    try:
+        return codec.decode_image(content) if content is not None else None
+    except Exception:
+        return None
+
+
+def test_resize_and_normalize_jobs_equal_codec_per_file(spark, tables_01):
+    scanned = {r.path: r.content for r in files.file_scan(spark, tables_01).collect()}
+    resized = {r.path: r.pixels for r in images.image_resize(spark, tables_01).collect()}
+    normalized = {r.path: r.image_array for r in images.image_normalize(spark, tables_01).collect()}
+    assert set(resized) == set(normalized) == set(scanned)
+    for path, content in scanned.items():
+        img = _decoded_or_none(content)
+        if img is None:
+            assert resized[path] is None and normalized[path] is None, path
+            continue
+        want = codec.resize_gray(codec.to_gray(img))
+        assert resized[path] == want.tobytes(), path
+        assert np.array_equal(np.array(normalized[path], dtype=np.float32), codec.normalize(want)), path
+
+
+def test_dimension_profile_equals_brute_force(spark, tables_01):
+    import collections
+    import re
+
+    want = collections.defaultdict(lambda: [0, 0, 0, 0, [], [], 0])
+    for r in files.file_scan(spark, tables_01).collect():
+        m = re.search(r"([^/]+)/[^/]+\.jpe?g\Z", r.path)
+        acc = want[m.group(1) if m else ""]
+        acc[0] += 1
+        img = _decoded_or_none(r.content)
+        if img is None:
+            acc[1] += 1
+            continue
+        h, w, c = img.shape
+        acc[2] += c == 1
+        acc[3] += c in (3, 4)
+        acc[4].append(h)
+        acc[5].append(w)
+        acc[6] += h == w
+    got = {r.label_str: r for r in images.image_dimension_profile(spark, tables_01).collect()}
+    assert set(got) == set(want)
+    for label, (n, bad, gray, color, hs, ws, sq) in want.items():
+        r = got[label]
+        assert (r.n_files, r.n_undecodable, r.n_gray, r.n_color, r.n_square) == (n, bad, gray, color, sq), label
+        assert (r.min_height, r.max_height) == ((min(hs), max(hs)) if hs else (None, None)), label
+        assert (r.min_width, r.max_width) == ((min(ws), max(ws)) if ws else (None, None)), label
