@@ -114,6 +114,13 @@ def fit_feature_pipeline(estimator, train: DataFrame, labels: list[str]) -> Pipe
     return feature_pipeline(model.stages[-1], labels)
 
 
+def fit_timed_pipeline(estimator, train: DataFrame, labels: list[str]):
+    """``fit_feature_pipeline`` with the wall seconds of the fit."""
+    start = time.perf_counter()
+    model = fit_feature_pipeline(estimator, train, labels)
+    return model, time.perf_counter() - start
+
+
 def model_folder(root: str, name: str) -> str:
     """Folder of a saved model: its display name with blanks as underscores."""
     return f"{root.rstrip('/')}/saved_model_{name.replace(' ', '_')}"

@@ -70,7 +70,7 @@ def train_and_evaluate(train: DataFrame, test: DataFrame, labels: list[str], out
     """Fit each estimator on ``train``, score ``test``, save models and metrics.
 
     Returns the per-model metrics (one row per model, with n_test) and the
-    fitted pipeline models by name. Models are saved under ``out_dir`` in a
+    fitted pipeline models by name, each with its fit time in seconds. Models are saved under ``out_dir`` in a
     folder per model name; metrics go to ``out_dir/metrics`` as JSON.
     """
     spark = train.sparkSession
@@ -78,9 +78,9 @@ def train_and_evaluate(train: DataFrame, test: DataFrame, labels: list[str], out
     md.require_rows(train)
     fitted, parts = {}, []
     for name, est in estimators.items():
-        model = md.fit_feature_pipeline(est, train, labels)
+        model, secs = md.fit_timed_pipeline(est, train, labels)
         md.save_model(model, md.model_folder(out_dir, name))
-        fitted[name] = model
+        fitted[name] = (model, secs)
         preds = model.transform(test.select("path", "label", "features"))
         parts.append(preds.select(F.lit(name).alias("model_name"), "label", "prediction"))
     scored = parts[0]
@@ -109,14 +109,24 @@ def accuracy_of(preds: DataFrame) -> float:
     return float(row["a"]) if row["a"] is not None else float("nan")
 
 
-def compare_pca(train: DataFrame, test: DataFrame, k: int = 50) -> DataFrame:
-    """Logistic regression on raw features and on ``k`` components fitted on ``train``."""
+def compare_pca(train: DataFrame, test: DataFrame, k: int = 50, raw_fit=None) -> DataFrame:
+    """Logistic regression on raw features and on ``k`` components fitted on ``train``.
+
+    ``raw_fit`` may pass ``(pipeline model, fit seconds)`` of a logistic
+    regression already fitted with the default settings on the same
+    ``train`` rows (array features), so it is not fitted twice.
+    """
     spark = train.sparkSession
     md.require_rows(train)
     n_test = test.count()
     rows = []
-    model, secs = md.fit_timed(md.logistic_regression(), md.as_vectors(train))
-    rows.append(("pixels_64x64", ft.N_FEATURES, n_test, accuracy_of(model.transform(md.as_vectors(test))), secs))
+    if raw_fit is None:
+        model, secs = md.fit_timed(md.logistic_regression(), md.as_vectors(train))
+        raw_acc = accuracy_of(model.transform(md.as_vectors(test)))
+    else:
+        model, secs = raw_fit
+        raw_acc = accuracy_of(model.transform(test.select("label", "features")))
+    rows.append(("pixels_64x64", ft.N_FEATURES, n_test, raw_acc, secs))
     fit = ft.fit_pca(train, k)
     ptrain = ft.project(train, fit, out_col="_p").select("label", F.col("_p").alias("features"))
     ptest = ft.project(test, fit, out_col="_p").select("label", F.col("_p").alias("features"))

@@ -151,6 +151,18 @@ def test_whole_run_laws(spark, tables_001):
         assert abs(r["recall"] - r["accuracy"]) < 1e-9
 
 
+def test_whole_run_pca_row_is_the_trained_logistic_model(spark, tables_001, tmp_path):
+    from imagelake.sources.tables import read_image_files
+
+    out = str(tmp_path / "run")
+    metrics = {r.model_name: r for r in workflow.classification_run(read_image_files(spark, tables_001), out).collect()}
+    pca = {r.feature_variant: r for r in spark.read.parquet(f"{out}/pca_impact").collect()}
+    assert set(pca) == {"pixels_64x64", "pca_50"}
+    raw, lr = pca["pixels_64x64"], metrics["Logistic Regression"]
+    assert raw.n_test == lr.n_test and raw.accuracy == pytest.approx(lr.accuracy, abs=1e-12)
+    assert raw.fit_seconds > 0
+
+
 def test_visual_duplicates_equal_brute_force(spark, tables_01):
     import collections
     import re
