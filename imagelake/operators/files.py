@@ -29,13 +29,15 @@ def listed_files(files: DataFrame) -> DataFrame:
 def version_rank():
     """Ordering of candidate rows of one path: later time, then a complete copy.
 
-    The content hash only makes the choice among otherwise equal candidates
-    deterministic, so every job derived from the file set agrees on it.
+    The content hash and then the listed size only make the choice among
+    otherwise equal candidates deterministic, so every job derived from the
+    file set, and every retried task, agrees on it.
     """
     return F.struct(
         F.col("modificationTime").alias("t"),
         is_complete("content", "length").alias("complete"),
         F.coalesce(F.xxhash64("content"), F.lit(0)).alias("h"),
+        F.col("length").alias("n"),
     )
 
 
