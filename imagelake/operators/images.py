@@ -131,7 +131,17 @@ def mean_image(preprocessed: DataFrame, label_col: str = "label_str", array_col:
 def brightness_quantiles(preprocessed: DataFrame, label_col: str = "label_str",
                          array_col: str = "image_array", accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Approximate quartiles of per-image mean brightness by label (decodable files)."""
-    ok = preprocessed.where(F.col("decode_ok")).withColumn("_b", udfs.array_mean_udf(F.col(array_col)))
-    q = F.percentile_approx("_b", [0.25, 0.5, 0.75], accuracy)
-    agg = ok.groupBy(label_col).agg(F.count("*").cast("bigint").alias("n_images"), q.alias("_q"))
-    return agg.select(label_col, "n_images", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75"])])
+    ok = preprocessed.where(F.col("decode_ok")).withColumn("brightness", udfs.array_mean_udf(F.col(array_col)))
+    return brightness_quartiles(ok, label_col, accuracy=accuracy)
+
+
+def brightness_quartiles(images: DataFrame, label_col: str = "label_str", brightness_col: str = "brightness",
+                         accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """Approximate quartiles of a per-image brightness column by label.
+
+    ``percentile_approx`` keeps a bounded sketch per task and label, so a hot
+    class is summarised map-side rather than gathered into one task.
+    """
+    q = F.percentile_approx(brightness_col, [0.25, 0.5, 0.75], accuracy)
+    agg = images.groupBy(label_col).agg(F.count("*").cast("bigint").alias("n_images"), q.alias("_q"))
+    return agg.select(label_col, "n_images", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75"])])
\ No newline at end of file

@@ -258,3 +258,26 @@ def test_dimension_profile_equals_brute_force(spark, tables_01):
         assert (r.n_files, r.n_undecodable, r.n_gray, r.n_color, r.n_square) == (n, bad, gray, color, sq), label
         assert (r.min_height, r.max_height) == ((min(hs), max(hs)) if hs else (None, None)), label
         assert (r.min_width, r.max_width) == ((min(ws), max(ws)) if ws else (None, None)), label
+
+
+def test_brightness_quartiles_bracket_the_exact_ones(spark, tables_01):
+    import collections
+    import re
+
+    values = collections.defaultdict(list)
+    for r in files.file_scan(spark, tables_01).collect():
+        pixels = codec.preprocess(r.content) if r.content is not None else None
+        if pixels is not None:
+            m = re.search(r"([^/]+)/[^/]+\.jpe?g\Z", r.path)
+            values[m.group(1) if m else ""].append(float(pixels.astype(np.float64).sum() / pixels.size))
+    got = {r.label_str: r for r in images.approx_brightness_quantiles(spark, tables_01).collect()}
+    assert set(got) == set(values)
+    for label, vs in values.items():
+        vs = sorted(vs)
+        n = len(vs)
+        assert got[label].n_images == n
+        for q, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            v = getattr(got[label], name)
+            assert any(abs(v - x) < 1e-9 for x in vs), (label, name)
+            below = sum(1 for x in vs if x <= v + 1e-12)
+            assert q * n - 1 <= below <= q * n + 1, (label, name, below, n)
