@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from imagelake.functions.columns import path_label
 from imagelake.functions.udfs import probe_image_udf
 
+# Largest number of repeat rows one output row expands into.
+REPEAT_CHUNK = 10_000
+
 REASONS = ["repeat", "empty", "unreadable", "truncated", "undecodable", "superseded", "unlabelled"]
 
 
@@ -49,11 +52,21 @@ def file_checks(files: DataFrame) -> DataFrame:
     return j.select("path", "modificationTime", "length", "digest", "copies", reason.alias("reason"))
 
 
-def quarantined_rows(checks: DataFrame) -> DataFrame:
-    """One row per rejected landed row: ``copies - 1`` repeats plus the first copy's reason."""
-    repeats = checks.where(F.col("copies") > 1).select(
-        "path", "modificationTime",
-        F.explode(F.array_repeat(F.lit("repeat"), (F.col("copies") - 1).cast("int"))).alias("reason"),
+def quarantined_rows(checks: DataFrame, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """One row per rejected landed row: ``copies - 1`` repeats plus the first copy's reason.
+
+    Repeats are emitted in chunks of at most ``chunk`` rows; the chunks are
+    spread over tasks before they expand, so a row landed millions of times
+    neither builds one huge array nor loads a single task.
+    """
+    extra = (F.col("copies") - 1).cast("bigint")
+    chunks = checks.where(F.col("copies") > 1).select(
+        "path", "modificationTime", extra.alias("_n"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((extra - 1) / chunk).cast("bigint"))).alias("_chunk"),
+    )
+    size = F.least(F.lit(chunk).cast("bigint"), F.col("_n") - F.col("_chunk") * chunk).cast("int")
+    repeats = chunks.repartition("path", "modificationTime", "_chunk").select(
+        "path", "modificationTime", F.explode(F.array_repeat(F.lit("repeat"), size)).alias("reason"),
     )
     failed = checks.where(F.col("reason").isNotNull()).select("path", "modificationTime", "reason")
     return repeats.unionByName(failed)

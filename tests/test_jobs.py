@@ -281,3 +281,27 @@ def test_brightness_quartiles_bracket_the_exact_ones(spark, tables_01):
             assert any(abs(v - x) < 1e-9 for x in vs), (label, name)
             below = sum(1 for x in vs if x <= v + 1e-12)
             assert q * n - 1 <= below <= q * n + 1, (label, name, below, n)
+
+
+def test_quarantine_emits_every_repeat_in_small_chunks(spark):
+    from imagelake.operators import quarantine as qr
+
+    # Made-up check results: one row landed 25 times, one twice, one once and failing.
+    checks = spark.createDataFrame(
+        [("a/x.jpg", 1, 25, None), ("a/y.jpg", 2, 2, None), ("a/z.jpg", 3, 1, "truncated")],
+        "path STRING, modificationTime INT, copies BIGINT, reason STRING",
+    )
+    got = qr.quarantined_rows(checks, chunk=4).groupBy("path", "reason").count().collect()
+    assert {(r.path, r.reason): r["count"] for r in got} == {
+        ("a/x.jpg", "repeat"): 24, ("a/y.jpg", "repeat"): 1, ("a/z.jpg", "truncated"): 1,
+    }
+
+
+def test_quarantine_accounts_for_every_landed_row(spark, tables_01):
+    from imagelake.operators import quarantine as qr
+    from imagelake.sources.tables import read_image_files
+
+    listing = read_image_files(spark, tables_01)
+    rejected = files.file_quarantine(spark, tables_01).count()
+    clean = qr.clean_files(listing, qr.file_checks(listing)).count()
+    assert rejected + clean == listing.count()
