@@ -15,11 +15,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from imagelake.functions.columns import is_complete, is_listed_file
 
 FILE_COLUMNS = ["path", "modificationTime", "length", "content"]
 
+# Type of ``version_rank()``, for tables that store a row's rank.
+VERSION_RANK_TYPE = T.StructType(
+    [
+        T.StructField("t", T.TimestampType()),
+        T.StructField("complete", T.BooleanType()),
+        T.StructField("h", T.LongType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+
 
 def listed_files(files: DataFrame) -> DataFrame:
     """Rows that belong to a file set: non-empty, names not starting with '_' or '.'."""

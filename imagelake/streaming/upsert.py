@@ -31,16 +31,7 @@ UPSERT_TABLE_SCHEMA = T.StructType(
         T.StructField("length", T.LongType()),
         T.StructField("label_str", T.StringType()),
         T.StructField("image_array", T.ArrayType(T.FloatType())),
-        T.StructField(
-            RANK,
-            T.StructType(
-                [
-                    T.StructField("t", T.TimestampType()),
-                    T.StructField("complete", T.BooleanType()),
-                    T.StructField("h", T.LongType()),
-                ]
-            ),
-        ),
+        T.StructField(RANK, fs.VERSION_RANK_TYPE),
     ]
 )
 

@@ -305,3 +305,19 @@ def test_quarantine_accounts_for_every_landed_row(spark, tables_01):
     rejected = files.file_quarantine(spark, tables_01).count()
     clean = qr.clean_files(listing, qr.file_checks(listing)).count()
     assert rejected + clean == listing.count()
+
+
+def test_stored_rank_type_matches_the_rank(spark, tables_001):
+    from imagelake.operators import files as fsops
+    from imagelake.sources.tables import read_image_files
+
+    ranked = read_image_files(spark, tables_001).select(fsops.version_rank().alias("r"))
+    assert ranked.schema["r"].dataType.simpleString() == fsops.VERSION_RANK_TYPE.simpleString()
+
+
+def test_streaming_feature_upsert_equals_batch_preprocessing(spark, tables_01):
+    got = {r.path: (r.modificationTime, r.label_str, tuple(r.image_array))
+           for r in streams.streaming_feature_upsert(spark, tables_01).collect()}
+    want = {r.path: (r.modificationTime, r.label_str, tuple(r.image_array))
+            for r in images.image_preprocess(spark, tables_01).collect()}
+    assert got == want
