@@ -321,3 +321,40 @@ def test_streaming_feature_upsert_equals_batch_preprocessing(spark, tables_01):
     want = {r.path: (r.modificationTime, r.label_str, tuple(r.image_array))
             for r in images.image_preprocess(spark, tables_01).collect()}
     assert got == want
+
+
+def _listed_versions(tables_dir):
+    """Distinct listed (path, modificationTime, length) rows, computed without Spark."""
+    import re
+
+    t = pq.read_table(f"{tables_dir}/image_files.parquet", columns=["path", "modificationTime", "length"])
+    out = {}
+    for r in t.to_pylist():
+        name = r["path"].rsplit("/", 1)[-1]
+        if r["length"] == 0 or name.startswith("_") or name.startswith("."):
+            continue
+        m = re.search(r"([^/]+)/[^/]+\.jpe?g\Z", r["path"])
+        out.setdefault((r["path"], r["modificationTime"]), (r["length"], m.group(1) if m else ""))
+    return out
+
+
+def test_streaming_daily_counts_equal_brute_force(spark, tables_01):
+    import collections
+    from datetime import timezone
+
+    want = collections.defaultdict(lambda: [0, 0])
+    for (path, t), (length, label) in _listed_versions(tables_01).items():
+        day = t.replace(tzinfo=timezone.utc).date() if t.tzinfo is None else t.astimezone(timezone.utc).date()
+        want[(day, label)][0] += 1
+        want[(day, label)][1] += length
+    got = {(r.day, r.label_str): [r.versions, r.total_bytes]
+           for r in streams.streaming_daily_file_counts(spark, tables_01).collect()}
+    assert got == dict(want)
+
+
+def test_streaming_scores_one_row_per_new_file_version(spark, tables_01):
+    got = streams.streaming_batch_score(spark, tables_01).collect()
+    keys = [(r.path, r.modificationTime.replace(tzinfo=None)) for r in got]
+    want = {(p, t.replace(tzinfo=None)) for p, t in _listed_versions(tables_01)}
+    assert len(keys) == len(set(keys)) and set(keys) == want
+    assert all(r.prediction is not None and r.predicted_label is not None for r in got)
