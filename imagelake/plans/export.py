@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from imagelake.deploy import ship_package
 from imagelake.functions.joins import broadcast_if_small
 from imagelake.operators import files as fs
 from imagelake.operators import images as im
@@ -127,6 +128,7 @@ def resumable_export(spark: SparkSession, files_path: str, work: str, files_per_
     the call returns None while units remain, and the finished table once
     the last unit is committed.
     """
+    ship_package(spark)
     _plan(spark, files_path, work, files_per_unit)
     unit_files = spark.read.parquet(f"{work}/unit_files").collect()
     by_unit: dict[int, list[str]] = {}

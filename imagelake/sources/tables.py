@@ -1,7 +1,9 @@
 """Readers for the tables this library works on, each with its fixed schema.
 
 Every table is read with an explicit schema, so nothing is inferred from the
-data and a reader never scans files just to learn their columns.
+data and a reader never scans files just to learn their columns. Reading a
+table also makes this package importable by the session's Python workers
+(once per application), since the jobs built on it run the package's UDFs.
 """
 
 from __future__ import annotations
@@ -9,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from imagelake.deploy import ship_package
+
 IMAGE_FILES_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -81,6 +85,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the known tables with its fixed schema."""
+    ship_package(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 

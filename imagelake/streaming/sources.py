@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from imagelake.deploy import ship_package
+
 
 def stream_parquet(spark: SparkSession, folder: str, schema: T.StructType, name_glob: str | None = None,
                    max_files_per_trigger: int | None = None,
@@ -20,6 +22,7 @@ def stream_parquet(spark: SparkSession, folder: str, schema: T.StructType, name_
     ``name_glob`` keeps only matching file names (for a folder that holds
     several tables); the trigger limits bound the size of one micro-batch.
     """
+    ship_package(spark)
     reader = spark.readStream.schema(schema)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
