@@ -49,6 +49,17 @@ def as_vectors(df: DataFrame, col: str = "features") -> DataFrame:
     return df.withColumn(col, array_to_vector(F.col(col)))
 
 
+def spread_for_fitting(df: DataFrame) -> DataFrame:
+    """At least one partition per core for an iterative fit; never fewer partitions than given.
+
+    Small feature tables are read as one split, which would run every pass of
+    an iterative fit on one core. Larger inputs already have more partitions
+    than cores and are returned unchanged, so nothing is ever coalesced.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def fit_timed(estimator, train: DataFrame):
     """Fit and return (model, wall seconds of the fit)."""
     start = time.perf_counter()
