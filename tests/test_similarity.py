@@ -78,13 +78,15 @@ def test_exact_copies_alone_make_no_group(spark):
     assert sim.near_duplicate_groups(keyed, "pixel_hash").count() == 0
 
 
-def test_near_duplicate_groups_job_equals_brute_force(spark, tables_01):
+@pytest.mark.parametrize("which", ["tables_01", "tables_odd"])
+def test_near_duplicate_groups_job_equals_brute_force(spark, which, request):
+    tables = request.getfixturevalue(which)
     per = collections.Counter()
-    for r in files.file_scan(spark, tables_01).collect():
+    for r in files.file_scan(spark, tables).collect():
         m = re.search(r"([^/]+)/[^/]+\.jpe?g\Z", r.path)
         pixels = codec.preprocess(r.content) if r.content is not None else None
         if m and pixels is not None:
             per[(codec.average_hash(pixels), m.group(1))] += 1
     want = _brute_groups(per, 2)
-    got = _rows(images.near_duplicate_groups(spark, tables_01))
+    got = _rows(images.near_duplicate_groups(spark, tables))
     assert len(got) == len(want) and set(got) == want
