@@ -14,6 +14,8 @@ names each document's component of linked documents. The join is exact:
 * Within a list, every set is first compared with one pivot set. This joins
   large groups of near copies with few comparisons. Only then are the sets of
   one list that are still in different components compared pair by pair.
+* Sizes, positions and parity bits rule out most pairs; the shingles of the
+  others are compared exactly.
 
 Equal sets are one class and are never paired with each other.
 """
@@ -25,6 +27,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +39,10 @@ from imagelake.llm.words import hash_texts, mix, shingles
 
 #: Counters of the table of shingle frequencies, and slices it is summed in.
 CELLS, SLICES = 1 << 17, 16
+#: 64-bit words of a set's parity bits. Each shingle flips one bit, so two sets differ in at least as many shingles as bits.
+PARITY = 8
+#: Bits of the table by which the texts to compare are picked out; its size is fixed, so it may pass more.
+PICKED = 1 << 23
 #: Cost of scanning an inverted list entry, in enumerated subsets.
 SCAN_COST = 3.0
 
@@ -53,28 +60,36 @@ def light_boundary(percent: int, scan_cost: float = SCAN_COST) -> int:
     return n
 
 
+def parity_bits(found: np.ndarray) -> np.ndarray:
+    """Which of the ``64 * PARITY`` bits an odd number of the set's shingles falls on."""
+    odd = np.bincount((found >> np.uint64(40)).astype(np.int64) % (64 * PARITY), minlength=64 * PARITY) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signatures(width: int):
-    """Size and digest of each document's set, and the task's shingle counts in slices."""
+    """Size, digest and parity bits of each document's set, and the task's shingle counts in slices."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, np.int64)
         for batch in batches:
-            sizes, digests = [], []
+            sizes, digests, bits = [], [], [np.zeros(0, np.int64)]
             for words, _ in hash_texts(batch.column("text").to_pylist()):
                 found = shingles(words, width)
                 sizes.append(len(found))
                 digests.append(hashlib.md5(found.tobytes()).digest() if len(found) else None)
+                bits.append(parity_bits(found))
                 np.add.at(cells, (found & np.uint64(CELLS - 1)).astype(np.int64), 1)
             n = len(sizes)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * PARITY), pa.array(np.concatenate(bits))),
                  pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-                names=["doc_id", "n_shingles", "digest", "slice", "counts"],
+                names=["doc_id", "n_shingles", "digest", "bits", "slice", "counts"],
             )
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(SLICES, pa.int64()), pa.nulls(SLICES, pa.int64()), pa.nulls(SLICES, pa.binary()),
+            [pa.nulls(SLICES, pa.int64()), pa.nulls(SLICES, pa.int64()), pa.nulls(SLICES, pa.binary()), pa.nulls(SLICES, pa.list_(pa.int64())),
              pa.array(range(SLICES), pa.int32()), pa.array([part.tobytes() for part in np.split(cells, SLICES)], pa.binary())],
-            names=["doc_id", "n_shingles", "digest", "slice", "counts"],
+            names=["doc_id", "n_shingles", "digest", "bits", "slice", "counts"],
         )
 
     return run
@@ -164,15 +179,43 @@ def _linked(width: int, percent: int):
     return run
 
 
+def _picked(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of ``ids``, without sending all texts over the network.
+
+    A table of one bit for each remainder of the ids goes to every task and
+    drops most other rows where they are read; the join is exact.
+    """
+    place = F.expr(f"pmod(doc_id, {PICKED})")
+    wanted = ids.select(place.alias("at")).groupBy(F.expr("bitmap_bucket_number(at)").alias("bucket"))
+    table = np.zeros((PICKED // 32768 + 1, 4096), np.uint8)
+    for row in wanted.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(at))").alias("bits")).collect():
+        table[row.bucket - 1 if row.bucket else PICKED // 32768] = np.frombuffer(row.bits, np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def maybe(bucket: pd.Series, at: pd.Series) -> pd.Series:
+        rows = np.where(bucket > 0, bucket - 1, PICKED // 32768)
+        return pd.Series((shared.value[rows, at // 8] >> (at % 8)) & 1 == 1)
+
+    near = texts.where(maybe(F.bitmap_bucket_number(place), F.bitmap_bit_position(place)))
+    return near.join(ids, "doc_id", "left_semi")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) that link; each pair's texts meet in one row."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    involved = keep(texts.join(ids, "doc_id", "left_semi"), "texts")
+    involved = keep(_picked(texts, ids), "texts")
     right = pairs.join(involved.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     both = right.join(involved.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_linked(width, percent), "a bigint, b bigint")
 
 
+def _few_bits_differ(percent: int):
+    """False where the parity bits of the sets ``a`` and ``b`` show that they differ in too many shingles."""
+    differing = " + ".join(f"bit_count(bits_a[{i}] ^ bits_b[{i}])" for i in range(PARITY))
+    return F.expr(f"{100 + percent} * ({differing}) <= {100 - percent} * (n_a + n_b)")
+
+
 def _may_link(percent: int):
     """False where the sizes, or the shingles known to be missing, rule out a link of the sets ``a`` and ``b``."""
     needed = F.expr(f"{percent} * (n_a + n_b)")  # of 100 + percent times the shared shingles
@@ -190,7 +233,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    first = keep(texts.mapInArrow(_signatures(width), "doc_id bigint, n_shingles bigint, digest binary, slice int, counts binary"), "signatures")
+    first = keep(
+        texts.mapInArrow(_signatures(width), "doc_id bigint, n_shingles bigint, digest binary, bits array<bigint>, slice int, counts binary"), "signatures"
+    )
     rows = first.where("slice IS NULL").select("doc_id", "n_shingles", "digest")
     classes = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     copies = rows.join(classes, "digest").where("doc_id <> class_id").select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"))
@@ -204,7 +249,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         .select("key", "held", F.col("pivot.doc_id").alias("a"), F.col("pivot.n").alias("n_a"), F.col("pivot.lacks").alias("lacks_a"))
     )
     lists = keep(entries.select("key", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("lacks").alias("lacks_b")).join(pivots, "key"), "lists")
-    stars = lists.where("a <> b").where(_may_link(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    bits = first.where("digest IS NOT NULL").select("doc_id", "bits").dropDuplicates(["doc_id"])
+    stars = lists.where("a <> b").where(_may_link(percent)).select("a", "b", "n_a", "n_b").distinct()
+    for x in ("a", "b"):
+        stars = stars.join(bits.select(F.col("doc_id").alias(x), F.col("bits").alias(f"bits_{x}")), x)
+    stars = stars.where(_few_bits_differ(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     stars = keep(stars.distinct(), "pairs")
     links = keep(copies.union(_verified(stars, texts, width, percent)), "found")
 
@@ -215,9 +264,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         .withColumn("component", F.coalesce("component", "id"))
     )
     mixed = still.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    still = keep(still.join(mixed.select("key"), "key"), "open")
-    side = lambda x: still.select("key", F.col("id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("n", "lacks", "component")])
-    rest = side("a").join(side("b"), "key").where("a < b AND component_a <> component_b").where(_may_link(percent))
+    still = keep(still.join(mixed.select("key"), "key").join(bits.withColumnRenamed("doc_id", "id"), "id"), "open")
+    side = lambda x: still.select("key", F.col("id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("n", "lacks", "component", "bits")])
+    rest = side("a").join(side("b"), "key").where("a < b AND component_a <> component_b").where(_may_link(percent) & _few_bits_differ(percent))
     rest = keep(rest.select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
         links = keep(links.union(_verified(rest, texts, width, percent)), "found")
