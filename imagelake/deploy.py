@@ -53,6 +53,8 @@ def ship_package(spark: SparkSession) -> None:
     if shared:
         target = f"{shared.rstrip('/')}/imagelake/pyfiles/{key}/imagelake.zip"
         _write_shared(spark, target, data)
+    elif not (sc.master == "local" or sc.master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share, or submit with --py-files")
     else:
         target = os.path.join(tempfile.mkdtemp(prefix="imagelake-pyfiles-"), "imagelake.zip")
         with open(target, "wb") as fh:

@@ -66,40 +66,28 @@ def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray
     data = rows[:, 1:].astype(np.int32)
     if np.all(kinds == 0):
         return data.astype(np.uint8)
-    out = np.zeros((height, stride), dtype=np.int32)
-    prev = np.zeros(stride, dtype=np.int32)
-    for y in range(height):
-        kind = kinds[y]
-        line = data[y]
-        if kind == 0:
-            cur = line
-        elif kind == 1:
-            # Sub: running sum per byte lane, modulo 256.
-            pad = (-stride) % bpp
-            lanes = np.concatenate([line, np.zeros(pad, np.int32)]).reshape(-1, bpp)
-            cur = (np.cumsum(lanes, axis=0) & 0xFF).reshape(-1)[:stride]
-        elif kind == 2:
-            cur = (line + prev) & 0xFF
-        elif kind == 3:
-            cur = np.empty(stride, dtype=np.int32)
-            for x in range(stride):
-                left = cur[x - bpp] if x >= bpp else 0
-                cur[x] = (line[x] + ((left + prev[x]) >> 1)) & 0xFF
-        elif kind == 4:
-            cur = np.empty(stride, dtype=np.int32)
-            for x in range(stride):
-                a = int(cur[x - bpp]) if x >= bpp else 0
-                b = int(prev[x])
-                c = int(prev[x - bpp]) if x >= bpp else 0
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                cur[x] = (int(line[x]) + pred) & 0xFF
-        else:
-            raise ImageDecodeError("bad filter type")
-        out[y] = cur
-        prev = cur
-    return out.astype(np.uint8)
+    if np.any(kinds > 4):
+        raise ImageDecodeError("bad filter type")
+    # A pixel needs the ones to its left, above it and above left, so all pixels with
+    # the same x + y can be restored at once. ``out`` has one such diagonal in each row,
+    # by y, with an empty pixel before the first column and above the first row.
+    width = -(-stride // bpp)
+    pixels = np.zeros((height, width, bpp), dtype=np.int32)
+    pixels.reshape(height, -1)[:, :stride] = data
+    out = np.zeros((height + width + 1, height + 1, bpp), dtype=np.int32)
+    kinds = kinds[:, None]
+    for d in range(height + width - 1):
+        first, last = max(0, d - width + 1), min(height, d + 1)
+        ys = np.arange(first, last)
+        left, above, corner = out[d + 1, first + 1 : last + 1], out[d + 1, first:last], out[d, first:last]
+        kind = kinds[first:last]
+        guess = left + above - corner
+        to_left, to_above, to_corner = np.abs(guess - left), np.abs(guess - above), np.abs(guess - corner)
+        nearest = np.where((to_left <= to_above) & (to_left <= to_corner), left, np.where(to_above <= to_corner, above, corner))
+        base = np.choose(kind, (0, left, above, (left + above) >> 1, nearest))
+        out[d + 2, first + 1 : last + 1] = (pixels[ys, d - ys] + base) & 0xFF
+    ys, xs = np.arange(height)[:, None], np.arange(width)[None, :]
+    return out[xs + ys + 2, ys + 1].reshape(height, -1)[:, :stride].astype(np.uint8)
 
 
 def _samples(rows: np.ndarray, width: int, samples: int, depth: int) -> np.ndarray:

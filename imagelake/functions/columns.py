@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 # in lower-case ".jpg" or ".jpeg"; anything else gives the empty string.
 LABEL_PATTERN = r"([^/]+)/[^/]+\.jpe?g\z"
 
-# Number of hash buckets used for reproducible splits and samples.
-BUCKETS = 10000
+# Hash values of keys run from 0 to below this.
+HASH_RANGE = 1 << 60
 
 # Salts of the train/holdout split and of the fraction samples. They must
 # differ, or a sample would coincide with the training part of a split.
@@ -43,25 +43,25 @@ def is_complete(content: str | Column = "content", length: str | Column = "lengt
     return F.coalesce(F.octet_length(col_of(content)).cast("bigint") == col_of(length), F.lit(False))
 
 
-def hash_bucket(key: str | Column, seed: int, buckets: int = BUCKETS) -> Column:
-    """Deterministic bucket in ``0..buckets-1`` of a key under a seed.
+def key_hash(key: str | Column, seed: int) -> Column:
+    """Deterministic 60-bit hash of a key under a seed.
 
     It depends only on the key's value, never on partitioning or row order,
-    so a split or sample is the same wherever and however often it runs.
-    The first 32 bits of ``md5("<seed>:<key>")`` are reduced modulo ``buckets``.
+    so a split or sample is the same wherever and however often it runs. It is
+    the first 15 hexadecimal digits of ``md5("<seed>:<key>")``.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), col_of(key).cast("string")))
-    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(buckets))
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
 
 
 def in_training_part(key: str | Column, train_fraction: float = 0.8, seed: int = SPLIT_SEED) -> Column:
     """True for rows of the training part of a keyed random split."""
-    return hash_bucket(key, seed) < F.lit(int(round(train_fraction * BUCKETS)))
+    return key_hash(key, seed) < F.lit(int(train_fraction * HASH_RANGE))
 
 
 def in_sample(key: str | Column, fraction: float, seed: int = SAMPLE_SEED) -> Column:
-    """True for rows of a keyed Bernoulli sample of the given fraction."""
-    return hash_bucket(key, seed) < F.lit(int(round(fraction * BUCKETS)))
+    """True for rows of a keyed Bernoulli sample of the given fraction, however small."""
+    return key_hash(key, seed) < F.lit(int(fraction * HASH_RANGE))
 
 
 def utc_day(ts: str | Column) -> Column:

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from imagelake.functions.columns import array_sum, first_argmax
-from imagelake.functions.joins import broadcast_if_small
 
 RUN = "run_id"
 
@@ -116,11 +115,15 @@ def dense_confusion_matrix(counts: DataFrame, run_vocab: DataFrame, runs: DataFr
                       F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
-def wide_confusion_matrix(dense: DataFrame, names: list[str] | None = None) -> DataFrame:
-    """One row per run and true class, one column per predicted class name."""
-    g = dense.groupBy(RUN, "true_label", "true_name")
-    wide = g.pivot("pred_name", names) if names is not None else g.pivot("pred_name")
-    return wide.agg(F.sum("count"))
+def wide_confusion_matrix(dense: DataFrame) -> DataFrame:
+    """One row per run and true class, one column per predicted class name.
+
+    The columns are called ``pred_<position>_<name>`` in the order of the
+    names, so they stay apart when names differ only in case or are empty.
+    """
+    names = [r["pred_name"] for r in dense.select("pred_name").distinct().orderBy("pred_name").collect()]
+    wide = dense.groupBy(RUN, "true_label", "true_name").pivot("pred_name", names).agg(F.sum("count"))
+    return wide.toDF(RUN, "true_label", "true_name", *[f"pred_{i}_{name}" for i, name in enumerate(names)])
 
 
 def per_class_metrics(counts: DataFrame, run_vocab: DataFrame, runs: DataFrame) -> DataFrame:
@@ -145,7 +148,7 @@ def name_lookup(run_vocab: DataFrame, index_alias: str, name_alias: str) -> Data
 def attach_names(rows: DataFrame, run_vocab: DataFrame, label_col: str = "label",
                  prediction_col: str = "prediction") -> DataFrame:
     """Add ``true_name`` and ``pred_name`` from each row's run vocabulary (null if absent)."""
-    vocab = broadcast_if_small(run_vocab.select(RUN, "label", "label_str"))
+    vocab = run_vocab.select(RUN, "label", "label_str")
     t = vocab.select(F.col(RUN).alias("_tr"), F.col("label").alias("_tl"), F.col("label_str").alias("true_name"))
     p = vocab.select(F.col(RUN).alias("_pr"), F.col("label").alias("_pl"), F.col("label_str").alias("pred_name"))
     out = rows.join(t, (F.col(RUN) == F.col("_tr")) & (F.col(label_col) == F.col("_tl")), "left")
@@ -165,7 +168,7 @@ def most_confused_pairs(counts: DataFrame, run_vocab: DataFrame, top: int = 5) -
 def misclassified(scored: DataFrame, run_vocab: DataFrame) -> DataFrame:
     """Every wrong scored row with class names and the predicted class's probability."""
     wrong = scored.where(F.col("label") != F.col("prediction"))
-    conf = F.try_element_at(F.col("probability"), F.col("prediction").cast("int") + F.lit(1))
+    conf = F.when(F.col("prediction") >= 0, F.get("probability", F.col("prediction").cast("int")))
     named = attach_names(wrong.withColumn("confidence", conf.cast("double")), run_vocab)
     return named.select(RUN, "path", "true_name", "pred_name", "confidence")
 
@@ -186,7 +189,7 @@ def score_checks(scores: DataFrame, run_vocab: DataFrame) -> DataFrame:
     """
     cols = scores.columns
     grouped = scores.groupBy(*cols).agg(F.count("*").cast("bigint").alias("copies"))
-    vocab = broadcast_if_small(vocab_per_run(run_vocab))
+    vocab = vocab_per_run(run_vocab)
     rows = grouped.join(vocab, on=RUN, how="left")
     labels = F.coalesce(F.col("vocab_labels"), F.array().cast("array<double>"))
     size = F.coalesce(F.col("vocab_size"), F.lit(0))

@@ -9,15 +9,10 @@ class-sized result is collected when a model needs it.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from imagelake.functions.columns import path_label
-from imagelake.functions.joins import broadcast_if_small
-
-# Largest vocabulary collected to the driver for a model's label step.
-MAX_COLLECTED_CLASSES = 100_000
 
 
 def with_path_labels(df: DataFrame, path_col: str = "path", out_col: str = "label_str") -> DataFrame:
@@ -59,26 +54,16 @@ def index_labels(labelled: DataFrame, vocab: DataFrame, how: str = "inner", labe
     """Attach each row's label index from ``vocab``.
 
     ``inner`` drops rows whose label is null or unseen (MLlib's ``skip``);
-    ``left`` keeps them with a null index. The vocabulary side is broadcast
-    when its size allows it, otherwise the join shuffles.
+    ``left`` keeps them with a null index. The planner broadcasts the
+    vocabulary when it is small.
     """
-    small = broadcast_if_small(vocab.select(F.col("label_str").alias(label_col), "label"))
+    small = vocab.select(F.col("label_str").alias(label_col), "label")
     return labelled.join(small, on=label_col, how=how)
 
 
-def collect_labels(vocab: DataFrame, max_classes: int = MAX_COLLECTED_CLASSES) -> list[str]:
+def collect_labels(vocab: DataFrame) -> list[str]:
     """Class names in index order, for model stages that carry the vocabulary."""
-    rows = vocab.orderBy("label").limit(max_classes + 1).collect()
-    if len(rows) > max_classes:
-        raise ValueError(f"vocabulary has more than {max_classes} classes")
-    return [r["label_str"] for r in rows]
-
-
-def indexer_model(labels: list[str], input_col: str = "label_str", output_col: str = "label",
-                  handle_invalid: str = "skip") -> StringIndexerModel:
-    """An MLlib label indexer holding a fixed vocabulary."""
-    return StringIndexerModel.from_labels(labels, inputCol=input_col, outputCol=output_col,
-                                          handleInvalid=handle_invalid)
+    return [r["label_str"] for r in vocab.orderBy("label").collect()]
 
 
 def shared_across_classes(keyed: DataFrame, key_col: str, label_col: str = "label_str") -> DataFrame:

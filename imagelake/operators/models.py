@@ -67,6 +67,25 @@ def fit_timed(estimator, train: DataFrame):
     return model, time.perf_counter() - start
 
 
+def fit_on_occurring(estimator, train: DataFrame) -> tuple[object, list[float]]:
+    """Fit on class indexes without gaps; returns the model and the index that each of its classes stands for.
+
+    MLlib would otherwise give classes that never occur in training a share
+    of every probability.
+    """
+    classes = sorted(r["label"] for r in train.select("label").distinct().collect())
+    dense = F.array_position(F.array(*map(F.lit, classes)), F.col("label")) - 1
+    return estimator.fit(train.withColumn("label", dense.cast("double"))), classes
+
+
+def scored_by_index(model, classes: list[float], rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``scored`` with the original class indexes; classes that training did not see have probability 0."""
+    places = [classes.index(i) if i in classes else -1 for i in range(int(max(classes)) + 1)]
+    spread = F.transform(F.array(*map(F.lit, places)), lambda at: F.when(at >= 0, F.get("probability", at)).otherwise(0.0))
+    index = F.get(F.array(*map(F.lit, classes)), F.col("prediction").cast("int"))
+    return scored(model, rows, keep).withColumns({"prediction": index, "probability": spread})
+
+
 def require_rows(df: DataFrame, what: str = "training set") -> None:
     if df.limit(1).count() == 0:
         raise ValueError(f"empty {what}: nothing to fit")
@@ -146,12 +165,12 @@ def load_model(folder: str) -> PipelineModel:
     return PipelineModel.load(folder)
 
 
-def logistic_coefficients(model, spark) -> DataFrame:
-    """Per class index: intercept and weights on the original feature scale."""
+def logistic_coefficients(model, classes: list[float], spark) -> DataFrame:
+    """Per class index seen in training: intercept and weights on the original feature scale."""
     lr = model.stages[-2] if isinstance(model, PipelineModel) and len(model.stages) > 1 else model
     if isinstance(lr, PipelineModel):
         lr = lr.stages[-1]
     coef = lr.coefficientMatrix.toArray()
     icpt = lr.interceptVector.toArray()
-    rows = [(float(i), float(icpt[i]), coef[i].tolist()) for i in range(coef.shape[0])]
+    rows = [(float(label), float(icpt[i]), coef[i].tolist()) for i, label in enumerate(classes)]
     return spark.createDataFrame(rows, "label DOUBLE, intercept DOUBLE, weights ARRAY<DOUBLE>")

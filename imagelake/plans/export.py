@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from imagelake.deploy import ship_package
-from imagelake.functions.joins import broadcast_if_small
 from imagelake.operators import files as fs
 from imagelake.operators import images as im
 from imagelake.operators import labels as lb
@@ -74,7 +73,7 @@ def export_plan(files: DataFrame, unit_files: DataFrame) -> DataFrame:
     )
     best = ranked.groupBy("path").agg(F.max_by(F.struct("modificationTime", "source"), F.col("_k")).alias("_b"))
     plan = best.select("path", "_b.modificationTime", "_b.source")
-    return plan.join(broadcast_if_small(unit_files), "source")
+    return plan.join(unit_files, "source")
 
 
 def _plan(spark: SparkSession, files_path: str, work: str, files_per_unit: int) -> None:
@@ -98,7 +97,7 @@ def export_unit(spark: SparkSession, work: str, unit: int, sources: list[str]) -
     """Feature rows of one unit: the plan's chosen rows among the unit's input files."""
     plan = spark.read.parquet(f"{work}/plan").where(F.col("unit") == unit).select("path", "modificationTime", "source")
     rows = fs.listed_files(_with_source(_read_files(spark, sources)))
-    chosen = rows.join(broadcast_if_small(plan), ["path", "modificationTime", "source"], "left_semi")
+    chosen = rows.join(plan, ["path", "modificationTime", "source"], "left_semi")
     one = fs.latest_per_path(chosen.select(*fs.FILE_COLUMNS), fs.FILE_COLUMNS)
     vocab = spark.read.parquet(f"{work}/vocab")
     pre = im.preprocess(lb.with_path_labels(one))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from imagelake.functions.joins import broadcast_if_small
 from imagelake.operators import features as ft
 from imagelake.operators import files as fs
 from imagelake.operators import images as im
@@ -17,25 +16,25 @@ from imagelake.sources.tables import read_feature_store, read_image_files, read_
 
 FEATURE_COLUMNS = ["path", "modificationTime", "length", "label_str", "features", "label"]
 
-SPLIT_BUCKET_SQL = "(('0x' || substr(md5('{seed}:' || path), 1, 8))::BIGINT % 10000)"
+KEY_HASH_SQL = "('0x' || substr(md5('{seed}:' || path), 1, 15))::BIGINT"
 
 TRAIN_TEST_SPLIT_SQL = f"""
-SELECT path, label, CASE WHEN {SPLIT_BUCKET_SQL.format(seed=123)} < 8000 THEN 'train' ELSE 'test' END AS part
+SELECT path, label, CASE WHEN {KEY_HASH_SQL.format(seed=123)} < CAST(0.8::DOUBLE * 1152921504606846976 AS BIGINT) THEN 'train' ELSE 'test' END AS part
 FROM feature_store
 """
 
 FRACTION_SAMPLE_SQL = f"""
 SELECT path, label, f.fraction
 FROM feature_store, (VALUES (0.1), (0.5), (1.0)) f(fraction)
-WHERE {SPLIT_BUCKET_SQL.format(seed=42)} < CAST(round(f.fraction * 10000) AS BIGINT)
+WHERE {KEY_HASH_SQL.format(seed=42)} < CAST(f.fraction::DOUBLE * 1152921504606846976 AS BIGINT)
 """
 
 CLASS_SUPPORT_BY_SPLIT_SQL = f"""
 SELECT label, count(*)::BIGINT AS n_rows,
-       count(*) FILTER (WHERE {SPLIT_BUCKET_SQL.format(seed=123)} < 8000)::BIGINT AS n_train,
-       count(*) FILTER (WHERE {SPLIT_BUCKET_SQL.format(seed=123)} >= 8000)::BIGINT AS n_test,
-       (count(*) FILTER (WHERE {SPLIT_BUCKET_SQL.format(seed=123)} < 8000) = 0
-        OR count(*) FILTER (WHERE {SPLIT_BUCKET_SQL.format(seed=123)} >= 8000) = 0) AS missing
+       count(*) FILTER (WHERE {KEY_HASH_SQL.format(seed=123)} < CAST(0.8::DOUBLE * 1152921504606846976 AS BIGINT))::BIGINT AS n_train,
+       count(*) FILTER (WHERE {KEY_HASH_SQL.format(seed=123)} >= CAST(0.8::DOUBLE * 1152921504606846976 AS BIGINT))::BIGINT AS n_test,
+       (count(*) FILTER (WHERE {KEY_HASH_SQL.format(seed=123)} < CAST(0.8::DOUBLE * 1152921504606846976 AS BIGINT)) = 0
+        OR count(*) FILTER (WHERE {KEY_HASH_SQL.format(seed=123)} >= CAST(0.8::DOUBLE * 1152921504606846976 AS BIGINT)) = 0) AS missing
 FROM feature_store GROUP BY label
 """
 
@@ -181,7 +180,7 @@ def upsert_features(files: DataFrame, target: DataFrame, vocab: DataFrame, table
     """
     spark = files.sparkSession
     meta = lb.with_path_labels(fs.file_set_meta(files))
-    names = broadcast_if_small(vocab.select("label_str", F.col("label").alias("_vocab_label")))
+    names = vocab.select("label_str", F.col("label").alias("_vocab_label"))
     wanted = meta.join(names, "label_str")
     stored = target.select(
         "path", F.col("modificationTime").alias("_stored_time"), "length", "label_str",
@@ -197,7 +196,7 @@ def upsert_features(files: DataFrame, target: DataFrame, vocab: DataFrame, table
         F.col("_stored_time").isNull() | (F.col("_stored_time") != F.col("modificationTime"))
     ).select("path", "modificationTime", "_vocab_label")
     listed = fs.listed_files(files.select(*fs.FILE_COLUMNS))
-    candidates = listed.join(broadcast_if_small(changed), ["path", "modificationTime"], "inner")
+    candidates = listed.join(changed, ["path", "modificationTime"], "inner")
     chosen = fs.latest_per_path(candidates, [*fs.FILE_COLUMNS, "_vocab_label"])
     rebuilt = im.preprocess(lb.with_path_labels(chosen)).select(
         "path", "modificationTime", "length", "label_str",

@@ -17,12 +17,10 @@ from imagelake.operators import quarantine as qr
 from imagelake.sources import locations
 from imagelake.sources.tables import read_feature_store, read_image_files
 
-# Approximate-aggregate settings: percentile rank accuracy 1/10,000 of the
-# rows; distinct-count relative standard deviation 1%.
+# Rank accuracy of approximate percentiles: 1/10,000 of the rows.
 PERCENTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
-# Labels whose estimated distinct count is below this are counted exactly.
-EXACT_DISTINCT_BELOW = 1_000
+# Distinct-count sketches keep about two to this power hashes.
+SKETCH_BITS = 15
 
 FILE_SET_SQL = """
 WITH listed AS (
@@ -151,21 +149,12 @@ def label_skip_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_files_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct paths per label over all landed rows.
 
-    A HyperLogLog++ sketch per label (1% standard error) gives the estimate
-    in one pass with map-side partial sketches; labels whose estimate is
-    small are then counted exactly, which costs a pass over only their rows.
+    One theta sketch per label, combined map-side: exact up to thousands of
+    paths and within about 1% beyond.
     """
-    rows = read_image_files(spark, tables_dir).select("path").withColumn("label_str", path_label("path"))
-    approx = rows.groupBy("label_str").agg(F.approx_count_distinct("path", DISTINCT_RSD).alias("approx_paths"))
-    small = approx.where(F.col("approx_paths") < EXACT_DISTINCT_BELOW).select("label_str")
-    from imagelake.functions.joins import broadcast_if_small
-
-    exact = (
-        rows.join(broadcast_if_small(small), on="label_str", how="left_semi")
-        .groupBy("label_str").agg(F.count_distinct("path").alias("exact_paths"))
-    )
-    out = approx.join(exact, on="label_str", how="left")
-    return out.select("label_str", F.coalesce("exact_paths", "approx_paths").cast("bigint").alias("approx_paths"))
+    rows = read_image_files(spark, tables_dir).select("path", path_label("path").alias("label_str"))
+    sketches = rows.groupBy("label_str").agg(F.expr(f"theta_sketch_agg(path, {SKETCH_BITS})").alias("paths"))
+    return sketches.select("label_str", F.expr("theta_sketch_estimate(paths)").cast("bigint").alias("approx_paths"))
 
 
 def approx_file_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imagelake.functions.columns import SAMPLE_SEED
-from imagelake.functions.joins import broadcast_if_small
 from imagelake.operators import evaluation as ev
 from imagelake.operators import features as ft
 from imagelake.operators import files as fs
@@ -40,29 +39,28 @@ def stored_vocabulary(rows: DataFrame) -> list[str]:
     return [n if n is not None else "" for n in names]
 
 
-def _score(model, rows: DataFrame) -> DataFrame:
-    return md.scored(model, md.as_vectors(rows.select("path", "label", "features")), ["path", "label"])
+def _fit_and_score(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
+    model, classes = md.fit_on_occurring(estimator, md.as_vectors(train))
+    return md.scored_by_index(model, classes, md.as_vectors(test.select("path", "label", "features")), ["path", "label"])
 
 
 def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout rows scored by logistic regression fitted on the training part."""
     train, test = ft.split(training_rows(spark, tables_dir))
-    model = md.logistic_regression().fit(md.as_vectors(train))
-    return _score(model, test)
+    return _fit_and_score(md.logistic_regression(), train, test)
 
 
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout rows scored by a random forest fitted on the training part."""
     train, test = ft.split(training_rows(spark, tables_dir))
-    model = md.random_forest().fit(md.as_vectors(train))
-    return _score(model, test)
+    return _fit_and_score(md.random_forest(), train, test)
 
 
 def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class intercepts and pixel weights of the fitted logistic regression."""
     train, _ = ft.split(training_rows(spark, tables_dir))
-    model = md.logistic_regression().fit(md.as_vectors(train))
-    return md.logistic_coefficients(model, spark)
+    model, classes = md.fit_on_occurring(md.logistic_regression(), md.as_vectors(train))
+    return md.logistic_coefficients(model, classes, spark)
 
 
 def train_and_evaluate(train: DataFrame, test: DataFrame, labels: list[str], out_dir: str,
@@ -202,13 +200,13 @@ def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_unlabelled_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files with no usable class folder, classified without any row dropped.
 
-    The class of a file depends only on its path, so files whose class the
-    vocabulary lacks are picked before scoring.
+    These are the files without a class and those whose class the vocabulary
+    lacks. The class depends only on the path, so they are picked before scoring.
     """
     pipeline = batch_model(spark, tables_dir)
-    vocab = latest_run_vocabulary(spark, tables_dir).select("label_str")
+    vocab = latest_run_vocabulary(spark, tables_dir).where("label_str <> ''").select("label_str")
     files = lb.with_path_labels(read_image_files(spark, tables_dir))
-    unknown = files.join(broadcast_if_small(vocab), "label_str", "left_anti")
+    unknown = files.join(vocab, "label_str", "left_anti")
     out = lb.with_path_labels(score_listing(pipeline, unknown))
     return out.select("path", "label_str", "prediction", "predicted_label",
                       F.array_max("probability").alias("max_probability"))

@@ -203,7 +203,7 @@ def test_unlabelled_files_are_the_unknown_classes_of_the_file_set(spark, tables_
     want = set()
     for r in files.file_scan(spark, tables_01).select("path").collect():
         m = re.search(r"([^/]+)/[^/]+\.jpe?g\Z", r.path)
-        if (m.group(1) if m else "") not in vocab:
+        if not m or m.group(1) not in vocab:
             want.add(r.path)
     got = training.score_unlabelled_files(spark, tables_01).collect()
     assert {r.path for r in got} == want and len(got) == len(want)

@@ -58,7 +58,7 @@ def test_mean_image_per_class_equals_numpy(spark, tables_01):
         assert np.allclose(np.array(got[label].mean_array), np.mean(arrays, axis=0), atol=1e-9), label
 
 
-def test_wide_confusion_matrix_is_the_dense_one_pivoted(spark, tables_01):
+def test_wide_confusion_matrix_is_the_dense_one_pivoted(spark, tables_01, scratch_dir):
     dense = evaluation.confusion_matrix(spark, tables_01).collect()
     wide = evaluation.confusion_matrix_wide(spark, tables_01)
     names = [c for c in wide.columns if c not in ("run_id", "true_label", "true_name")]
@@ -69,7 +69,11 @@ def test_wide_confusion_matrix_is_the_dense_one_pivoted(spark, tables_01):
     assert len(rows) == len({(r.run_id, r.true_label) for r in dense})
     for r in rows:
         for n in names:
-            assert (r[n] or 0) == want.get((r.run_id, r.true_label, n), 0), (r.run_id, r.true_label, n)
+            name = n.split("_", 2)[2]
+            assert (r[n] or 0) == want.get((r.run_id, r.true_label, name), 0), (r.run_id, r.true_label, n)
+    path = f"{scratch_dir}/wide"
+    wide.write.parquet(path)
+    assert spark.read.parquet(path).columns == wide.columns
 
 
 def test_single_model_jobs_score_the_whole_holdout(spark, tables_01):
@@ -92,11 +96,14 @@ def test_logistic_coefficients_reproduce_the_model(spark, tables_01):
     coefs = sorted(training.logistic_coefficients(spark, tables_01).collect(), key=lambda r: r.label)
     w = np.array([r.weights for r in coefs])
     b = np.array([r.intercept for r in coefs])
-    assert w.shape[1] == 4096 and [r.label for r in coefs] == list(range(len(coefs)))
-    scored = {r.path: r.prediction for r in training.train_logistic(spark, tables_01).collect()}
+    assert w.shape[1] == 4096 and [r.label for r in coefs] == sorted(r.label for r in train.select("label").distinct().collect())
+    scored = {r.path: r for r in training.train_logistic(spark, tables_01).collect()}
     for r in test.select("path", "features").collect():
         margins = w @ np.array(r.features, dtype=np.float64) + b
-        assert int(np.argmax(margins)) == int(scored[r.path]), r.path
+        shares = np.exp(margins - margins.max())
+        got = scored[r.path]
+        assert coefs[int(np.argmax(margins))].label == got.prediction, r.path
+        assert np.allclose([got.probability[int(c.label)] for c in coefs], shares / shares.sum(), atol=1e-6)
 
 
 def test_model_training_evaluation_laws(spark, tables_01):
