@@ -36,8 +36,8 @@ _DIGIT = re.compile(r"[0-9]")
 
 #: Characters before and after a candidate that count as its surroundings.
 NEAR = 80
-#: Least added bytes for each character of a reported string. Random hexadecimal digits need about 0.5.
-NOVELTY = 0.55
+#: Least added bytes for each character of a reported string. Random letters and digits add 0.8 to 1, identifiers up to 0.7.
+NOVELTY = 0.72
 
 #: Identifiers and settings that are common in code and configuration.
 IDENTIFIERS = (
