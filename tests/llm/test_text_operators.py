@@ -81,14 +81,15 @@ def test_tokens_equal_the_library_and_decode_back(spark):
 def test_secrets_are_found_and_redacted(spark):
     # All credentials here are made up.
     key, code = "q8Zt3LmX0vB7nKc5RwYeUj2HsD9fGaTi", "0123456789abcdef0123456789abcdef"
-    text = f'é PASSWORD = "hunter2hunter2" then AKIAABCDEFGHIJKL {code} the secret one is {key} token_list_number_1_default_name'
+    text = f'é PASSWORD = "hunter2hunter2" then AKIAABCDEFGHIJKL {code} the secret one is {key} user_session_timeout_value_number_30'
     rows = ODD + [(30, text), (31, "token: short, secret: token: abcdefghij")]
     found = {r.doc_id: [(s.kind, text[s.start : s.end]) for s in r.spans] for r in credentials.secret_spans(documents(spark, rows)).collect()}
     assert [k for k, _ in found[30]] == ["assign", "access", "hex", "novel"] and found[30][3][1] == key
-    assert found[31] == [] and not any(found[i] for i in (1, 2, 3, 4, 5, 6, -7))
+    assert found[31] == [] and not any(found[i] for i in (1, 2, 3, 4, 5, -7))
+    assert [k for k, _ in found[6]] == ["hex"]  # a run of one hexadecimal digit
     clean = {r.doc_id: r for r in credentials.redact(documents(spark, rows)).collect()}
     assert clean[1].text is None and clean[30].row == "x"
-    assert clean[30].text == "é [secret]\" then [secret] [secret] the secret one is [secret] token_list_number_1_default_name"
+    assert clean[30].text == "é [secret]\" then [secret] [secret] the secret one is [secret] user_session_timeout_value_number_30"
 
 
 def test_mix_meets_targets_in_order_of_weight(spark):
