@@ -273,3 +273,48 @@ def run_drift(runs: DataFrame, per_class: DataFrame) -> DataFrame:
         "predicted_share", "previous_predicted_share",
         (F.col("predicted_share") - F.col("previous_predicted_share")).alias("share_change"),
     )
+
+
+def confidence_calibration(scored: DataFrame) -> DataFrame:
+    """Per run and tenth of confidence: rows, correct rows, accuracy and mean confidence.
+
+    A row's confidence is its probability at the predicted index; rows without
+    a number from 0 to 1 there are left out. Band 9 includes 1.
+    """
+    at = F.col("prediction")
+    confidence = F.when((at >= 0) & (at == F.floor(at)), F.get("probability", at.cast("int")))
+    rows = scored.withColumn("confidence", confidence).where("confidence BETWEEN 0 AND 1")
+    band = sum((F.col("confidence") >= F.lit(b / 10)).cast("int") for b in range(1, 10))
+    mean = F.greatest(F.min("confidence"), F.least(F.max("confidence"), F.avg("confidence")))
+    out = rows.groupBy(RUN, band.alias("band")).agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("label") == F.col("prediction")).alias("correct"),
+        mean.alias("mean_confidence"),
+    )
+    return out.select(RUN, "band", "n_rows", "correct", (F.col("correct") / F.col("n_rows")).alias("accuracy"),
+                      "mean_confidence")
+
+
+def paired_runs(scored: DataFrame) -> DataFrame:
+    """Every two runs compared on the paths that both scored, each by its latest row.
+
+    Paths with the same outcome in the same runs are counted together before
+    any pair of runs is formed, so pairs grow with the number of outcomes, not of paths.
+    """
+    newest = F.struct("scored_at", -F.col("prediction"), -F.col("label"))
+    latest = scored.where("path IS NOT NULL").groupBy(RUN, "path").agg(
+        F.max_by(F.col("label") == F.col("prediction"), newest).alias("right")
+    )
+    outcomes = latest.groupBy("path").agg(F.array_sort(F.collect_list(F.struct(RUN, "right"))).alias("runs"))
+    alike = outcomes.where(F.size("runs") > 1).groupBy("runs").agg(F.count("*").alias("paths"))
+    firsts = alike.select("paths", "runs", F.posexplode("runs").alias("at", "a"))
+    later = F.slice("runs", F.col("at") + 2, F.size("runs"))
+    pairs = firsts.select("paths", "a", F.explode(later).alias("b"))
+
+    def n(which):
+        return F.sum(F.when(which, F.col("paths")).otherwise(0))
+
+    a, b = F.col("a.right"), F.col("b.right")
+    return pairs.groupBy(F.col(f"a.{RUN}").alias("run_a"), F.col(f"b.{RUN}").alias("run_b")).agg(
+        F.sum("paths").alias("shared"), n(a & b).alias("both_right"), n(a & ~b).alias("only_a_right"),
+        n(~a & b).alias("only_b_right"), n(~a & ~b).alias("both_wrong"),
+    )

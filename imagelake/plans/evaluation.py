@@ -183,6 +183,31 @@ SELECT run_id, sum(copies)::BIGINT AS rows, sum(copies - 1)::BIGINT AS repeats,
 FROM f GROUP BY run_id
 """
 
+CONFIDENCE_CALIBRATION_SQL = f"""
+WITH c AS (
+  SELECT run_id, label = prediction AS hit, CASE WHEN prediction >= 0 AND prediction = floor(prediction)
+         THEN probability[prediction::INTEGER + 1] END AS confidence
+  FROM ({SCORED_SQL})
+)
+SELECT run_id, len(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[], lambda b: confidence >= b))::INTEGER AS band,
+       count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE hit)::BIGINT AS correct,
+       count(*) FILTER (WHERE hit) / count(*) AS accuracy, avg(confidence) AS mean_confidence
+FROM c WHERE confidence BETWEEN 0 AND 1 GROUP BY 1, 2
+"""
+
+PAIRED_RUN_COMPARISON_SQL = f"""
+WITH l AS (
+  SELECT run_id, path, label = prediction AS hit FROM ({SCORED_SQL})
+  QUALIFY row_number() OVER (PARTITION BY run_id, path ORDER BY scored_at DESC NULLS LAST, prediction, label) = 1
+)
+SELECT a.run_id AS run_a, b.run_id AS run_b, count(*)::BIGINT AS shared,
+       count(*) FILTER (WHERE a.hit AND b.hit)::BIGINT AS both_right,
+       count(*) FILTER (WHERE a.hit AND NOT b.hit)::BIGINT AS only_a_right,
+       count(*) FILTER (WHERE NOT a.hit AND b.hit)::BIGINT AS only_b_right,
+       count(*) FILTER (WHERE NOT a.hit AND NOT b.hit)::BIGINT AS both_wrong
+FROM l a JOIN l b ON a.path = b.path AND a.run_id < b.run_id GROUP BY 1, 2
+"""
+
 
 def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_model_scores(spark, tables_dir)
@@ -310,3 +335,13 @@ def score_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run counts of repeats, failed scores, missing labels and inconsistent probabilities."""
     folder = locations.fresh_dir(spark, "score_quarantine")
     return check_scores(_scores(spark, tables_dir), read_run_vocab(spark, tables_dir), folder)
+
+
+def confidence_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each run is right at each level of confidence."""
+    return ev.confidence_calibration(ev.scored_rows(_scores(spark, tables_dir)))
+
+
+def paired_run_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every two runs compared on the holdout images that both have scored."""
+    return ev.paired_runs(ev.scored_rows(_scores(spark, tables_dir)))

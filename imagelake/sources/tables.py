@@ -69,12 +69,34 @@ RUN_VOCAB_SCHEMA = T.StructType(
     ]
 )
 
+FEATURE_VERSIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("version_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("label_str", T.StringType()),
+        T.StructField("label", T.DoubleType()),
+        T.StructField("features_md5", T.StringType()),
+    ]
+)
+
+FEATURE_COMMITS_SCHEMA = T.StructType(
+    [
+        T.StructField("version_id", T.LongType()),
+        T.StructField("written_at", T.TimestampType()),
+        T.StructField("job", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "image_files": IMAGE_FILES_SCHEMA,
     "feature_store": FEATURE_STORE_SCHEMA,
     "model_scores": MODEL_SCORES_SCHEMA,
     "model_runs": MODEL_RUNS_SCHEMA,
     "run_vocab": RUN_VOCAB_SCHEMA,
+    "feature_versions": FEATURE_VERSIONS_SCHEMA,
+    "feature_commits": FEATURE_COMMITS_SCHEMA,
 }
 
 
@@ -114,6 +136,16 @@ def read_run_vocab(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "run_vocab").dropDuplicates(["run_id", "label"])
 
 
+def read_feature_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of every saved feature-table version, repeated copies removed."""
+    return read_table(spark, tables_dir, "feature_versions").dropDuplicates(["version_id", "path"])
+
+
+def read_feature_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published feature-table versions, repeated copies removed."""
+    return read_table(spark, tables_dir, "feature_commits").dropDuplicates(["version_id"])
+
+
 def read_image_folder(spark: SparkSession, glob: str, recursive: bool = False) -> DataFrame:
     """Scan image files in place (any Hadoop-compatible URI) into the listing schema.
 

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["image_files", "feature_store", "model_scores", "model_runs", "run_vocab", "embeddings"]
+TABLES = ["image_files", "feature_store", "model_scores", "model_runs", "run_vocab", "feature_versions", "feature_commits"]
 
 
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:

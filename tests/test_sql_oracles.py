@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from imagelake.plans import evaluation, features, files
+from imagelake.plans import evaluation, features, files, history
 
 CASES = [
     (files.file_scan, files.FILE_SCAN_SQL),
@@ -35,6 +35,10 @@ CASES = [
     (evaluation.misclassified_images, evaluation.MISCLASSIFIED_IMAGES_SQL),
     (evaluation.predicted_class_names, evaluation.PREDICTED_CLASS_NAMES_SQL),
     (evaluation.score_quality_report, evaluation.SCORE_QUALITY_REPORT_SQL),
+    (evaluation.confidence_calibration, evaluation.CONFIDENCE_CALIBRATION_SQL),
+    (evaluation.paired_run_comparison, evaluation.PAIRED_RUN_COMPARISON_SQL),
+    (history.feature_store_history, history.FEATURE_STORE_HISTORY_SQL),
+    (history.run_training_data, history.RUN_TRAINING_DATA_SQL),
     (features.feature_store_check, features.FEATURE_STORE_CHECK_SQL),
     (features.train_test_split, features.TRAIN_TEST_SPLIT_SQL),
     (features.fraction_sample, features.FRACTION_SAMPLE_SQL),
