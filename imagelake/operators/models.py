@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 
 from pyspark import keyword_only
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -50,14 +50,12 @@ def as_vectors(df: DataFrame, col: str = "features") -> DataFrame:
 
 
 def spread_for_fitting(df: DataFrame) -> DataFrame:
-    """At least one partition per core for an iterative fit; never fewer partitions than given.
+    """Rows dealt by path over the session's shuffle partitions.
 
-    Small feature tables are read as one split, which would run every pass of
-    an iterative fit on one core. Larger inputs already have more partitions
-    than cores and are returned unchanged, so nothing is ever coalesced.
+    A saved table may be read as few splits, which would run every pass of an
+    iterative fit on a few cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
 
 
 def fit_timed(estimator, train: DataFrame):
@@ -67,23 +65,50 @@ def fit_timed(estimator, train: DataFrame):
     return model, time.perf_counter() - start
 
 
-def fit_on_occurring(estimator, train: DataFrame) -> tuple[object, list[float]]:
-    """Fit on class indexes without gaps; returns the model and the index that each of its classes stands for.
+def occurring_classes(train: DataFrame) -> tuple[list[float], DataFrame]:
+    """Class indexes that occur, and the labelled rows with each index replaced by its position among them.
 
     MLlib would otherwise give classes that never occur in training a share
     of every probability.
     """
-    classes = sorted(r["label"] for r in train.select("label").distinct().collect())
+    labelled = train.where("label IS NOT NULL")
+    classes = sorted(r["label"] for r in labelled.select("label").distinct().collect())
     dense = F.array_position(F.array(*map(F.lit, classes)), F.col("label")) - 1
-    return estimator.fit(train.withColumn("label", dense.cast("double"))), classes
+    return classes, labelled.withColumn("label", dense.cast("double"))
 
 
-def scored_by_index(model, classes: list[float], rows: DataFrame, keep: list[str]) -> DataFrame:
-    """``scored`` with the original class indexes; classes that training did not see have probability 0."""
-    places = [classes.index(i) if i in classes else -1 for i in range(int(max(classes)) + 1)]
-    spread = F.transform(F.array(*map(F.lit, places)), lambda at: F.when(at >= 0, F.get("probability", at)).otherwise(0.0))
-    index = F.get(F.array(*map(F.lit, classes)), F.col("prediction").cast("int"))
-    return scored(model, rows, keep).withColumns({"prediction": index, "probability": spread})
+class ClassIndexes(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage: class positions of a model to the class indexes they stand for.
+
+    Indexes that training did not see get probability 0.
+    """
+
+    classes = Param(Params._dummy(), "classes", "class index of each position", typeConverter=TypeConverters.toListFloat)
+
+    @keyword_only
+    def __init__(self, classes: list[float] | None = None):
+        super().__init__()
+        self._setDefault(classes=[])
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        classes = self.getOrDefault(self.classes)
+        at = {index: position for position, index in enumerate(classes)}
+        places = F.array(*[F.lit(at.get(i, -1)) for i in range(int(max(classes)) + 1)])
+        shares = vector_to_array("probability")
+        spread = F.transform(places, lambda p: F.when(p >= 0, F.get(shares, p)).otherwise(0.0))
+        index = F.get(F.array(*map(F.lit, classes)), F.col("prediction").cast("int"))
+        return dataset.withColumns({"prediction": index, "probability": array_to_vector(spread)})
+
+
+def fit_classifier(estimator, train: DataFrame) -> tuple[PipelineModel, float]:
+    """Fit on vector features; returns the model and the wall seconds of the fit.
+
+    Predictions and probabilities of the model are by class index.
+    """
+    classes, rows = occurring_classes(train)
+    model, seconds = fit_timed(estimator, rows)
+    return PipelineModel(stages=[model, ClassIndexes(classes=classes)]), seconds
 
 
 def require_rows(df: DataFrame, what: str = "training set") -> None:
@@ -100,7 +125,7 @@ def scored(model, rows: DataFrame, keep: list[str]) -> DataFrame:
 class ClassNames(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Pipeline stage: class index to class name; null for an index with no name."""
 
-    labels = Param(Params._dummy(), "labels", "class names in index order", typeConverter=TypeConverters.toListString)
+    labels = Param(Params._dummy(), "labels", "class names in index order, null for none", typeConverter=TypeConverters.toList)
 
     @keyword_only
     def __init__(self, inputCol: str = "prediction", outputCol: str = "predicted_label", labels: list[str] | None = None):
@@ -127,33 +152,9 @@ def scoring_pipeline(classifier_model, labels: list[str]) -> PipelineModel:
     )
 
 
-def feature_pipeline(classifier_model, labels: list[str]) -> PipelineModel:
-    """Saved feature arrays (``features``) to named predictions."""
-    return PipelineModel(
-        stages=[
-            ArrayToVector(inputCol="features", outputCol="features"),
-            classifier_model,
-            ClassNames(inputCol="prediction", outputCol="predicted_label", labels=labels),
-        ]
-    )
-
-
-def fit_feature_pipeline(estimator, train: DataFrame, labels: list[str]) -> PipelineModel:
-    """Fit ``estimator`` on array features and wrap it with the vectoriser and class names."""
-    model = Pipeline(stages=[ArrayToVector(inputCol="features", outputCol="features"), estimator]).fit(train)
-    return feature_pipeline(model.stages[-1], labels)
-
-
-def fit_timed_pipeline(estimator, train: DataFrame, labels: list[str]):
-    """``fit_feature_pipeline`` with the wall seconds of the fit."""
-    start = time.perf_counter()
-    model = fit_feature_pipeline(estimator, train, labels)
-    return model, time.perf_counter() - start
-
-
 def model_folder(root: str, name: str) -> str:
     """Folder of a saved model: its display name with blanks as underscores."""
-    return f"{root.rstrip('/')}/saved_model_{name.replace(' ', '_')}"
+    return f"{root.rstrip('/')}/{name.replace(' ', '_')}"
 
 
 def save_model(model: PipelineModel, folder: str) -> None:
@@ -165,12 +166,10 @@ def load_model(folder: str) -> PipelineModel:
     return PipelineModel.load(folder)
 
 
-def logistic_coefficients(model, classes: list[float], spark) -> DataFrame:
+def logistic_coefficients(model: PipelineModel, spark) -> DataFrame:
     """Per class index seen in training: intercept and weights on the original feature scale."""
-    lr = model.stages[-2] if isinstance(model, PipelineModel) and len(model.stages) > 1 else model
-    if isinstance(lr, PipelineModel):
-        lr = lr.stages[-1]
-    coef = lr.coefficientMatrix.toArray()
-    icpt = lr.interceptVector.toArray()
-    rows = [(float(label), float(icpt[i]), coef[i].tolist()) for i, label in enumerate(classes)]
+    fitted, indexes = model.stages
+    weights, intercepts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
+    rows = [(label, float(intercepts[i]), weights[i].tolist())
+            for i, label in enumerate(indexes.getOrDefault(indexes.classes))]
     return spark.createDataFrame(rows, "label DOUBLE, intercept DOUBLE, weights ARRAY<DOUBLE>")

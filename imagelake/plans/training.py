@@ -29,19 +29,19 @@ def stored_vocabulary(rows: DataFrame) -> list[str]:
 
     Indexes that never occur get an empty slot name of None.
     """
-    pairs = rows.select("label", "label_str").distinct().orderBy("label").collect()
+    pairs = rows.where("label IS NOT NULL").select("label", "label_str").distinct().orderBy("label").collect()
     if not pairs:
         return []
     top = int(max(r["label"] for r in pairs))
     names = [None] * (top + 1)
     for r in pairs:
         names[int(r["label"])] = r["label_str"]
-    return [n if n is not None else "" for n in names]
+    return names
 
 
 def _fit_and_score(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
-    model, classes = md.fit_on_occurring(estimator, md.as_vectors(train))
-    return md.scored_by_index(model, classes, md.as_vectors(test.select("path", "label", "features")), ["path", "label"])
+    model, _ = md.fit_classifier(estimator, md.as_vectors(train))
+    return md.scored(model, md.as_vectors(test.select("path", "label", "features")), ["path", "label"])
 
 
 def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,8 +59,8 @@ def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class intercepts and pixel weights of the fitted logistic regression."""
     train, _ = ft.split(training_rows(spark, tables_dir))
-    model, classes = md.fit_on_occurring(md.logistic_regression(), md.as_vectors(train))
-    return md.logistic_coefficients(model, classes, spark)
+    model, _ = md.fit_classifier(md.logistic_regression(), md.as_vectors(train))
+    return md.logistic_coefficients(model, spark)
 
 
 def train_and_evaluate(train: DataFrame, test: DataFrame, labels: list[str], out_dir: str,
@@ -68,18 +68,20 @@ def train_and_evaluate(train: DataFrame, test: DataFrame, labels: list[str], out
     """Fit each estimator on ``train``, score ``test``, save models and metrics.
 
     Returns the per-model metrics (one row per model, with n_test) and the
-    fitted pipeline models by name, each with its fit time in seconds. Models are saved under ``out_dir`` in a
-    folder per model name; metrics go to ``out_dir/metrics`` as JSON.
+    fitted classifiers by name, each with its fit time in seconds. Models are
+    saved under ``out_dir`` in a folder per model name, with the image
+    preprocessing and the class names, so that a reloaded one scores image
+    files; metrics go to ``out_dir/metrics`` as JSON.
     """
     spark = train.sparkSession
     estimators = estimators or md.default_estimators()
     md.require_rows(train)
     fitted, parts = {}, []
     for name, est in estimators.items():
-        model, secs = md.fit_timed_pipeline(est, train, labels)
-        md.save_model(model, md.model_folder(out_dir, name))
+        model, secs = md.fit_classifier(est, md.as_vectors(train))
+        md.save_model(md.scoring_pipeline(model, labels), md.model_folder(out_dir, name))
         fitted[name] = (model, secs)
-        preds = model.transform(test.select("path", "label", "features"))
+        preds = model.transform(md.as_vectors(test.select("path", "label", "features")))
         parts.append(preds.select(F.lit(name).alias("model_name"), "label", "prediction"))
     scored = parts[0]
     for p in parts[1:]:
@@ -102,42 +104,41 @@ def model_training_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame
     return metrics.select("model_name", "n_test", "accuracy", "f1_score", "precision", "recall")
 
 
-def accuracy_of(preds: DataFrame) -> float:
-    row = preds.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("a")).first()
-    return float(row["a"]) if row["a"] is not None else float("nan")
+def accuracy_of(preds: DataFrame) -> float | None:
+    """Share of rows predicted as their label; null without rows."""
+    return preds.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("a")).first()["a"]
 
 
 def compare_pca(train: DataFrame, test: DataFrame, k: int = 50, raw_fit=None) -> DataFrame:
     """Logistic regression on raw features and on ``k`` components fitted on ``train``.
 
-    ``raw_fit`` may pass ``(pipeline model, fit seconds)`` of a logistic
-    regression already fitted with the default settings on the same
-    ``train`` rows (array features), so it is not fitted twice.
+    ``train`` should be cached and filled: both fit times then cover fitting
+    alone. ``raw_fit`` may pass ``(model, fit seconds)`` of a logistic
+    regression already fitted with the default settings on the same rows.
     """
     spark = train.sparkSession
     md.require_rows(train)
     n_test = test.count()
-    rows = []
-    if raw_fit is None:
-        model, secs = md.fit_timed(md.logistic_regression(), md.as_vectors(train))
-        raw_acc = accuracy_of(model.transform(md.as_vectors(test)))
-    else:
-        model, secs = raw_fit
-        raw_acc = accuracy_of(model.transform(test.select("label", "features")))
-    rows.append(("pixels_64x64", ft.N_FEATURES, n_test, raw_acc, secs))
+    model, secs = raw_fit or md.fit_classifier(md.logistic_regression(), md.as_vectors(train))
+    rows = [("pixels_64x64", ft.N_FEATURES, n_test, accuracy_of(model.transform(md.as_vectors(test))), secs)]
     fit = ft.fit_pca(train, k)
-    ptrain = ft.project(train, fit, out_col="_p").select("label", F.col("_p").alias("features"))
+    reduced = ft.project(train, fit, out_col="_p").select("label", F.col("_p").alias("features")).persist()
+    reduced.count()
     ptest = ft.project(test, fit, out_col="_p").select("label", F.col("_p").alias("features"))
-    model, secs = md.fit_timed(md.logistic_regression(), md.as_vectors(ptrain))
+    model, secs = md.fit_classifier(md.logistic_regression(), md.as_vectors(reduced))
     rows.append((f"pca_{k}", k, n_test, accuracy_of(model.transform(md.as_vectors(ptest))), secs))
+    reduced.unpersist()
     schema = "feature_variant STRING, n_features INT, n_test BIGINT, accuracy DOUBLE, fit_seconds DOUBLE"
     return spark.createDataFrame(rows, schema)
 
 
 def pca_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and fit time of logistic regression with and without 50 components."""
-    train, test = ft.split(training_rows(spark, tables_dir).select("path", "label", "features"))
-    return compare_pca(train.cache(), test.cache())
+    rows = training_rows(spark, tables_dir).select("path", "label", "features").persist()
+    rows.count()
+    result = compare_pca(*ft.split(rows))
+    rows.unpersist()
+    return result
 
 
 def run_learning_curve(rows: DataFrame, fractions=SAMPLE_FRACTIONS) -> DataFrame:
@@ -151,8 +152,8 @@ def run_learning_curve(rows: DataFrame, fractions=SAMPLE_FRACTIONS) -> DataFrame
         if n_train == 0:
             sampled.unpersist()
             raise ValueError(f"empty training set at fraction {f}")
-        model, secs = md.fit_timed(md.logistic_regression(max_iter=10, reg_param=0.0), md.as_vectors(train))
-        acc = accuracy_of(model.transform(md.as_vectors(test))) if n_test else float("nan")
+        model, secs = md.fit_classifier(md.logistic_regression(max_iter=10, reg_param=0.0), md.as_vectors(train))
+        acc = accuracy_of(model.transform(md.as_vectors(test)))
         out.append((float(f), n_train, n_test, acc, secs))
         sampled.unpersist()
     schema = "fraction DOUBLE, n_train BIGINT, n_test BIGINT, accuracy DOUBLE, fit_seconds DOUBLE"
@@ -166,7 +167,7 @@ def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_model(spark: SparkSession, tables_dir: str):
     rows = training_rows(spark, tables_dir)
-    model = md.logistic_regression().fit(md.as_vectors(rows))
+    model, _ = md.fit_classifier(md.logistic_regression(), md.as_vectors(rows))
     names = [r["label_str"] for r in latest_run_vocabulary(spark, tables_dir).orderBy("label").collect()]
     return md.scoring_pipeline(model, names)
 
@@ -213,19 +214,20 @@ def score_unlabelled_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictions of each model before saving and after loading it back."""
+    """Predictions of each model before saving and after loading it back with its preprocessing and class names."""
     rows = training_rows(spark, tables_dir)
-    train, test = ft.split(rows.select("path", "label", "label_str", "features"))
+    train, test = ft.split(rows.select("path", "label", "features"))
     labels = stored_vocabulary(rows)
     out_dir = locations.fresh_dir(spark, "model_roundtrip")
-    test = test.select("path", "features").cache()
+    test = md.as_vectors(test.select("path", "features"))
     parts = []
     for name, est in md.default_estimators().items():
-        model = md.fit_feature_pipeline(est, train, labels)
+        model, _ = md.fit_classifier(est, md.as_vectors(train))
         folder = md.model_folder(out_dir, name)
-        md.save_model(model, folder)
+        md.save_model(md.scoring_pipeline(model, labels), folder)
+        loaded = next(s for s in md.load_model(folder).stages if isinstance(s, md.PipelineModel))
         before = model.transform(test).select("path", F.col("prediction").alias("prediction_before"))
-        after = md.load_model(folder).transform(test).select("path", F.col("prediction").alias("prediction_after"))
+        after = loaded.transform(test).select("path", F.col("prediction").alias("prediction_after"))
         parts.append(before.join(after, "path").select(F.lit(name).alias("model_name"), "path",
                                                        "prediction_before", "prediction_after"))
     return parts[0].unionByName(parts[1])
