@@ -85,6 +85,24 @@ class ImagePreprocessor(Transformer, HasInputCol, HasOutputCol, DefaultParamsRea
                           height=self.getOrDefault(self.height), width=self.getOrDefault(self.width))
 
 
+class PicturePreprocessor(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage: pictures decoded by Spark's image source to flat gray pixel arrays, all zero if invalid."""
+
+    @keyword_only
+    def __init__(self, inputCol: str = "image", outputCol: str = "image_array"):
+        super().__init__()
+        self._setDefault(inputCol="image", outputCol="image_array")
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        image = F.col(self.getInputCol())
+        data = F.when((image.height > 0) & (image.width > 0), image.data)
+        gray = udfs.grayscale_udf(image.height, image.width, image.nChannels, data)
+        pixels = udfs.normalize_udf(udfs.resize_gray_udf(gray.height, gray.width, gray.gray))
+        zeros = F.array_repeat(F.lit(0.0).cast("float"), udfs.N_PIXELS)
+        return dataset.withColumn(self.getOutputCol(), F.coalesce(pixels, zeros))
+
+
 class ArrayToVector(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Pipeline stage: numeric array column to a dense ML vector (JVM-side)."""
 
@@ -128,13 +146,6 @@ def mean_image(preprocessed: DataFrame, label_col: str = "label_str", array_col:
     return agg.select(label_col, "n_images", vector_to_array("_mean").alias("mean_array"))
 
 
-def brightness_quantiles(preprocessed: DataFrame, label_col: str = "label_str",
-                         array_col: str = "image_array", accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
-    """Approximate quartiles of per-image mean brightness by label (decodable files)."""
-    ok = preprocessed.where(F.col("decode_ok")).withColumn("brightness", udfs.array_mean_udf(F.col(array_col)))
-    return brightness_quartiles(ok, label_col, accuracy=accuracy)
-
-
 def brightness_quartiles(images: DataFrame, label_col: str = "label_str", brightness_col: str = "brightness",
                          accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """Approximate quartiles of a per-image brightness column by label.

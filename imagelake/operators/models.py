@@ -140,11 +140,14 @@ class ClassNames(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
         return dataset.withColumn(self.getOutputCol(), name)
 
 
-def scoring_pipeline(classifier_model, labels: list[str]) -> PipelineModel:
-    """Raw image bytes (``content``) to ``prediction``, ``probability`` and ``predicted_label``."""
+def scoring_pipeline(classifier_model, labels: list[str], preprocessor: Transformer | None = None) -> PipelineModel:
+    """Images to ``prediction``, ``probability`` and ``predicted_label``.
+
+    ``preprocessor`` turns them into ``image_array``; without one, they are the encoded bytes in ``content``.
+    """
     return PipelineModel(
         stages=[
-            ImagePreprocessor(inputCol="content", outputCol="image_array"),
+            preprocessor or ImagePreprocessor(inputCol="content", outputCol="image_array"),
             ArrayToVector(inputCol="image_array", outputCol="features"),
             classifier_model,
             ClassNames(inputCol="prediction", outputCol="predicted_label", labels=labels),

@@ -64,7 +64,7 @@ def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_and_evaluate(train: DataFrame, test: DataFrame, labels: list[str], out_dir: str,
-                       estimators: dict | None = None) -> tuple[DataFrame, dict]:
+                       estimators: dict | None = None, preprocessor=None) -> tuple[DataFrame, dict]:
     """Fit each estimator on ``train``, score ``test``, save models and metrics.
 
     Returns the per-model metrics (one row per model, with n_test) and the
@@ -79,7 +79,7 @@ def train_and_evaluate(train: DataFrame, test: DataFrame, labels: list[str], out
     fitted, parts = {}, []
     for name, est in estimators.items():
         model, secs = md.fit_classifier(est, md.as_vectors(train))
-        md.save_model(md.scoring_pipeline(model, labels), md.model_folder(out_dir, name))
+        md.save_model(md.scoring_pipeline(model, labels, preprocessor), md.model_folder(out_dir, name))
         fitted[name] = (model, secs)
         preds = model.transform(md.as_vectors(test.select("path", "label", "features")))
         parts.append(preds.select(F.lit(name).alias("model_name"), "label", "prediction"))
