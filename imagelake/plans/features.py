@@ -10,6 +10,7 @@ from imagelake.operators import features as ft
 from imagelake.operators import files as fs
 from imagelake.operators import images as im
 from imagelake.operators import labels as lb
+from imagelake.operators.history import log_version
 from imagelake.plans.images import preprocessed_listing
 from imagelake.sources import locations, versioned
 from imagelake.sources.tables import read_feature_store, read_image_files, read_model_runs, read_run_vocab
@@ -174,6 +175,7 @@ def latest_run_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_features(files: DataFrame, target: DataFrame, vocab: DataFrame, table_root: str) -> DataFrame:
     """Bring ``target`` up to date with the file set of ``files``; publish as a new version.
 
+    The version is logged beside the table, in ``<table_root>-log``.
     Only new or changed files are decoded: the file set is resolved on
     metadata, the changed keys (usually few) select their content rows
     map-side, and unchanged rows are carried over as stored.
@@ -204,7 +206,9 @@ def upsert_features(files: DataFrame, target: DataFrame, vocab: DataFrame, table
         F.col("_vocab_label").alias("label"), F.lit("recomputed").alias("origin"),
     )
     versioned.publish(kept.unionByName(rebuilt), table_root)
-    return versioned.read_latest(spark, table_root)
+    published = versioned.read_latest(spark, table_root)
+    log_version(published, f"{table_root}-log", versioned.latest_version(spark, table_root), "incremental_feature_upsert")
+    return published
 
 
 def incremental_feature_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
-"""Jobs over the log of saved feature-table versions, and the writer of that log."""
+"""Jobs over the log of saved feature-table versions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from imagelake.operators import history as hs
 from imagelake.sources.tables import read_feature_commits, read_feature_versions, read_model_runs
@@ -61,17 +60,3 @@ def run_training_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature-table version each run was trained on and how much of it has changed since."""
     return hs.training_data_age(read_model_runs(spark, tables_dir), read_feature_versions(spark, tables_dir),
                                 read_feature_commits(spark, tables_dir))
-
-
-def log_version(table: DataFrame, log_dir: str, version_id: int, job: str, features: str = "features") -> None:
-    """Log a published version: its rows first, then the commit that makes them count.
-
-    Each version has folders of its own, so logging one again after a failure replaces it.
-    """
-    hs.version_log(table, version_id, features).write.mode("overwrite").parquet(
-        f"{log_dir}/feature_versions.parquet/part={version_id}"
-    )
-    commit = table.sparkSession.range(1).select(
-        F.lit(version_id).cast("bigint").alias("version_id"), F.current_timestamp().alias("written_at"), F.lit(job).alias("job")
-    )
-    commit.write.mode("overwrite").parquet(f"{log_dir}/feature_commits.parquet/part={version_id}")

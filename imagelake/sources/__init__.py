@@ -8,7 +8,6 @@ from imagelake.sources.tables import (
     RUN_VOCAB_SCHEMA,
     read_feature_store,
     read_image_files,
-    read_image_folder,
     read_model_runs,
     read_model_scores,
     read_run_vocab,
@@ -24,7 +23,6 @@ __all__ = [
     "RUN_VOCAB_SCHEMA",
     "read_feature_store",
     "read_image_files",
-    "read_image_folder",
     "read_model_runs",
     "read_model_scores",
     "read_run_vocab",

@@ -144,15 +144,3 @@ def read_feature_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_feature_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published feature-table versions, repeated copies removed."""
     return read_table(spark, tables_dir, "feature_commits").dropDuplicates(["version_id"])
-
-
-def read_image_folder(spark: SparkSession, glob: str, recursive: bool = False) -> DataFrame:
-    """Scan image files in place (any Hadoop-compatible URI) into the listing schema.
-
-    Spark's binary-file source returns exactly the four listing columns, so
-    every operator works the same on a live folder as on a saved listing.
-    """
-    reader = spark.read.format("binaryFile")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.load(glob).select(*IMAGE_FILES_SCHEMA.fieldNames())

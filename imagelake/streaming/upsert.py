@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from imagelake.operators import files as fs
 from imagelake.operators import images as im
 from imagelake.operators import labels as lb
+from imagelake.operators.history import log_version
 from imagelake.sources import versioned
 
 RANK = "_rank"
@@ -64,17 +65,18 @@ def merge_batch(current: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFr
 
 
 def upsert_each_batch(table_root: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer that publishes the upserted table as version ``batch_id``."""
+    """foreachBatch writer that publishes the upserted table as version ``batch_id`` and logs it in ``<table_root>-log``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if versioned.is_published(spark, table_root, batch_id):
-            return
-        nxt, winners = merge_batch(_previous(spark, table_root, batch_id), batch)
-        try:
-            versioned.write_version(nxt, table_root, batch_id)
-        finally:
-            winners.unpersist()
+        if not versioned.is_published(spark, table_root, batch_id):
+            nxt, winners = merge_batch(_previous(spark, table_root, batch_id), batch)
+            try:
+                versioned.write_version(nxt, table_root, batch_id)
+            finally:
+                winners.unpersist()
+        table = spark.read.schema(UPSERT_TABLE_SCHEMA).parquet(versioned.version_path(table_root, batch_id))
+        log_version(table, f"{table_root}-log", batch_id, "streaming_feature_upsert", features="image_array")
 
     return write
 
