@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from imagelake.operators import evaluation as ev
 from imagelake.operators import models as md
+from imagelake.operators.files import VERSION_RANK_TYPE
 from imagelake.plans.training import batch_model
 from imagelake.sources import locations, versioned
 from imagelake.sources.tables import IMAGE_FILES_SCHEMA, MODEL_SCORES_SCHEMA
@@ -26,17 +27,34 @@ from imagelake.streaming.upsert import read_upserted, upsert_each_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# Keeps state on the executors' disks; the default store holds all of it in memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 CLASS_DISTRIBUTION_SCHEMA = "label_str STRING, files BIGINT"
 DAILY_COUNTS_SCHEMA = "day DATE, label_str STRING, versions BIGINT, total_bytes BIGINT"
 RUN_METRICS_SCHEMA = (
     "run_id BIGINT, n_rows BIGINT, accuracy DOUBLE, f1_score DOUBLE, precision DOUBLE, recall DOUBLE"
 )
-PREDICTIONS_SCHEMA = "path STRING, modificationTime TIMESTAMP, prediction DOUBLE, predicted_label STRING"
+PREDICTIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("prediction", T.DoubleType()),
+        T.StructField("predicted_label", T.StringType()),
+        T.StructField("rank", VERSION_RANK_TYPE),
+    ]
+)
 
 
-def _run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None, name: str) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: dict | None, name: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).queryName(name)
-    handle = query.start()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        handle = query.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     handle.awaitTermination()
     if handle.exception() is not None:
         raise RuntimeError(f"stream {name} failed: {handle.exception()}")
@@ -50,7 +68,7 @@ def _latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 def _complete_mode(result: DataFrame, table_root: str, checkpoint: str, trigger: dict | None, name: str) -> None:
     writer = result.writeStream.outputMode("complete").foreachBatch(sinks.publish_each_batch(table_root))
-    _run(writer, checkpoint, trigger, name)
+    _run(result.sparkSession, writer, checkpoint, trigger, name)
 
 
 def _files_stream(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:
@@ -108,7 +126,7 @@ def maintain_run_metrics(scores: DataFrame, table_root: str, checkpoint: str,
                          trigger: dict | None = None) -> DataFrame:
     """Keep confusion counts in the stream's state and publish each run's metrics per batch."""
     writer = so.confusion_counts(scores).writeStream.outputMode("complete").foreachBatch(_publish_metrics(table_root))
-    _run(writer, checkpoint, trigger, "run_metrics")
+    _run(scores.sparkSession, writer, checkpoint, trigger, "run_metrics")
     return _latest(scores.sparkSession, table_root, RUN_METRICS_SCHEMA)
 
 
@@ -128,7 +146,7 @@ def maintain_feature_upsert(files: DataFrame, table_root: str, checkpoint: str,
     writer = files.select("path", "modificationTime", "length", "content").writeStream.foreachBatch(
         upsert_each_batch(table_root)
     )
-    _run(writer, checkpoint, trigger, "feature_upsert")
+    _run(files.sparkSession, writer, checkpoint, trigger, "feature_upsert")
     return read_upserted(files.sparkSession, table_root)
 
 
@@ -143,18 +161,17 @@ def streaming_feature_upsert(spark: SparkSession, tables_dir: str, max_files: in
 
 def maintain_predictions(files: DataFrame, model_folder: str, out_path: str, checkpoint: str,
                          trigger: dict | None = None) -> DataFrame:
-    """Append one named prediction per new file version, with the saved model of ``model_folder``.
+    """Score new file versions with the saved model of ``model_folder``; return one prediction for each.
 
-    The file sink's commit log makes the appended table exactly-once: a
-    reader of ``out_path`` sees only files of committed batches.
+    Every distinct copy is appended with its rank, and the best copy of a
+    version counts, in whatever order they land. The file sink's commit log
+    makes the table exactly-once: readers see only files of committed batches.
     """
     model = md.load_model(model_folder)
-    versions = so.new_file_versions(files.select("path", "modificationTime", "length", "content"))
-    scored = model.transform(versions).select("path", "modificationTime", "prediction", "predicted_label")
-    writer = scored.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    _run(writer, checkpoint, trigger, "batch_score")
     spark = files.sparkSession
-    return spark.read.schema(PREDICTIONS_SCHEMA).parquet(out_path)
+    writer = so.scored_copies(files, model).writeStream.format("parquet").option("path", out_path).outputMode("append")
+    _run(spark, writer, checkpoint, trigger, "batch_score")
+    return so.best_copies(spark.read.schema(PREDICTIONS_SCHEMA).parquet(out_path))
 
 
 def streaming_batch_score(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:

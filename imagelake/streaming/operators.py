@@ -36,12 +36,30 @@ def daily_file_counts(files: DataFrame) -> DataFrame:
     )
 
 
-def new_file_versions(files: DataFrame) -> DataFrame:
-    """Each listed (path, modificationTime) once, the first time it lands."""
-    return fs.listed_files(files).dropDuplicates(["path", "modificationTime"])
+def scored_copies(files: DataFrame, model) -> DataFrame:
+    """A named prediction for each distinct copy of each file version, with the copy's rank.
+
+    Repeats are removed after scoring, so that neither the shuffle nor the
+    state holds file bytes. An incomplete copy may land before the complete
+    one of the same time; ``best_copies`` picks between them.
+    """
+    listed = fs.listed_files(files.select(*fs.FILE_COLUMNS)).withColumn("rank", fs.version_rank())
+    scored = model.transform(listed).select("path", "modificationTime", "prediction", "predicted_label", "rank")
+    return scored.dropDuplicates(["path", "rank"])
+
+
+def best_copies(scored: DataFrame) -> DataFrame:
+    """One prediction per path and modification time: that of the highest-ranked copy."""
+    best = F.max_by(F.struct("prediction", "predicted_label"), "rank").alias("best")
+    return scored.groupBy("path", "modificationTime").agg(best).select("path", "modificationTime", "best.*")
 
 
 def confusion_counts(scores: DataFrame) -> DataFrame:
-    """Running confusion counts per run over distinct scored rows with label and prediction."""
-    rows = scores.where(F.col("label").isNotNull() & F.col("prediction").isNotNull()).dropDuplicates()
+    """Running confusion counts per run over distinct scored rows with label and prediction.
+
+    The state holds a digest of each row's probabilities instead of the array.
+    """
+    digest = F.md5(F.col("probability").cast("string").cast("binary")).alias("probabilities")
+    named = scores.where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
+    rows = named.select("run_id", "path", "label", "prediction", "scored_at", digest).dropDuplicates()
     return rows.groupBy("run_id", "label", "prediction").agg(F.count("*").cast("bigint").alias("count"))
