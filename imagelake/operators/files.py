@@ -64,6 +64,24 @@ def current_file_set(files: DataFrame) -> DataFrame:
     return latest_per_path(listed_files(files).select(*FILE_COLUMNS), FILE_COLUMNS)
 
 
+def with_address(files: DataFrame) -> DataFrame:
+    """Rows of a listing read from Parquet, with the input file and position that each comes from."""
+    return files.select(*FILE_COLUMNS, F.struct("_metadata.file_path", "_metadata.row_index").alias("at"))
+
+
+def current_rows(files: DataFrame) -> DataFrame:
+    """``current_file_set`` of a listing read from Parquet, without moving its file bytes.
+
+    Versions are ranked where they are read. Only their addresses are
+    shuffled, to find the superseded rows, which are usually few; the second
+    read leaves those out.
+    """
+    ranked = with_address(listed_files(files)).select("path", F.struct(version_rank(), "at").alias("rank"))
+    best = ranked.groupBy("path").agg(F.max("rank").alias("best"), F.count("*").alias("rows")).where("rows > 1")
+    superseded = ranked.join(best, "path").where("rank < best").select("rank.at")
+    return with_address(listed_files(files)).join(superseded, "at", "left_anti").select(*FILE_COLUMNS)
+
+
 def image_count(file_set: DataFrame) -> DataFrame:
     """Number of files of a file set, corrupt ones included."""
     return file_set.agg(F.count("*").cast("bigint").alias("image_count"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from imagelake.functions.columns import path_label
 from imagelake.functions.udfs import probe_image_udf
+from imagelake.operators.files import with_address
 
 # Largest number of repeat rows one output row expands into.
 REPEAT_CHUNK = 10_000
@@ -25,9 +26,9 @@ REASONS = ["repeat", "empty", "unreadable", "truncated", "undecodable", "superse
 
 
 def file_checks(files: DataFrame) -> DataFrame:
-    """Distinct landed rows with ``copies`` and the first failing non-repeat reason (or null)."""
-    probed = files.select(
-        "path", "modificationTime", "length",
+    """Distinct landed rows with ``copies``, the first copy's address and the first failing non-repeat reason (or null)."""
+    probed = with_address(files).select(
+        "at", "path", "modificationTime", "length",
         F.sha2(F.col("content"), 256).alias("digest"),
         F.col("content").isNull().alias("unreadable"),
         F.octet_length("content").cast("bigint").alias("n_bytes"),
@@ -35,6 +36,7 @@ def file_checks(files: DataFrame) -> DataFrame:
     )
     grouped = probed.groupBy("path", "modificationTime", "length", "digest").agg(
         F.count("*").cast("bigint").alias("copies"),
+        F.min("at").alias("first_at"),
         F.first("unreadable").alias("unreadable"),
         F.first("n_bytes").alias("n_bytes"),
         F.first("decode_ok").alias("decode_ok"),
@@ -49,7 +51,7 @@ def file_checks(files: DataFrame) -> DataFrame:
         .when(F.col("modificationTime") < F.col("_latest"), "superseded")
         .when(path_label("path") == "", "unlabelled")
     )
-    return j.select("path", "modificationTime", "length", "digest", "copies", reason.alias("reason"))
+    return j.select("path", "modificationTime", "length", "digest", "copies", "first_at", reason.alias("reason"))
 
 
 def quarantined_rows(checks: DataFrame, chunk: int = REPEAT_CHUNK) -> DataFrame:
@@ -73,8 +75,11 @@ def quarantined_rows(checks: DataFrame, chunk: int = REPEAT_CHUNK) -> DataFrame:
 
 
 def clean_files(files: DataFrame, checks: DataFrame) -> DataFrame:
-    """The landed rows that pass every check, unchanged, one copy each."""
-    keys = checks.where(F.col("reason").isNull()).select("path", "modificationTime", "length", "digest")
-    tagged = files.withColumn("digest", F.sha2(F.col("content"), 256))
-    first = tagged.join(keys, on=["path", "modificationTime", "length", "digest"], how="left_semi")
-    return first.dropDuplicates(["path", "modificationTime", "length", "digest"]).drop("digest")
+    """The landed rows that pass every check, unchanged, one copy each.
+
+    The addresses of the other rows, usually few, are left out of a second
+    read, so the file bytes stay where they are.
+    """
+    passed = checks.where(F.col("reason").isNull()).select(F.col("first_at").alias("at"))
+    rejected = with_address(files).select("at").join(passed, "at", "left_anti")
+    return with_address(files).join(rejected, "at", "left_anti").drop("at")

@@ -177,11 +177,11 @@ def upsert_features(files: DataFrame, target: DataFrame, vocab: DataFrame, table
 
     The version is logged beside the table, in ``<table_root>-log``.
     Only new or changed files are decoded: the file set is resolved on
-    metadata, the changed keys (usually few) select their content rows
+    paths and times, the changed keys (usually few) select their content rows
     map-side, and unchanged rows are carried over as stored.
     """
     spark = files.sparkSession
-    meta = lb.with_path_labels(fs.file_set_meta(files))
+    meta = lb.with_path_labels(fs.file_set_times(files))
     names = vocab.select("label_str", F.col("label").alias("_vocab_label"))
     wanted = meta.join(names, "label_str")
     stored = target.select(

@@ -105,7 +105,7 @@ FROM feature_store s LEFT JOIN listed l USING (path)
 
 def file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current file set: one row per listed path, latest version, complete copy preferred."""
-    return fs.current_file_set(read_image_files(spark, tables_dir))
+    return fs.current_rows(read_image_files(spark, tables_dir))
 
 
 def path_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,13 +208,18 @@ def cross_class_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     "content_sha256")
 
 
-def quarantine_files(files: DataFrame, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Write rejected rows with their reason to ``quarantine_path``; return (rejected, clean)."""
-    checks = qr.file_checks(files)
-    rejected = qr.quarantined_rows(checks)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+def quarantine_files(files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Split a listing read from Parquet into (rejected rows with their reason, clean rows).
+
+    Both are written below ``folder``, as ``rejected`` and ``clean``; the
+    checks run once and are kept in ``checks``.
+    """
     spark = files.sparkSession
-    return spark.read.parquet(quarantine_path), qr.clean_files(files, checks)
+    qr.file_checks(files).write.parquet(f"{folder}/checks")
+    checks = spark.read.parquet(f"{folder}/checks")
+    qr.quarantined_rows(checks).write.parquet(f"{folder}/rejected")
+    qr.clean_files(files, checks).write.parquet(f"{folder}/clean")
+    return spark.read.parquet(f"{folder}/rejected"), spark.read.parquet(f"{folder}/clean")
 
 
 def file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
