@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from typing import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,14 +120,20 @@ def _partial_gram(width: int, col: str):
     return run
 
 
-def _sum_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
-    gram = sum(np.frombuffer(g, dtype=np.float64) for g in pdf["gram"])
-    sums = [s for s in pdf["sums"] if len(s)]
-    total = sum(np.frombuffer(s, dtype=np.float64) for s in sums) if sums else np.zeros(0)
-    return pd.DataFrame(
-        {"block": [int(pdf["block"].iloc[0])], "n": [int(pdf["n"].sum())],
-         "sums": [total.tobytes()], "gram": [gram.tobytes()]}
-    )
+def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the partials of each block as they stream in, holding one sum per block."""
+    found: dict[int, list] = {}
+    for batch in batches:
+        for r in batch.to_pylist():
+            total = found.setdefault(r["block"], [0, 0.0, 0.0])
+            total[0] += r["n"]
+            total[1] = total[1] + np.frombuffer(r["sums"], np.float64) if r["sums"] else total[1]
+            total[2] = total[2] + np.frombuffer(r["gram"], np.float64)
+    for block, (n, sums, gram) in found.items():
+        yield pa.RecordBatch.from_pydict(
+            {"block": pa.array([block], pa.int32()), "n": pa.array([n], pa.int64()),
+             "sums": pa.array([sums.tobytes() if block == 0 else b""], pa.binary()), "gram": pa.array([gram.tobytes()], pa.binary())}
+        )
 
 
 def covariance(df: DataFrame, col: str = "features", width: int = N_FEATURES) -> tuple[np.ndarray, int]:
@@ -145,7 +150,7 @@ def covariance(df: DataFrame, col: str = "features", width: int = N_FEATURES) ->
     if rows.rdd.getNumPartitions() > cores:
         rows = rows.coalesce(cores)
     partial = rows.mapInArrow(_partial_gram(width, col), _GRAM_SCHEMA)
-    summed = partial.groupBy("block").applyInPandas(_sum_blocks, _GRAM_SCHEMA).toArrow().to_pylist()
+    summed = partial.repartition("block").mapInArrow(_sum_blocks, _GRAM_SCHEMA).toArrow().to_pylist()
     if not summed:
         raise ValueError("no feature rows to fit principal components on")
     gram = np.zeros((width, width), dtype=np.float64)

@@ -32,8 +32,8 @@ FEATURE_COLUMNS = ["path", "modificationTime", "length", "label_str", "features"
 FEATURE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, label_str STRING, features ARRAY<DOUBLE>, label DOUBLE"
 PUBLISHED = "_PUBLISHED"
 
-# Input files per unit of work: a unit's rows are committed together.
-FILES_PER_UNIT = 16
+# Input bytes per unit of work, whose rows are committed together: enough to keep a large cluster busy.
+UNIT_BYTES = 256 << 30
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -76,15 +76,20 @@ def export_plan(files: DataFrame, unit_files: DataFrame) -> DataFrame:
     return plan.join(unit_files, "source")
 
 
-def _plan(spark: SparkSession, files_path: str, work: str, files_per_unit: int) -> None:
+def _plan(spark: SparkSession, files_path: str, work: str, unit_bytes: int) -> None:
     """Write the plan, unit map and vocabulary unless a previous run did."""
     if _exists(spark, f"{work}/vocab/_SUCCESS"):
         return
     files = spark.read.schema(IMAGE_FILES_SCHEMA).parquet(files_path)
     # Input files as the scan names them (one value per file, so the list is
     # bounded by the table's file count), which is how rows name their source.
-    inputs = sorted(r["source"] for r in _with_source(files).select("source").distinct().collect())
-    rows = [(p, i // files_per_unit) for i, p in enumerate(inputs)]
+    inputs = files.select("_metadata.file_path", "_metadata.file_size").distinct().collect()
+    rows, unit, held = [], 0, 0
+    for source, size in sorted(inputs):
+        if held and held + size > unit_bytes:
+            unit, held = unit + 1, 0
+        rows.append((source, unit))
+        held += size
     unit_files = spark.createDataFrame(rows, "source STRING, unit INT")
     unit_files.write.mode("overwrite").parquet(f"{work}/unit_files")
     unit_files = spark.read.parquet(f"{work}/unit_files")
@@ -119,7 +124,7 @@ def read_export(spark: SparkSession, work: str) -> DataFrame:
     return spark.read.parquet(f"{work}/units").select(*FEATURE_COLUMNS)
 
 
-def resumable_export(spark: SparkSession, files_path: str, work: str, files_per_unit: int = FILES_PER_UNIT,
+def resumable_export(spark: SparkSession, files_path: str, work: str, unit_bytes: int = UNIT_BYTES,
                      max_units: int | None = None) -> DataFrame | None:
     """Run or resume the export of ``files_path`` into ``work``.
 
@@ -128,7 +133,7 @@ def resumable_export(spark: SparkSession, files_path: str, work: str, files_per_
     the last unit is committed.
     """
     ship_package(spark)
-    _plan(spark, files_path, work, files_per_unit)
+    _plan(spark, files_path, work, unit_bytes)
     unit_files = spark.read.parquet(f"{work}/unit_files").collect()
     by_unit: dict[int, list[str]] = {}
     for r in unit_files:
