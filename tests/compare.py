@@ -66,3 +66,11 @@ def assert_same(spark_df, tables_dir: str, sql: str, tol: float = 1e-9) -> int:
     for x, y in zip(a, b):
         assert _close(x, y, tol), (x, y)
     return len(a)
+
+
+def assert_same_rows(got, want, tol: float = 1e-9) -> None:
+    """Both Spark results hold the same rows, in any order, in the columns of the first."""
+    a, b = (rows_of(df.select(got.columns).toPandas(), got.columns) for df in (got, want))
+    assert a and len(a) == len(b), (len(a), len(b))
+    for x, y in zip(a, b):
+        assert _close(x, y, tol), (x, y)

@@ -297,14 +297,37 @@ def test_quarantine_emits_every_repeat_in_small_chunks(spark):
     }
 
 
-def test_quarantine_accounts_for_every_landed_row(spark, tables_01):
-    from imagelake.operators import quarantine as qr
+def test_quarantine_gives_every_row_its_first_failing_reason(spark, tables_01, scratch_dir):
+    import collections
+
     from imagelake.sources.tables import read_image_files
 
-    listing = read_image_files(spark, tables_01)
-    rejected = files.file_quarantine(spark, tables_01).count()
-    clean = qr.clean_files(listing, qr.file_checks(listing)).count()
-    assert rejected + clean == listing.count()
+    rows = [tuple(r) for r in read_image_files(spark, tables_01).collect()]
+    latest, seen = {}, set()
+    for path, time, _, _ in rows:
+        latest[path] = max(time, latest.get(path, time))
+    want, clean = collections.Counter(), []
+    for row in rows:
+        path, time, length, content = row
+        parts = path.split("/")
+        checks = [
+            ("repeat", row in seen),
+            ("empty", length == 0),
+            ("unreadable", content is None),
+            ("truncated", content is not None and len(content) != length),
+            ("undecodable", content is not None and codec.preprocess(bytes(content)) is None),
+            ("superseded", time < latest[path]),
+            ("unlabelled", not (parts[-1].endswith((".jpg", ".jpeg")) and parts[-2])),
+        ]
+        seen.add(row)
+        reason = next((name for name, fails in checks if fails), None)
+        if reason:
+            want[path, time, reason] += 1
+        else:
+            clean.append(row)
+    rejected, passed = files.quarantine_files(read_image_files(spark, tables_01), f"{scratch_dir}/out")
+    assert collections.Counter(tuple(r) for r in rejected.collect()) == want
+    assert sorted(tuple(r) for r in passed.collect()) == sorted(clean)
 
 
 def test_stored_rank_type_matches_the_rank(spark, tables_001):
