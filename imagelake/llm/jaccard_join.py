@@ -115,8 +115,6 @@ def join_keys(found: np.ndarray, levels: np.ndarray, percent: int, boundary: int
     """
     n = len(found)
     lacking = spare(n, percent)
-    if lacking == 0:
-        return found[:0], found[:0].astype(np.int32)  # it links with equal sets only
     level = levels[(found & np.uint64(CELLS - 1)).astype(np.int64)].astype(np.uint64)
     first = found[np.argsort((level << np.uint64(56)) | (found >> np.uint64(8)), kind="stable")[: lacking + 2]]
     keys, before = [], []

@@ -48,6 +48,8 @@ def test_set_join_equals_all_pairs(spark, width, percent):
             for _ in range(rng.randrange(1 + length // 12)):
                 text[rng.randrange(len(text))] = f"new{rng.randrange(10**6)}"
             rows.append((1000 * group + 100 + copy, " ".join(text)))
+    for length in (8, 9):  # 4 of 5 shingles of five words, and 6 of 7 of four words
+        rows += [(9000 + length, prose(length, length)), (9100 + length, prose(length, length) + " more")]
     got = {r.doc_id: r for r in jaccard_join.similar_documents(documents(spark, rows), width, percent).collect()}
     sets = {}
     for doc_id, text in rows:
