@@ -50,7 +50,7 @@ _PARTS = frozenset(
 class _Element:
     __slots__ = ("name", "start", "dropped", "root")
 
-    def __init__(self, name: str, start: int, dropped: bool, root: int) -> None:
+    def __init__(self, name: str, start: int, dropped: bool, root: bool) -> None:
         self.name, self.start, self.dropped, self.root = name, start, dropped, root
 
 
@@ -61,36 +61,34 @@ def _hash(part: str) -> int:
 def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, list[int]]:
     """``(main text, hashes of elements that may be template)`` of one page.
 
-    The text is that of the longest ``article``, or else ``main``, or else of
-    the whole page. Running text inside an article is never template, however
-    often it recurs.
+    The text is all that is not dropped, in page order. Running text inside an
+    article or main part is never template, however often it recurs.
     """
     stack: list[_Element] = []
-    blocks: dict[int, list[str]] = {0: []}  # by root: 0 is the page, others an article or main part
-    kinds = {0: "body"}
+    blocks: list[str] = []
     pending: list[str] = []
     found: list[int] = []
-    marks: list[tuple[int, int]] = []  # of open elements: root and its blocks so far
+    marks: list[int] = []  # of open elements: blocks before them
 
-    def flush(root: int) -> None:
+    def flush() -> None:
         if pending:
             text = " ".join(markup.unescape("".join(pending)).split())
             pending.clear()
             if text:
-                blocks[root].append(text)
+                blocks.append(text)
 
     def close(to: int, end: int) -> None:
         while len(stack) > to:
-            element, (root, before) = stack.pop(), marks.pop()
+            element, before = stack.pop(), marks.pop()
             if element.name in _BLOCKS:
-                flush(element.root)
+                flush()
             boxed = element.name in _BOXES or (element.name in _PROSE and not element.root) or element.name in _DROPPED
             outside = not (stack and stack[-1].dropped)
             if boxed and outside and element.name != "head":
                 value = _hash(html[element.start : end])
                 found.append(value)
                 if value in template:
-                    del blocks[root][before:]
+                    del blocks[before:]
 
     at = 0
     while True:
@@ -117,7 +115,7 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
             pending.append(" ")
         if name in _VOID:
             if name == "hr":
-                flush(inside.root if inside else 0)
+                flush()
             continue
         if name in _BLOCKS:
             # A paragraph ends where the next block starts, a list item or row at the next one.
@@ -129,24 +127,18 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
                 if stack[depth].name in _BLOCKS:
                     break
             inside = stack[-1] if stack else None
-            flush(inside.root if inside else 0)
-        root = inside.root if inside else 0
+            flush()
+        root = bool(inside and inside.root)
         dropped = bool(inside and inside.dropped) or name in _DROPPED or (name == "header" and not root)
         if not dropped and tag["more"] and name not in ("html", "body"):
             hints = " ".join(a or b or c for a, b, c in _HINT.findall(tag["more"])).lower()
             dropped = bool(hints) and not _PARTS.isdisjoint(re.split(r"[^a-z]+", hints))
-        if name in ("article", "main") and not dropped and kinds[root] != "article":
-            root = len(kinds)
-            kinds[root], blocks[root] = name, []
-        marks.append((root, len(blocks[root])))
+        root = root or (name in ("article", "main") and not dropped)
+        marks.append(len(blocks))
         stack.append(_Element(name, tag.start(), dropped, root))
     close(0, len(html))
-    flush(0)
-    for kind in ("article", "main", "body"):
-        texts = ["\n\n".join(blocks[root]) for root in kinds if kinds[root] == kind]
-        if any(texts):
-            return max(texts, key=len), found
-    return "", found
+    flush()
+    return "\n\n".join(blocks), found
 
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -211,6 +211,15 @@ def test_page_text_without_the_site_template(spark):
     assert got[20] == "" and got[21] == "A b\n\nc" and got[22] == "plain < text"
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<article><p>First part</p></article><article><p>Second</p></article><footer>F</footer>", "First part\n\nSecond"),
+    ("<main><p>Before</p><article><p>Article</p></article><p>After</p></main>", "Before\n\nArticle\n\nAfter"),
+    ("<p>Lead</p><article><p>Article</p></article>", "Lead\n\nArticle"),
+])
+def test_all_parts_of_a_page_are_joined_in_order(html, text):
+    assert page_text.read_page(html)[0] == text
+
+
 def test_pipeline_stages_return_documents_until_the_last(spark):
     columns = "doc_id bigint, text string, lang string, source string, n_chars bigint"
     rows = [(i, prose(i // 2, 60), "en" if i % 3 else None, "s" if i % 2 else None, 5) for i in range(40)] + [(90, None, "en", "s", 0), (91, "", None, "s", 0)]
