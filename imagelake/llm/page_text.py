@@ -2,9 +2,10 @@
 
 Every element outside of running text is hashed with all it contains. Spark
 counts on how many pages of a host, with different articles, each hash occurs;
-elements that recur on many are the site's template and are deleted. Elements
+elements that recur on several are the site's template and are deleted. Elements
 whose name or class says what they are (menus, footers, forms, adverts,
 comments and the like) go on every page, also on sites with few pages.
+Everything else stays, in page order.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*+)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*+(?:>|\Z)""", re.S
 )
 _RAW = {n: re.compile(rf"</{n}\b[^>]*+(?:>|\Z)|\Z", re.I) for n in ("script", "style", "textarea", "title", "noscript", "iframe", "template")}
-_HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_HINT = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
@@ -38,20 +39,47 @@ _BLOCKS = frozenset(
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt pre blockquote figcaption tr".split())
 _BOXES = frozenset("div section table ul ol dl figure header details center fieldset".split())
 _DROPPED = frozenset("head nav footer aside form button select menu dialog svg canvas object audio video".split())
-#: Words of a class, id or role that name a part other than the article.
-_PARTS = frozenset(
+_INLINE = frozenset("a abbr b cite code em font i label mark q s small span strong sub sup time u".split())
+#: Classes, ids and roles that name a part with articles of its own, such as one for each comment.
+_REPLIES = frozenset(
+    "comment comments comment-list commentlist comments-area comments-section reply replies disqus disqus_thread respond "
+    "related related-posts related-articles recommended".split()
+)
+#: Classes, ids and roles that name a part other than the article.
+_PARTS = _REPLIES | frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs "
     "header masthead footer sidebar aside complementary contentinfo cookie cookies consent notice notification alert popup modal overlay "
-    "newsletter subscribe subscription signup login share sharing social related recommended comment comments reply replies disqus "
-    "respond pagination pager search widget toolbar skip".split()
+    "newsletter subscribe subscription signup login share sharing social pagination pager search widget toolbar skip "
+    "site-header site-footer page-header page-footer site-navigation main-navigation main-nav nav-menu main-menu widget-area "
+    "cookie-banner cookie-notice cookie-consent share-buttons social-share social-links newsletter-signup search-form skip-link ad-container".split()
 )
 
 
 class _Element:
-    __slots__ = ("name", "start", "dropped", "root")
+    __slots__ = ("name", "start", "dropped", "inside", "hints", "holds", "block", "seen")
+
+    def __init__(self, name: str, start: int, dropped: bool, inside: bool, hints: frozenset[str], block: int, seen: int) -> None:
+        self.name, self.start, self.dropped, self.inside = name, start, dropped, inside
+        self.hints, self.holds, self.block, self.seen = hints, False, block, seen
 
-    def __init__(self, name: str, start: int, dropped: bool, root: bool) -> None:
-        self.name, self.start, self.dropped, self.root = name, start, dropped, root
+
+def _hints(name: str, more: str, inside: bool) -> tuple[frozenset[str], bool]:
+    """Which whole classes, roles and id of a tag name a part other than the article, and whether its role is main.
+
+    Ids of running text, and all ids inside an article, are often made from
+    headings and say nothing; a header inside an article holds its title.
+    """
+    words: set[str] = set()
+    main = False
+    for kind, *values in _HINT.findall(more):
+        value = "".join(values).lower()
+        if kind.lower() == "id" and (inside or name in _PROSE):
+            continue
+        words.update(value.split())
+        main = main or (kind.lower() == "role" and value.strip() == "main")
+    if inside:
+        words -= {"header", "page-header"}
+    return _PARTS & words, main
 
 
 def _hash(part: str) -> int:
@@ -61,34 +89,45 @@ def _hash(part: str) -> int:
 def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, list[int]]:
     """``(main text, hashes of elements that may be template)`` of one page.
 
-    The text is all that is not dropped, in page order. Running text inside an
-    article or main part is never template, however often it recurs.
+    The text is all that is neither template nor named as another part, in
+    page order. Running text inside an article or main part is never template,
+    however often it recurs.
     """
     stack: list[_Element] = []
-    blocks: list[str] = []
+    blocks: list[tuple[str, bool]] = []  # text, and whether it is inside an article or main part
     pending: list[str] = []
     found: list[int] = []
-    marks: list[int] = []  # of open elements: blocks before them
+    unsure: list[tuple[int, int, bool]] = []  # named as another part, but with an article inside
+    articles = 0
 
-    def flush() -> None:
+    def flush(inside: bool) -> None:
         if pending:
             text = " ".join(markup.unescape("".join(pending)).split())
             pending.clear()
             if text:
-                blocks.append(text)
+                blocks.append((text, inside))
+
+    def blank(start: int, end: int) -> None:
+        blocks[start:end] = [("", False)] * (end - start)
 
     def close(to: int, end: int) -> None:
         while len(stack) > to:
-            element, before = stack.pop(), marks.pop()
-            if element.name in _BLOCKS:
-                flush()
-            boxed = element.name in _BOXES or (element.name in _PROSE and not element.root) or element.name in _DROPPED
-            outside = not (stack and stack[-1].dropped)
-            if boxed and outside and element.name != "head":
+            element = stack.pop()
+            if element.name in _BLOCKS or element.hints:
+                flush(element.inside)
+            if element.dropped:
+                continue
+            if element.hints and not element.holds:
+                blank(element.block, len(blocks))
+                del found[element.seen :]
+                continue
+            if element.hints:
+                unsure.append((element.block, len(blocks), not _REPLIES.isdisjoint(element.hints)))
+            if element.name in _BOXES or (element.name in _PROSE and not element.inside):
                 value = _hash(html[element.start : end])
                 found.append(value)
                 if value in template:
-                    del blocks[before:]
+                    blank(element.block, len(blocks))
 
     at = 0
     while True:
@@ -107,7 +146,6 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
             if depth is not None:
                 close(depth, at)
             continue
-        inside = stack[-1] if stack else None
         if name in _RAW:
             at = _RAW[name].search(html, at).end()
             continue
@@ -115,7 +153,7 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
             pending.append(" ")
         if name in _VOID:
             if name == "hr":
-                flush()
+                flush(bool(stack) and stack[-1].inside)
             continue
         if name in _BLOCKS:
             # A paragraph ends where the next block starts, a list item or row at the next one.
@@ -126,19 +164,33 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
                     break
                 if stack[depth].name in _BLOCKS:
                     break
-            inside = stack[-1] if stack else None
-            flush()
-        root = bool(inside and inside.root)
-        dropped = bool(inside and inside.dropped) or name in _DROPPED or (name == "header" and not root)
+        outer = stack[-1] if stack else None
+        inside = bool(outer and outer.inside)
+        dropped = bool(outer and outer.dropped) or name in _DROPPED or (name == "header" and not inside)
+        hints, main = frozenset(), name == "main"
         if not dropped and tag["more"] and name not in ("html", "body"):
-            hints = " ".join(a or b or c for a, b, c in _HINT.findall(tag["more"])).lower()
-            dropped = bool(hints) and not _PARTS.isdisjoint(re.split(r"[^a-z]+", hints))
-        root = root or (name in ("article", "main") and not dropped)
-        marks.append(len(blocks))
-        stack.append(_Element(name, tag.start(), dropped, root))
+            hints, role = _hints(name, tag["more"], inside)
+            main = main or role
+            if hints and name in _INLINE:
+                dropped, hints = True, frozenset()
+        if name in _BLOCKS or hints:
+            flush(inside)
+        stack.append(_Element(name, tag.start(), dropped, inside or name == "article" or main, hints, len(blocks), len(found)))
+        if main and not dropped:
+            for element in stack:
+                element.hints = frozenset()
+        elif name == "article" and not dropped:
+            named = [element for element in stack if element.hints]
+            for element in named:
+                element.holds = True
+            articles += not named
     close(0, len(html))
-    flush()
-    return "\n\n".join(blocks), found
+    flush(False)
+    for start, end, replies in unsure:
+        if articles or (replies and any(text for text, _ in blocks[:start] + blocks[end:])):
+            blank(start, end)
+    texts = [text for text, _ in blocks if text]
+    return "\n\n".join(texts), found
 
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -211,6 +211,18 @@ def test_page_text_without_the_site_template(spark):
     assert got[20] == "" and got[21] == "A b\n\nc" and got[22] == "plain < text"
 
 
+@pytest.mark.parametrize("html,text", [
+    ('<div class="content has-sidebar"><article class="post comments-open"><p>A</p></article></div>', "A"),
+    ('<article><header class="entry-header"><h1>T</h1></header><h2 id="how-to-share-files">H</h2><h2 id="search">S</h2><p>A</p></article>', "T\n\nH\n\nS\n\nA"),
+    ('<div class="sidebar"><main><p>A</p></main></div><div class="menu">M</div>', "A"),
+    ('<div class="widget"><article><p>A</p></article></div>', "A"),
+    ('<article><p>A</p></article><div id="comments"><article class="comment"><p>C</p></article></div><div class="sidebar"><article>S</article></div>', "A"),
+    ('<p>A <span class="share">S</span>b</p><div role="navigation">N</div>', "A b"),
+])
+def test_names_of_page_parts_drop_no_article(html, text):
+    assert page_text.read_page(html)[0] == text
+
+
 @pytest.mark.parametrize("html,text", [
     ("<article><p>First part</p></article><article><p>Second</p></article><footer>F</footer>", "First part\n\nSecond"),
     ("<main><p>Before</p><article><p>Article</p></article><p>After</p></main>", "Before\n\nArticle\n\nAfter"),
