@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 
 from imagelake.llm.tables import keep, read_pages
 
-#: An element is part of the template if it recurs on this many different pages of its host,
-#: and on this share of them.
-LEAST_PAGES, LEAST_SHARE = 5, 0.2
+#: An element is part of the template if it recurs on this many different pages of its host.
+LEAST_PAGES = 5
+#: Running text of fewer characters recurs by chance on large hosts, so it must also be on this share of the host's pages.
+SHORT, LEAST_SHARE = 60, 0.2
+#: Parts that a recurring element's pages are dealt into, so that a menu on all pages of a large host is not one task's work.
+DEALT = 16
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*+)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*+(?:>|\Z)""", re.S
@@ -86,17 +89,19 @@ def _hash(part: str) -> int:
     return int.from_bytes(hashlib.blake2b(part.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, list[int]]:
-    """``(main text, hashes of elements that may be template)`` of one page.
+def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, dict[int, bool], int]:
+    """``(main text, elements that may be template, hash of the article)`` of one page.
 
-    The text is all that is neither template nor named as another part, in
-    page order. Running text inside an article or main part is never template,
-    however often it recurs.
+    The elements are hashes, each with whether it is short running text. The
+    text is all that is neither template nor named as another part. Running
+    text inside an article is never template, however often it recurs. The
+    article is told by its two longest blocks, which stay the same where a
+    site shows it at several addresses with other parts around it.
     """
     stack: list[_Element] = []
     blocks: list[tuple[str, bool]] = []  # text, and whether it is inside an article or main part
     pending: list[str] = []
-    found: list[int] = []
+    found: list[tuple[int, bool]] = []
     unsure: list[tuple[int, int, bool]] = []  # named as another part, but with an article inside
     articles = 0
 
@@ -125,7 +130,8 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
                 unsure.append((element.block, len(blocks), not _REPLIES.isdisjoint(element.hints)))
             if element.name in _BOXES or (element.name in _PROSE and not element.inside):
                 value = _hash(html[element.start : end])
-                found.append(value)
+                short = (element.name in _PROSE or element.inside) and sum(len(text) for text, _ in blocks[element.block :]) < SHORT
+                found.append((value, short))
                 if value in template:
                     blank(element.block, len(blocks))
 
@@ -190,20 +196,25 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, l
         if articles or (replies and any(text for text, _ in blocks[:start] + blocks[end:])):
             blank(start, end)
     texts = [text for text, _ in blocks if text]
-    return "\n\n".join(texts), found
+    longest = sorted([text for text, inside in blocks if text and inside] or texts, key=lambda text: (-len(text), text))[:2]
+    return "\n\n".join(texts), dict(found), _hash("\n\n".join(longest))
 
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, hashes, articles = [], [], []
-        for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            text, found = read_page(html or "")
-            found = list(dict.fromkeys([0, *found]))  # 0 counts the page itself
-            hosts += [host] * len(found)
-            hashes += found
-            articles += [_hash(text)] * len(found)
+        places, hashes, short, articles = [], [], [], []
+        for place, html in enumerate(batch.column("html").to_pylist()):
+            _, found, article = read_page(html or "")
+            found = {0: False} | found  # 0 counts the page itself
+            places += [place] * len(found)
+            hashes += found.keys()
+            short += found.values()
+            articles += [article] * len(found)
+        rows = pa.array(places, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()), pa.array(articles, pa.int64())], names=["host", "element", "article"]
+            [batch.column("host").take(rows), batch.column("page").take(rows), pa.array(hashes, pa.int64()), pa.array(short, pa.bool_()),
+             pa.array(articles, pa.int64())],
+            names=["host", "page", "element", "short", "article"],
         )
 
 
@@ -218,17 +229,23 @@ def _host(url: str):
     return F.lower(F.coalesce(F.regexp_extract(url, r"://([^/?#]*)", 1), F.lit("")))
 
 
-def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
-    """``(host, template)`` for each host with recurring elements; template is the array of their hashes.
+def page_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+    """``(host, page, template)`` for each of ``pages`` (host, page, html) with recurring elements.
 
-    Pages with the same article count once, so an article that a site shows
-    at many addresses does not become template.
+    ``template`` is the array of the hashes of that page's own recurring
+    elements, so its length does not depend on the size of the host. Pages with the same
+    article count once, so an article that a site shows at many addresses
+    does not become template.
     """
-    seen = pages.select(_host("url").alias("host"), "html").mapInArrow(_elements, "host string, element bigint, article bigint")
-    counts = keep(seen.distinct().groupBy("host", "element").agg(F.count("*").alias("pages")), "elements")
+    elements = "host string, page bigint, element bigint, short boolean, article bigint"
+    seen = keep(pages.select("host", "page", "html").mapInArrow(_elements, elements).distinct(), "elements")
+    counts = seen.select("host", "element", "short", "article").distinct().groupBy("host", "element", "short").agg(F.count("*").alias("pages"))
+    counts = keep(counts.where(f"element = 0 OR pages >= {int(least_pages)}"), "counts")
     hosts = counts.where("element = 0").select("host", F.col("pages").alias("all_pages"))
-    recurring = counts.where(f"element <> 0 AND pages >= {int(least_pages)}").join(hosts, "host").where(F.col("pages") >= least_share * F.col("all_pages"))
-    return recurring.groupBy("host").agg(F.collect_list("element").alias("template"))
+    recurring = counts.where("element <> 0").join(hosts, "host").where(~F.col("short") | (F.col("pages") >= least_share * F.col("all_pages")))
+    dealt = recurring.select("host", "element", F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))).alias("part"))
+    own = seen.where("element <> 0").select("host", "page", "element", F.expr(f"CAST(pmod(page, {DEALT}) AS int)").alias("part"))
+    return own.join(dealt, ["host", "element", "part"]).groupBy("host", "page").agg(F.collect_set("element").alias("template"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -239,9 +256,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     own; repeated rows are read each; other columns are ignored; an empty
     table gives an empty result.
     """
-    templates = keep(site_templates(pages), "templates")
-    known = pages.select("page_id", "url", "html", _host("url").alias("host")).join(templates, "host", "left")
-    return known.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html", "template").mapInArrow(_texts, "page_id bigint, url string, text string")
+    known = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html", _host("url").alias("host"), F.xxhash64("html").alias("page"))
+    found = known.join(keep(page_templates(known), "templates"), ["host", "page"], "left")
+    return found.select("page_id", "url", "html", "template").mapInArrow(_texts, "page_id bigint, url string, text string")
 
 
 def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -232,6 +232,17 @@ def test_all_parts_of_a_page_are_joined_in_order(html, text):
     assert page_text.read_page(html)[0] == text
 
 
+def test_template_of_one_section_of_a_large_site(spark):
+    notice = "<div><p>Readers of this section can order the printed edition at the desk.</p></div>"
+    rows = [(i, f"http://large.example.com/{i}", f"{notice if i < 10 else ''}<div><p>Title {i}</p><p>Yes.</p><p>Text of page {i}</p></div>") for i in range(100)]
+    rows += [(200 + i, f"http://large.example.com/copy/{i}", f"<p>Link {i}</p><div><p>One article</p><p>at several addresses</p></div>") for i in range(9)]
+    rows += [(300 + i, f"http://large.example.com/yes/{i}", f"<article><p>Question {i}</p><div>Yes.</div></article>") for i in range(9)]
+    got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert all(got[i].split("\n\n")[0] == f"Title {i}" and got[i].endswith(f"Text of page {i}") for i in range(100))
+    assert all(got[200 + i] == f"Link {i}\n\nOne article\n\nat several addresses" for i in range(9))
+    assert all(got[300 + i] == f"Question {i}\n\nYes." for i in range(9))
+
+
 def test_pipeline_stages_return_documents_until_the_last(spark):
     columns = "doc_id bigint, text string, lang string, source string, n_chars bigint"
     rows = [(i, prose(i // 2, 60), "en" if i % 3 else None, "s" if i % 2 else None, 5) for i in range(40)] + [(90, None, "en", "s", 0), (91, "", None, "s", 0)]
