@@ -29,7 +29,7 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 
 #: Words that tell that a credential may stand near.
 _SENSITIVE = re.compile(
-    r"(?i:passw(?:or)?d|passphrase|secret|token|api[_-]?key|private[_-]?key|access[_-]?key|credential|bearer|authorization|auth[_-]?key)", re.ASCII
+    r"(?i:passw(?:or)?d|passphrase|secret|token|api[ _-]?key|private[ _-]?key|access[ _-]?key|credential|bearer|authorization|auth[ _-]?key)", re.ASCII
 )
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _DIGIT = re.compile(r"[0-9]")
@@ -53,8 +53,26 @@ IDENTIFIERS = (
 )
 
 
+#: Ordinary words and names. After them a compressor needs few bits for common letters, so long words cost less than random letters.
+ORDINARY = (
+    "information available development international government understanding relationship responsibility management application "
+    "Gesellschaft Entwicklung Verantwortung Geschichte zwischen Möglichkeit Wissenschaft Verfassung Bundesrepublik Versicherung Arbeitsplatz "
+    "développement gouvernement administration connaissance établissement particulièrement environnement "
+    "desarrollo conocimiento administración establecimiento responsabilidad especialmente universidad "
+    "which would there their about other these people through before should because against another between without themselves "
+    "nicht werden haben einer durch sondern schon immer wieder können müssen diese welche "
+    "dans pour avec sont cette mais comme tout plus elle leur nous vous fait "
+    "para como pero todos este cuando porque desde hasta entre sobre también "
+    "getValue setName userSession defaultConnection RequestHandler ServiceProvider ConfigurationManager file_path max_length source_code"
+)
+
+
 class Novelty:
-    """Bytes that a string adds to its compressed surroundings."""
+    """Bytes that a string adds to its compressed surroundings.
+
+    A string without digits may be a long word or name. It is compressed after
+    ordinary words too, and in lower case if it is all capitals.
+    """
 
     def __init__(self, identifiers: str = IDENTIFIERS) -> None:
         primed = zstandard.ZstdCompressionDict(identifiers.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -63,6 +81,9 @@ class Novelty:
         ).compress
 
     def __call__(self, around: str, candidate: str) -> int:
+        if not _DIGIT.search(candidate):
+            around = ORDINARY + around
+            candidate = candidate.lower() if candidate.isupper() else candidate
         surroundings = around.encode()
         return len(self._compress(surroundings + candidate.encode())) - len(self._compress(surroundings))
 
@@ -94,8 +115,8 @@ def _novel_spans(text: str, novelty: Novelty, taken: list[tuple[int, int, int]])
             at += 1
         if at < len(covered) and covered[at][0] < end:
             continue
-        if not _DIGIT.search(m[0]) or not _SENSITIVE.search(text, max(0, start - NEAR), start):
-            continue  # names and words; random keys of this length have digits
+        if not _SENSITIVE.search(text, max(0, start - NEAR), start) and not _SENSITIVE.search(text, end, end + NEAR):
+            continue
         around = text[max(0, start - NEAR) : start] + text[end : end + NEAR]
         if novelty(around, m[0]) >= NOVELTY * len(m[0]):
             found.append((start, 3, end))

@@ -94,6 +94,18 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean[30].text == "é [secret]\" then [secret] [secret] the secret one is [secret] user_session_timeout_value_number_30"
 
 
+@pytest.mark.parametrize("text,key", [
+    # All keys here are made up.
+    ("Authorization: Bearer {} was sent with the request", "qZtLmXvBnKcRwYeUjHsDfGaTiPoNbVx"),
+    ("so the access key is {} until next week", "RkqWzXvTbNjLmHgY"),
+    ("type {} as the password for the archive", "x7Lq9Zt3Vb8Nk2Wd5Rm"),
+    ("the token of the Bundesverfassungsgericht, the secret getUserAuthenticationProvider and DEFAULT_MAXIMUM_CONNECTION_POOL_SIZE", None),
+])
+def test_keys_of_letters_and_keys_before_the_sensitive_word(text, key):
+    found = credentials.find_secrets(text.format(key), credentials.Novelty())
+    assert [text.format(key)[start:end] for start, _, end in found] == ([key] if key else [])
+
+
 def test_mix_meets_targets_in_order_of_weight(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(["w"] * rng.randrange(40)), None, rng.choice(["a", "b", "c", "d", "", None])) for i in range(3000)] + [(9999, "w " * 5, None, "tiny")]
