@@ -152,9 +152,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` that have a language, with the predicted one in ``lang``; other columns stay."""
-    found = docs.withColumn("lang", identified("text", model)["lang_pred"])
-    return found.where(F.col("lang") != UNDETERMINED)
+    """The rows of ``docs`` whose text has a letter, with the predicted language in ``lang``; other columns stay.
+
+    ``lang`` is null where the model knows no language.
+    """
+    return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.nullif(identified("text", model)["lang_pred"], F.lit(UNDETERMINED)))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -145,6 +145,12 @@ def test_languages_are_told_apart_on_texts_held_out(spark):
     assert languages.fit_languages(documents(spark, [(1, "text", "en")])).predict("text")[0] == "en"
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    rows = [(1, "some text"), (2, "12 !"), (3, None), (4, ""), (5, "漢字")]
+    got = languages.with_language(documents(spark, rows), languages.fit_languages(documents(spark, rows))).collect()
+    assert {(r.doc_id, r.lang) for r in got} == {(1, None), (5, None)}
+
+
 def test_single_word_scores_and_probabilities_add_up(spark):
     rows = [(i, prose(i, 40)) for i in range(60)] + [(100, None), (101, "unseen words only"), (102, "stone1"), (102, "stone1")]
     got = hidden_markov.score_texts(documents(spark, rows), F.col("doc_id") >= 50).collect()
