@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Class label rule: the folder directly before the file name, for names ending
-# in lower-case ".jpg" or ".jpeg"; anything else gives the empty string.
-LABEL_PATTERN = r"([^/]+)/[^/]+\.jpe?g\z"
-
 # Hash values of keys run from 0 to below this.
 HASH_RANGE = 1 << 60
 
@@ -22,9 +18,12 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def path_label(path: str | Column = "path", pattern: str = LABEL_PATTERN) -> Column:
-    """Class label derived from a file path (``""`` when the name does not match)."""
-    return F.regexp_extract(col_of(path), pattern, 1)
+def path_label(path: str | Column = "path") -> Column:
+    """Class label of a file: the folder that holds it, or ``""`` unless the path ends in ".jpg" or ".jpeg"."""
+    path = col_of(path)
+    has_class = (path.endswith(".jpg") | path.endswith(".jpeg")) & path.contains("/")
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return F.when(has_class, folder).when(path.isNotNull(), "")
 
 
 def file_name(path: str | Column = "path") -> Column:

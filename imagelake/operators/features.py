@@ -42,6 +42,16 @@ def split(df: DataFrame, key: str = "path", train_fraction: float = 0.8, seed: i
     return df.where(cond), df.where(~cond)
 
 
+def count_splits(table: DataFrame, folder: str) -> int:
+    """Write ``n_images``, ``n_train`` and ``n_test`` of a saved feature table to ``folder``; returns n_train.
+
+    Only the paths are read.
+    """
+    counts = table.agg(F.count("*").alias("n_images"), F.count_if(in_training_part("path")).alias("n_train"))
+    counts.withColumn("n_test", F.expr("n_images - n_train")).write.mode("overwrite").json(folder)
+    return table.sparkSession.read.schema("n_train BIGINT").json(folder).first()["n_train"]
+
+
 def sample(df: DataFrame, fraction: float, key: str = "path", seed: int = SAMPLE_SEED) -> DataFrame:
     """Keyed Bernoulli sample without replacement of the given fraction."""
     if not 0.0 <= fraction <= 1.0:

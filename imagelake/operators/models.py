@@ -80,35 +80,37 @@ def occurring_classes(train: DataFrame) -> tuple[list[float], DataFrame]:
 class ClassIndexes(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Pipeline stage: class positions of a model to the class indexes they stand for.
 
-    Indexes that training did not see get probability 0.
+    Indexes that training did not see get probability 0, up to ``n_classes`` of them.
     """
 
     classes = Param(Params._dummy(), "classes", "class index of each position", typeConverter=TypeConverters.toListFloat)
+    n_classes = Param(Params._dummy(), "n_classes", "least number of probabilities", typeConverter=TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, classes: list[float] | None = None):
+    def __init__(self, classes: list[float] | None = None, n_classes: int = 0):
         super().__init__()
-        self._setDefault(classes=[])
+        self._setDefault(classes=[], n_classes=0)
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         classes = self.getOrDefault(self.classes)
         at = {index: position for position, index in enumerate(classes)}
-        places = F.array(*[F.lit(at.get(i, -1)) for i in range(int(max(classes)) + 1)])
+        places = F.array(*[F.lit(at.get(i, -1)) for i in range(max(int(max(classes)) + 1, self.getOrDefault(self.n_classes)))])
         shares = vector_to_array("probability")
         spread = F.transform(places, lambda p: F.when(p >= 0, F.get(shares, p)).otherwise(0.0))
         index = F.get(F.array(*map(F.lit, classes)), F.col("prediction").cast("int"))
         return dataset.withColumns({"prediction": index, "probability": array_to_vector(spread)})
 
 
-def fit_classifier(estimator, train: DataFrame) -> tuple[PipelineModel, float]:
+def fit_classifier(estimator, train: DataFrame, n_classes: int = 0) -> tuple[PipelineModel, float]:
     """Fit on vector features; returns the model and the wall seconds of the fit.
 
-    Predictions and probabilities of the model are by class index.
+    Predictions and probabilities of the model are by class index; there are
+    at least ``n_classes`` probabilities.
     """
     classes, rows = occurring_classes(train)
     model, seconds = fit_timed(estimator, rows)
-    return PipelineModel(stages=[model, ClassIndexes(classes=classes)]), seconds
+    return PipelineModel(stages=[model, ClassIndexes(classes=classes, n_classes=n_classes)]), seconds
 
 
 def require_rows(df: DataFrame, what: str = "training set") -> None:

@@ -117,9 +117,8 @@ def pca_project(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
 def feature_rows(files: DataFrame) -> DataFrame:
     """Labelled 4,096-value double feature rows for every file of a landed listing's file set.
 
-    The label index is fitted on the same file set (class-sized vocabulary,
-    broadcast behind a size check), so no row is skipped. Pixels are
-    computed before the version choice, so no file bytes are shuffled.
+    The label index is fitted on the same file set, so no row is skipped.
+    Pixels are computed before the version choice, so no file bytes are shuffled.
     """
     pre = preprocessed_listing(files)
     vocab = lb.vocabulary(lb.with_path_labels(fs.file_set_paths(files)))

@@ -36,7 +36,8 @@ WITH listed AS (
 SELECT path, modificationTime, length, content FROM ranked WHERE rn = 1
 """
 
-LABEL_SQL = r"regexp_extract(path, '([^/]+)/[^/]+\.jpe?g$', 1)"
+LABEL_SQL = """CASE WHEN (ends_with(path, '.jpg') OR ends_with(path, '.jpeg')) AND contains(path, '/')
+  THEN split_part(path, '/', -2) WHEN path IS NOT NULL THEN '' END"""
 
 FILE_SCAN_SQL = FILE_SET_SQL
 

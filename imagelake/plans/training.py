@@ -11,6 +11,7 @@ from imagelake.operators import features as ft
 from imagelake.operators import files as fs
 from imagelake.operators import labels as lb
 from imagelake.operators import models as md
+from imagelake.operators.caching import cached
 from imagelake.plans import evaluation as ep
 from imagelake.plans.features import latest_run_vocabulary
 from imagelake.sources import locations
@@ -39,21 +40,22 @@ def stored_vocabulary(rows: DataFrame) -> list[str]:
     return names
 
 
-def _fit_and_score(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
-    model, _ = md.fit_classifier(estimator, md.as_vectors(train))
+def _fit_and_score(estimator, rows: DataFrame) -> DataFrame:
+    """Holdout rows scored by a model fitted on the others, with a probability for each class index of either."""
+    top = rows.agg(F.max("label").alias("top")).first()["top"]
+    train, test = ft.split(rows)
+    model, _ = md.fit_classifier(estimator, md.as_vectors(train), n_classes=0 if top is None else int(top) + 1)
     return md.scored(model, md.as_vectors(test.select("path", "label", "features")), ["path", "label"])
 
 
 def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout rows scored by logistic regression fitted on the training part."""
-    train, test = ft.split(training_rows(spark, tables_dir))
-    return _fit_and_score(md.logistic_regression(), train, test)
+    return _fit_and_score(md.logistic_regression(), training_rows(spark, tables_dir))
 
 
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout rows scored by a random forest fitted on the training part."""
-    train, test = ft.split(training_rows(spark, tables_dir))
-    return _fit_and_score(md.random_forest(), train, test)
+    return _fit_and_score(md.random_forest(), training_rows(spark, tables_dir))
 
 
 def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,11 +88,10 @@ def train_and_evaluate(train: DataFrame, test: DataFrame, labels: list[str], out
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
-    counts = ev.confusion_counts(scored, ["model_name"]).cache()
+    ev.confusion_counts(scored, ["model_name"]).write.mode("overwrite").parquet(f"{out_dir}/confusion_counts")
+    counts = spark.read.parquet(f"{out_dir}/confusion_counts")
     metrics = ev.metrics_from_counts(counts, ["model_name"]).withColumnRenamed("n_rows", "n_test")
     metrics.write.mode("overwrite").json(f"{out_dir}/metrics")
-    counts.write.mode("overwrite").parquet(f"{out_dir}/confusion_counts")
-    counts.unpersist()
     schema = "model_name STRING, n_test BIGINT, accuracy DOUBLE, f1_score DOUBLE, precision DOUBLE, recall DOUBLE"
     return spark.read.schema(schema).json(f"{out_dir}/metrics"), fitted
 
@@ -98,9 +99,9 @@ def train_and_evaluate(train: DataFrame, test: DataFrame, labels: list[str], out
 def model_training_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression and random forest on one shared split, saved with their metrics."""
     rows = training_rows(spark, tables_dir)
-    train, test = ft.split(rows)
     out = locations.fresh_dir(spark, "model_training")
-    metrics, _ = train_and_evaluate(train, test, stored_vocabulary(rows), out)
+    with cached(md.spread_for_fitting(rows.select("path", "label", "features"))) as data:
+        metrics, _ = train_and_evaluate(*ft.split(data), stored_vocabulary(rows), out)
     return metrics.select("model_name", "n_test", "accuracy", "f1_score", "precision", "recall")
 
 
@@ -122,54 +123,49 @@ def compare_pca(train: DataFrame, test: DataFrame, k: int = 50, raw_fit=None) ->
     model, secs = raw_fit or md.fit_classifier(md.logistic_regression(), md.as_vectors(train))
     rows = [("pixels_64x64", ft.N_FEATURES, n_test, accuracy_of(model.transform(md.as_vectors(test))), secs)]
     fit = ft.fit_pca(train, k)
-    reduced = ft.project(train, fit, out_col="_p").select("label", F.col("_p").alias("features")).persist()
-    reduced.count()
-    ptest = ft.project(test, fit, out_col="_p").select("label", F.col("_p").alias("features"))
-    model, secs = md.fit_classifier(md.logistic_regression(), md.as_vectors(reduced))
-    rows.append((f"pca_{k}", k, n_test, accuracy_of(model.transform(md.as_vectors(ptest))), secs))
-    reduced.unpersist()
+    reduce = lambda part: ft.project(part, fit, out_col="_p").select("label", F.col("_p").alias("features"))
+    with cached(reduce(train), fill=True) as reduced:
+        model, secs = md.fit_classifier(md.logistic_regression(), md.as_vectors(reduced))
+    rows.append((f"pca_{k}", k, n_test, accuracy_of(model.transform(md.as_vectors(reduce(test)))), secs))
     schema = "feature_variant STRING, n_features INT, n_test BIGINT, accuracy DOUBLE, fit_seconds DOUBLE"
     return spark.createDataFrame(rows, schema)
 
 
 def pca_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and fit time of logistic regression with and without 50 components."""
-    rows = training_rows(spark, tables_dir).select("path", "label", "features").persist()
-    rows.count()
-    result = compare_pca(*ft.split(rows))
-    rows.unpersist()
-    return result
+    with cached(training_rows(spark, tables_dir).select("path", "label", "features"), fill=True) as rows:
+        return compare_pca(*ft.split(rows))
 
 
 def run_learning_curve(rows: DataFrame, fractions=SAMPLE_FRACTIONS) -> DataFrame:
-    """Per fraction: keyed sample, independent 80/20 split, LR (10 iterations, no penalty)."""
+    """Per fraction: keyed sample, independent 80/20 split, LR (10 iterations, no penalty).
+
+    ``rows`` should be cached: every sample is a filter on them.
+    """
     spark = rows.sparkSession
     out = []
     for f in fractions:
-        sampled = ft.sample(rows, f, seed=SAMPLE_SEED).cache()
-        train, test = ft.split(sampled)
+        train, test = ft.split(ft.sample(rows, f, seed=SAMPLE_SEED))
         n_train, n_test = train.count(), test.count()
         if n_train == 0:
-            sampled.unpersist()
             raise ValueError(f"empty training set at fraction {f}")
         model, secs = md.fit_classifier(md.logistic_regression(max_iter=10, reg_param=0.0), md.as_vectors(train))
         acc = accuracy_of(model.transform(md.as_vectors(test)))
         out.append((float(f), n_train, n_test, acc, secs))
-        sampled.unpersist()
     schema = "fraction DOUBLE, n_train BIGINT, n_test BIGINT, accuracy DOUBLE, fit_seconds DOUBLE"
     return spark.createDataFrame(out, schema)
 
 
 def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout accuracy and fit time at 10%, 50% and 100% samples of the saved features."""
-    return run_learning_curve(training_rows(spark, tables_dir).select("path", "label", "features"))
+    with cached(training_rows(spark, tables_dir).select("path", "label", "features"), fill=True) as rows:
+        return run_learning_curve(rows)
 
 
 def batch_model(spark: SparkSession, tables_dir: str):
     rows = training_rows(spark, tables_dir)
     model, _ = md.fit_classifier(md.logistic_regression(), md.as_vectors(rows))
-    names = [r["label_str"] for r in latest_run_vocabulary(spark, tables_dir).orderBy("label").collect()]
-    return md.scoring_pipeline(model, names)
+    return md.scoring_pipeline(model, stored_vocabulary(latest_run_vocabulary(spark, tables_dir)))
 
 
 def score_listing(pipeline, files: DataFrame) -> DataFrame:

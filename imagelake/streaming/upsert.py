@@ -3,7 +3,8 @@
 Each micro-batch produces the next version of the table from the one before
 it: per path the batch's best candidate (later time, then a complete copy,
 then the content hash, as in the batch file set) replaces the stored row only
-when it ranks higher, and only those winners are decoded. Version ``k`` is a
+when it ranks higher, and only those winners are decoded. The table is kept in
+parts, of which a batch rewrites only those that it changes. Version ``k`` is a
 function of version ``k-1`` and batch ``k`` alone, so a replayed batch
 rebuilds the same rows, and a committed one is skipped.
 """
@@ -12,7 +13,6 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 from imagelake.operators import files as fs
 from imagelake.operators import images as im
 from imagelake.operators import labels as lb
+from imagelake.operators.caching import cached
 from imagelake.operators.history import log_version
-from imagelake.sources import versioned
+from imagelake.sources import parts, versioned
 
 RANK = "_rank"
 
@@ -39,29 +40,31 @@ UPSERT_TABLE_SCHEMA = T.StructType(
 FEATURE_COLUMNS = ["path", "modificationTime", "length", "label_str", "image_array"]
 
 
-def _previous(spark: SparkSession, table_root: str, batch_id: int) -> DataFrame:
-    older = [v for v in versioned.versions(spark, table_root) if v < batch_id]
-    if not older:
-        return spark.createDataFrame([], UPSERT_TABLE_SCHEMA)
-    return spark.read.schema(UPSERT_TABLE_SCHEMA).parquet(versioned.version_path(table_root, older[-1]))
-
-
-def merge_batch(current: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(next table, winners) from the stored table and one batch of landed rows."""
-    ranked = fs.listed_files(batch.select(*fs.FILE_COLUMNS)).withColumn(RANK, fs.version_rank())
+def newer_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The best arrived row of each path, where it ranks above the stored one."""
+    ranked = arrived.withColumn(RANK, fs.version_rank())
     best = ranked.groupBy("path").agg(
         F.max_by(F.struct("modificationTime", "length", "content", RANK), F.col(RANK)).alias("_b")
-    ).select("path", "_b.modificationTime", "_b.length", "_b.content", f"_b.{RANK}")
-    stored = current.select("path", F.col(RANK).alias("_stored"))
-    winners = (
-        best.join(stored, "path", "left")
-        .where(F.col("_stored").isNull() | (F.col(RANK) > F.col("_stored")))
-        .drop("_stored")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    rebuilt = im.preprocess(lb.with_path_labels(winners)).select(*FEATURE_COLUMNS, RANK)
-    kept = current.join(winners.select("path"), "path", "left_anti")
-    return kept.unionByName(rebuilt), winners
+    ).select("path", "_b.*")
+    known = stored.select("path", F.col(RANK).alias("_stored"))
+    return best.join(known, "path", "left").where(F.col("_stored").isNull() | (F.col(RANK) > F.col("_stored"))).drop("_stored")
+
+
+def _parts_with(rows: DataFrame) -> set[int]:
+    return {r["part"] for r in rows.select(parts.part_of("path").alias("part")).distinct().collect()}
+
+
+def merge_batch(batch: DataFrame, batch_id: int, table_root: str) -> None:
+    """Publish the table as it is after ``batch``, writing only the parts that hold a newer file."""
+    spark = batch.sparkSession
+    held = parts.folders(spark, table_root, before=batch_id)
+    arrived = fs.listed_files(batch.select(*fs.FILE_COLUMNS))
+    stored = parts.read(spark, held, UPSERT_TABLE_SCHEMA, only=_parts_with(arrived))
+    with cached(newer_versions(stored, arrived)) as winners:
+        changed = _parts_with(winners)
+        kept = parts.read(spark, held, UPSERT_TABLE_SCHEMA, only=changed).join(winners.select("path"), "path", "left_anti")
+        rebuilt = im.preprocess(lb.with_path_labels(winners)).select(*FEATURE_COLUMNS, RANK)
+        parts.write(kept.unionByName(rebuilt), table_root, batch_id, changed, held)
 
 
 def upsert_each_batch(table_root: str) -> Callable[[DataFrame, int], None]:
@@ -70,19 +73,16 @@ def upsert_each_batch(table_root: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if not versioned.is_published(spark, table_root, batch_id):
-            nxt, winners = merge_batch(_previous(spark, table_root, batch_id), batch)
-            try:
-                versioned.write_version(nxt, table_root, batch_id)
-            finally:
-                winners.unpersist()
-        table = spark.read.schema(UPSERT_TABLE_SCHEMA).parquet(versioned.version_path(table_root, batch_id))
-        log_version(table, f"{table_root}-log", batch_id, "streaming_feature_upsert", features="image_array")
+            merge_batch(batch, batch_id, table_root)
+        before, now = parts.folders(spark, table_root, before=batch_id), parts.folders(spark, table_root, before=batch_id + 1)
+        changed = {part for part, folder in now.items() if before.get(part) != folder}
+        rows = parts.read(spark, now, UPSERT_TABLE_SCHEMA, only=changed)
+        log_version(rows, f"{table_root}-log", batch_id, "streaming_feature_upsert", features="image_array",
+                    unchanged=None if not before else ~parts.part_of("path").isin(changed))
 
     return write
 
 
 def read_upserted(spark: SparkSession, table_root: str) -> DataFrame:
     """The newest version of an upserted feature table, without its ranking column."""
-    if versioned.latest_version(spark, table_root) is None:
-        return spark.createDataFrame([], UPSERT_TABLE_SCHEMA).select(*FEATURE_COLUMNS)
-    return versioned.read_latest(spark, table_root, UPSERT_TABLE_SCHEMA).select(*FEATURE_COLUMNS)
+    return parts.read(spark, parts.folders(spark, table_root), UPSERT_TABLE_SCHEMA).select(*FEATURE_COLUMNS)

@@ -10,6 +10,12 @@ import pandas as pd
 TABLES = ["image_files", "feature_store", "model_scores", "model_runs", "run_vocab", "feature_versions", "feature_commits"]
 
 
+def folder_label(path: str) -> str:
+    """The class a path gives: the folder holding the file, if that is a .jpg or .jpeg file."""
+    parts = path.split("/")
+    return parts[-2] if path.endswith((".jpg", ".jpeg")) and len(parts) > 1 else ""
+
+
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

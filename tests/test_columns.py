@@ -9,7 +9,14 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from imagelake.functions import codec
-from imagelake.functions.columns import in_sample
+from imagelake.functions.columns import in_sample, path_label
+
+
+def test_labels_of_paths(spark):
+    want = {"x/A/1.jpg": "A", "x/A/.jpg": "A", "A/1.v2.jpeg": "A", "s3://b/outer/in ner /1.jpg": "in ner ", "x/ñ+%20/1.jpg": "ñ+%20", "x//1.jpg": "",
+            "/1.jpg": "", "1.jpg": "", "x/A/1.JPG": "", "x/A/1.jpeg.bak": "", "x/A/1.jpg\n": "", "x/A/jpg": "", "": "", None: None}
+    rows = spark.createDataFrame([(p,) for p in want], "path string").select("path", path_label("path").alias("label"))
+    assert {r.path: r.label for r in rows.collect()} == want
 
 
 def test_tiny_sample_fractions_are_met(spark):

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from compare import folder_label
 
 from imagelake.functions import codec
 from imagelake.operators import features as ft
@@ -165,14 +166,13 @@ def test_whole_run_pca_row_is_the_trained_logistic_model(spark, tables_001, tmp_
 
 def test_visual_duplicates_equal_brute_force(spark, tables_01):
     import collections
-    import re
 
     per = collections.Counter()
     for r in files.file_scan(spark, tables_01).collect():
-        m = re.search(r"([^/]+)/[^/]+\.jpe?g\Z", r.path)
+        label = folder_label(r.path)
         pixels = codec.preprocess(r.content) if r.content is not None else None
-        if m and pixels is not None:
-            per[(codec.average_hash(pixels), m.group(1))] += 1
+        if label and pixels is not None:
+            per[(codec.average_hash(pixels), label)] += 1
     classes = collections.Counter(h for h, _ in per)
     want = {(h, label): (n, classes[h]) for (h, label), n in per.items() if classes[h] > 1}
     got = images.visual_duplicates_across_classes(spark, tables_01).collect()
@@ -197,13 +197,12 @@ def test_batch_score_equals_scoring_the_file_set(spark, tables_01):
 
 
 def test_unlabelled_files_are_the_unknown_classes_of_the_file_set(spark, tables_01):
-    import re
 
     vocab = {r.label_str for r in features.latest_run_vocabulary(spark, tables_01).collect()}
     want = set()
     for r in files.file_scan(spark, tables_01).select("path").collect():
-        m = re.search(r"([^/]+)/[^/]+\.jpe?g\Z", r.path)
-        if not m or m.group(1) not in vocab:
+        label = folder_label(r.path)
+        if not label or label not in vocab:
             want.add(r.path)
     got = training.score_unlabelled_files(spark, tables_01).collect()
     assert {r.path for r in got} == want and len(got) == len(want)
@@ -234,12 +233,11 @@ def test_resize_and_normalize_jobs_equal_codec_per_file(spark, tables_01):
 
 def test_dimension_profile_equals_brute_force(spark, tables_01):
     import collections
-    import re
 
     want = collections.defaultdict(lambda: [0, 0, 0, 0, [], [], 0])
     for r in files.file_scan(spark, tables_01).collect():
-        m = re.search(r"([^/]+)/[^/]+\.jpe?g\Z", r.path)
-        acc = want[m.group(1) if m else ""]
+        label = folder_label(r.path)
+        acc = want[label]
         acc[0] += 1
         img = _decoded_or_none(r.content)
         if img is None:
@@ -262,14 +260,13 @@ def test_dimension_profile_equals_brute_force(spark, tables_01):
 
 def test_brightness_quartiles_bracket_the_exact_ones(spark, tables_01):
     import collections
-    import re
 
     values = collections.defaultdict(list)
     for r in files.file_scan(spark, tables_01).collect():
         pixels = codec.preprocess(r.content) if r.content is not None else None
         if pixels is not None:
-            m = re.search(r"([^/]+)/[^/]+\.jpe?g\Z", r.path)
-            values[m.group(1) if m else ""].append(float(pixels.astype(np.float64).sum() / pixels.size))
+            label = folder_label(r.path)
+            values[label].append(float(pixels.astype(np.float64).sum() / pixels.size))
     got = {r.label_str: r for r in images.approx_brightness_quantiles(spark, tables_01).collect()}
     assert set(got) == set(values)
     for label, vs in values.items():
@@ -348,7 +345,6 @@ def test_streaming_feature_upsert_equals_batch_preprocessing(spark, tables_01):
 
 def _listed_versions(tables_dir):
     """Distinct listed (path, modificationTime, length) rows, computed without Spark."""
-    import re
 
     t = pq.read_table(f"{tables_dir}/image_files.parquet", columns=["path", "modificationTime", "length"])
     out = {}
@@ -356,8 +352,8 @@ def _listed_versions(tables_dir):
         name = r["path"].rsplit("/", 1)[-1]
         if r["length"] == 0 or name.startswith("_") or name.startswith("."):
             continue
-        m = re.search(r"([^/]+)/[^/]+\.jpe?g\Z", r["path"])
-        out.setdefault((r["path"], r["modificationTime"]), (r["length"], m.group(1) if m else ""))
+        label = folder_label(r["path"])
+        out.setdefault((r["path"], r["modificationTime"]), (r["length"], label))
     return out
 
 

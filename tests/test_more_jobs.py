@@ -3,21 +3,16 @@
 from __future__ import annotations
 
 import collections
-import re
 
 import numpy as np
 import pytest
+from compare import folder_label
 
 from imagelake.functions import codec
 from imagelake.operators import features as ft
 from imagelake.plans import evaluation, features, files, images, training
 
 
-def _label(path):
-    m = re.search(r"([^/]+)/[^/]+\.jpe?g\Z", path)
-    return m.group(1) if m else ""
-
-
 def _decode(content):
     try:
         return codec.decode_image(content) if content is not None else None
@@ -34,7 +29,7 @@ def test_decode_gray_and_fallback_jobs_equal_codec_per_file(spark, tables_01):
     for path, content in scanned.items():
         img = _decode(content)
         d, g, f = decoded[path], gray[path], fallback[path]
-        assert f.label_str == _label(path)
+        assert f.label_str == folder_label(path)
         if img is None:
             assert not d.decode_ok and d.data is None and g.gray is None and not f.decode_ok, path
             assert len(f.image_array) == 4096 and not any(f.image_array), path
@@ -50,7 +45,7 @@ def test_mean_image_per_class_equals_numpy(spark, tables_01):
     for r in files.file_scan(spark, tables_01).collect():
         pixels = codec.preprocess(r.content) if r.content is not None else None
         if pixels is not None:
-            per[_label(r.path)].append(pixels.astype(np.float64))
+            per[folder_label(r.path)].append(pixels.astype(np.float64))
     got = {r.label_str: r for r in images.mean_image_per_class(spark, tables_01).collect()}
     assert set(got) == set(per)
     for label, arrays in per.items():
@@ -135,9 +130,9 @@ def test_incremental_upsert_keeps_fresh_rows_and_recomputes_the_rest(spark, tabl
     vocab = {r.label_str: r.label for r in features.latest_run_vocabulary(spark, tables_01).collect()}
     stored = {r.path: r for r in spark.read.parquet(f"{tables_01}/feature_store.parquet").collect()}
     got = {r.path: r for r in features.incremental_feature_upsert(spark, tables_01).collect()}
-    assert set(got) == {p for p in current if _label(p) in vocab}
+    assert set(got) == {p for p in current if folder_label(p) in vocab}
     for path, r in got.items():
-        assert r.modificationTime == current[path].modificationTime and r.label == vocab[_label(path)]
+        assert r.modificationTime == current[path].modificationTime and r.label == vocab[folder_label(path)]
         if r.origin == "kept":
             assert stored[path].modificationTime == r.modificationTime
             assert list(r.features) == pytest.approx(list(stored[path].features))

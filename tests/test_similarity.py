@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import collections
-import re
 
 import pytest
+from compare import folder_label
 
 from imagelake.functions import codec
 from imagelake.operators import similarity as sim
@@ -83,10 +83,10 @@ def test_near_duplicate_groups_job_equals_brute_force(spark, which, request):
     tables = request.getfixturevalue(which)
     per = collections.Counter()
     for r in files.file_scan(spark, tables).collect():
-        m = re.search(r"([^/]+)/[^/]+\.jpe?g\Z", r.path)
+        label = folder_label(r.path)
         pixels = codec.preprocess(r.content) if r.content is not None else None
-        if m and pixels is not None:
-            per[(codec.average_hash(pixels), m.group(1))] += 1
+        if label and pixels is not None:
+            per[(codec.average_hash(pixels), label)] += 1
     want = _brute_groups(per, 2)
     got = _rows(images.near_duplicate_groups(spark, tables))
     assert len(got) == len(want) and set(got) == want
