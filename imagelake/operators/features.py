@@ -9,7 +9,7 @@ a ``d x d`` matrix fixed by the feature width.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Iterator
 
 import numpy as np
@@ -90,6 +90,15 @@ class PcaFit:
         return self.components.shape[1]
 
 
+def varying(fit: PcaFit, least_share: float = 1e-9) -> PcaFit:
+    """The fit with components set to zero along which its rows do not vary.
+
+    With fewer rows than components, some only hold rounding errors. A model
+    would scale those up and judge other rows by them.
+    """
+    return replace(fit, components=fit.components * (fit.explained_variance > least_share))
+
+
 _GRAM_SCHEMA = T.StructType(
     [
         T.StructField("block", T.IntegerType()),
@@ -101,7 +110,7 @@ _GRAM_SCHEMA = T.StructType(
 
 
 def _partial_gram(width: int, col: str):
-    """Per-task partial sums: row count, column sums and row blocks of X^T X."""
+    """Per-task partial sums: row count, column sums and row blocks of X^T X from the diagonal on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = np.zeros((width, width), dtype=np.float64)
@@ -123,7 +132,7 @@ def _partial_gram(width: int, col: str):
                 "block": pa.array([b // GRAM_BLOCK_ROWS for b in blocks], pa.int32()),
                 "n": pa.array([n] * len(blocks), pa.int64()),
                 "sums": pa.array([sums.tobytes() if b == 0 else b"" for b in blocks], pa.binary()),
-                "gram": pa.array([gram[b : b + GRAM_BLOCK_ROWS].tobytes() for b in blocks], pa.binary()),
+                "gram": pa.array([gram[b : b + GRAM_BLOCK_ROWS, b:].tobytes() for b in blocks], pa.binary()),
             }
         )
 
@@ -149,9 +158,9 @@ def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def covariance(df: DataFrame, col: str = "features", width: int = N_FEATURES) -> tuple[np.ndarray, int]:
     """Sample covariance (divided by n - 1) of an array column of fixed width, and n.
 
-    Each task folds its rows into one partial ``X^T X`` with NumPy; the
-    partials are summed by row block across tasks, and only the summed
-    ``d x d`` matrix is collected.
+    Each task folds its rows into one partial ``X^T X`` with NumPy and sends one
+    triangle of it; the partials are summed by row block across tasks, and only
+    the summed triangle is collected.
     """
     rows = df.select(F.col(col).cast(T.ArrayType(T.DoubleType())).alias(col))
     # Every task emits one d x d partial whatever its row count, so cap the
@@ -168,13 +177,14 @@ def covariance(df: DataFrame, col: str = "features", width: int = N_FEATURES) ->
     n = 0
     for r in summed:
         b = r["block"] * GRAM_BLOCK_ROWS
-        block = np.frombuffer(r["gram"], dtype=np.float64).reshape(-1, width)
-        gram[b : b + block.shape[0]] = block
+        block = np.frombuffer(r["gram"], dtype=np.float64).reshape(-1, width - b)
+        gram[b : b + block.shape[0], b:] = block
         if len(r["sums"]):
             sums = np.frombuffer(r["sums"], dtype=np.float64)
             n = int(r["n"])
     if n < 2:
         raise ValueError("principal components need at least two rows")
+    gram = np.triu(gram) + np.triu(gram, 1).T
     mean = sums / n
     cov = (gram - n * np.outer(mean, mean)) / (n - 1)
     return (cov + cov.T) / 2.0, n

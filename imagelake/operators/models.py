@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from imagelake.operators.images import ArrayToVector, ImagePreprocessor
+from imagelake.operators.projection import Projection
 
 LOGISTIC = "Logistic Regression"
 FOREST = "Random Forest"
@@ -142,21 +143,34 @@ class ClassNames(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
         return dataset.withColumn(self.getOutputCol(), name)
 
 
-def scoring_pipeline(classifier_model, labels: list[str], preprocessor: Transformer | None = None) -> PipelineModel:
+def scoring_pipeline(classifier_model, labels: list[str], preprocessor: Transformer | None = None,
+                     projection: Projection | None = None) -> PipelineModel:
     """Images to ``prediction``, ``probability`` and ``predicted_label``.
 
-    ``preprocessor`` turns them into ``image_array``; without one, they are the encoded bytes in ``content``.
+    ``preprocessor`` turns them into ``image_array``; without one, they are the
+    encoded bytes in ``content``. ``projection`` then reduces that array.
     """
     return PipelineModel(
         stages=[
             preprocessor or ImagePreprocessor(inputCol="content", outputCol="image_array"),
-            ArrayToVector(inputCol="image_array", outputCol="features"),
+            *([projection] if projection else []),
+            ArrayToVector(inputCol=projection.getOutputCol() if projection else "image_array", outputCol="features"),
             classifier_model,
             ClassNames(inputCol="prediction", outputCol="predicted_label", labels=labels),
         ]
     )
 
 
+def score_arrays(pipeline: PipelineModel, rows: DataFrame, col: str = "features") -> DataFrame:
+    """Score rows whose pixel arrays are there already, by all stages of a scoring pipeline but the first.
+
+    Adds ``predicted_label``, ``prediction`` and the ``probability`` array.
+    """
+    arrays = rows.select(F.struct("*").alias("row"), F.col(col).alias("image_array"))
+    out = PipelineModel(stages=pipeline.stages[1:]).transform(arrays)
+    return out.select("row.*", "predicted_label", "prediction", vector_to_array("probability").alias("probability"))
+
+
 def model_folder(root: str, name: str) -> str:
     """Folder of a saved model: its display name with blanks as underscores."""
     return f"{root.rstrip('/')}/{name.replace(' ', '_')}"

@@ -47,7 +47,8 @@ PREDICTIONS_SCHEMA = T.StructType(
 )
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: dict | None, name: str) -> None:
+def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: dict | None, name: str) -> None:
+    """Run a query until its trigger ends it, with its state on the executors' disks; raise its error."""
     query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).queryName(name)
     before = spark.conf.get(STATE_STORE)
     spark.conf.set(STATE_STORE, ROCKSDB)
@@ -68,7 +69,7 @@ def _latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 def _complete_mode(result: DataFrame, table_root: str, checkpoint: str, trigger: dict | None, name: str) -> None:
     writer = result.writeStream.outputMode("complete").foreachBatch(sinks.publish_each_batch(table_root))
-    _run(result.sparkSession, writer, checkpoint, trigger, name)
+    run_stream(result.sparkSession, writer, checkpoint, trigger, name)
 
 
 def _files_stream(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:
@@ -126,7 +127,7 @@ def maintain_run_metrics(scores: DataFrame, table_root: str, checkpoint: str,
                          trigger: dict | None = None) -> DataFrame:
     """Keep confusion counts in the stream's state and publish each run's metrics per batch."""
     writer = so.confusion_counts(scores).writeStream.outputMode("complete").foreachBatch(_publish_metrics(table_root))
-    _run(scores.sparkSession, writer, checkpoint, trigger, "run_metrics")
+    run_stream(scores.sparkSession, writer, checkpoint, trigger, "run_metrics")
     return _latest(scores.sparkSession, table_root, RUN_METRICS_SCHEMA)
 
 
@@ -146,7 +147,7 @@ def maintain_feature_upsert(files: DataFrame, table_root: str, checkpoint: str,
     writer = files.select("path", "modificationTime", "length", "content").writeStream.foreachBatch(
         upsert_each_batch(table_root)
     )
-    _run(files.sparkSession, writer, checkpoint, trigger, "feature_upsert")
+    run_stream(files.sparkSession, writer, checkpoint, trigger, "feature_upsert")
     return read_upserted(files.sparkSession, table_root)
 
 
@@ -170,7 +171,7 @@ def maintain_predictions(files: DataFrame, model_folder: str, out_path: str, che
     model = md.load_model(model_folder)
     spark = files.sparkSession
     writer = so.scored_copies(files, model).writeStream.format("parquet").option("path", out_path).outputMode("append")
-    _run(spark, writer, checkpoint, trigger, "batch_score")
+    run_stream(spark, writer, checkpoint, trigger, "batch_score")
     return so.best_copies(spark.read.schema(PREDICTIONS_SCHEMA).parquet(out_path))
 
 

@@ -12,6 +12,7 @@ from imagelake.operators import files as fs
 from imagelake.operators import labels as lb
 from imagelake.operators import models as md
 from imagelake.operators.caching import cached
+from imagelake.operators.projection import Projection
 from imagelake.plans import evaluation as ep
 from imagelake.plans.features import latest_run_vocabulary
 from imagelake.sources import locations
@@ -122,7 +123,7 @@ def compare_pca(train: DataFrame, test: DataFrame, k: int = 50, raw_fit=None) ->
     n_test = test.count()
     model, secs = raw_fit or md.fit_classifier(md.logistic_regression(), md.as_vectors(train))
     rows = [("pixels_64x64", ft.N_FEATURES, n_test, accuracy_of(model.transform(md.as_vectors(test))), secs)]
-    fit = ft.fit_pca(train, k)
+    fit = ft.varying(ft.fit_pca(train, k))
     reduce = lambda part: ft.project(part, fit, out_col="_p").select("label", F.col("_p").alias("features"))
     with cached(reduce(train), fill=True) as reduced:
         model, secs = md.fit_classifier(md.logistic_regression(), md.as_vectors(reduced))
@@ -194,6 +195,32 @@ def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_listing(pipeline, read_image_files(spark, tables_dir))
 
 
+def release_reduced_model(rows: DataFrame, names: list[str], files: DataFrame, model_folder: str, k: int = 50) -> DataFrame:
+    """Fit logistic regression on ``k`` components of ``rows``, save it as one model for raw files, and score ``files``.
+
+    The saved model holds preprocessing, components, classifier and class
+    names. Every current file of the listing is scored by the model as loaded
+    back; ``prediction_before`` is what it said before it was saved.
+    """
+    with cached(md.spread_for_fitting(rows.select("path", "label", "features"))) as data:
+        fit = ft.varying(ft.fit_pca(data, k))
+        with cached(ft.project(data, fit).select("label", F.col("projected").alias("features"))) as reduced:
+            model, _ = md.fit_classifier(md.logistic_regression(), md.as_vectors(reduced))
+    pipeline = md.scoring_pipeline(model, names, projection=Projection.of(fit))
+    md.save_model(pipeline, model_folder)
+    before = score_listing(pipeline, files).select("path", F.col("prediction").alias("prediction_before"))
+    after = score_listing(md.load_model(model_folder), files)
+    share = F.array_max("probability").alias("max_probability")
+    return after.join(before, "path").select("path", "prediction", "predicted_label", share, "prediction_before")
+
+
+def reduced_model_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current file scored by a reloaded model that works on 50 principal components."""
+    names = stored_vocabulary(latest_run_vocabulary(spark, tables_dir))
+    folder = f"{locations.fresh_dir(spark, 'reduced_model')}/model"
+    return release_reduced_model(training_rows(spark, tables_dir), names, read_image_files(spark, tables_dir), folder)
+
+
 def score_unlabelled_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files with no usable class folder, classified without any row dropped.
 
