@@ -15,7 +15,9 @@ names each document's component of linked documents. The join is exact:
   large groups of near copies with few comparisons. Only then are the sets of
   one list that are still in different components compared pair by pair.
 * Sizes, positions and parity bits rule out most pairs; the shingles of the
-  others are compared exactly.
+  others are compared exactly. Before that, the pairs of the last step are
+  checked with more parity bits, as many as their sets need, because texts are
+  far larger than bits.
 
 Equal sets are one class and are never paired with each other.
 """
@@ -43,6 +45,10 @@ CELLS, SLICES = 1 << 17, 16
 PARITY = 8
 #: Bits of the table by which the texts to compare are picked out; its size is fixed, so it may pass more.
 PICKED = 1 << 23
+#: Parity bits for each shingle of a set in the second check.
+FINE_BITS = 4
+#: First keys by which two sets of several common lists settle on one of them.
+FIRST_KEYS = 8
 #: Cost of scanning an inverted list entry, in enumerated subsets.
 SCAN_COST = 3.0
 
@@ -66,6 +72,48 @@ def parity_bits(found: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def fine_parity(found: np.ndarray) -> bytes:
+    """Parity bits of a set: a power of two, at least ``FINE_BITS`` for each shingle."""
+    bits = 1 << max(9, (FINE_BITS * len(found) - 1).bit_length())
+    odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """Number of shingles in which two sets differ at least, from their fine parity bits.
+
+    The upper half of the bits folds onto the lower one, which gives the bits of half the number.
+    """
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def _fine_parities(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [fine_parity(shingles(words, width)) for words, _ in hash_texts(batch.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits, pa.binary())], names=["doc_id", "fine"])
+
+    return run
+
+
+def _still_near(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b, n_a, n_b) that their fine parity bits do not rule out."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    fine = keep(_picked(texts, ids).mapInArrow(_fine_parities(width), "doc_id bigint, fine binary").dropDuplicates(["doc_id"]), "parities")
+
+    @F.pandas_udf("bigint")
+    def differing(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series([least_difference(a, b) for a, b in zip(x, y, strict=True)], dtype="int64")
+
+    for side in ("a", "b"):
+        pairs = pairs.join(fine.select(F.col("doc_id").alias(side), F.col("fine").alias(f"fine_{side}")), side)
+    near = (100 + percent) * differing("fine_a", "fine_b") <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return pairs.where(near).select("a", "b")
+
+
 def _signatures(width: int):
     """Size, digest and parity bits of each document's set, and the task's shingle counts in slices."""
 
@@ -262,11 +310,17 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         .withColumn("component", F.coalesce("component", "id"))
     )
     mixed = still.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    still = keep(still.join(mixed.select("key"), "key").join(bits.withColumnRenamed("doc_id", "id"), "id"), "open")
-    side = lambda x: still.select("key", F.col("id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("n", "lacks", "component", "bits")])
-    rest = side("a").join(side("b"), "key").where("a < b AND component_a <> component_b").where(_may_link(percent) & _few_bits_differ(percent))
-    rest = keep(rest.select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"), "pairs")
+    still = keep(still.join(mixed.select("key"), "key"), "open")
+    ordered = F.sort_array(F.collect_list(F.struct("lacks", "key"))).getField("key")
+    first_keys = still.groupBy("id").agg(F.slice(ordered, 1, FIRST_KEYS).alias("first"))
+    still = still.join(bits.withColumnRenamed("doc_id", "id").join(first_keys, "id"), "id")
+    side = lambda x: still.select("key", F.col("id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("n", "lacks", "component", "bits", "first")])
+    # Positions tell what is lacking only at the first key that two sets share, so that list is the one to pair them in.
+    once = F.expr("coalesce(get(array_intersect(first_a, first_b), 0), key) = key")
+    rest = side("a").join(side("b"), "key").where("a < b AND component_a <> component_b").where(_may_link(percent) & _few_bits_differ(percent) & once)
+    rest = keep(rest.select("a", "b", "n_a", "n_b").distinct().join(stars, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
+        rest = keep(_still_near(rest, texts, width, percent), "near")
         links = keep(links.union(_verified(rest, texts, width, percent)), "found")
         part = connected_components(links)
     return (

@@ -71,6 +71,17 @@ def test_set_join_equals_all_pairs(spark, width, percent):
     assert len({find(i) for i in sets}) < len(sets)
 
 
+def test_fine_parity_never_overstates_a_difference():
+    rng = np.random.default_rng(2)
+    for size in (1, 90, 700, 5000):
+        base = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        for changed in (0, size // 9, size // 2):
+            other = np.concatenate([base[changed:], rng.integers(0, 1 << 63, changed * 3, dtype=np.uint64)])
+            true = 4 * changed
+            found = jaccard_join.least_difference(jaccard_join.fine_parity(base), jaccard_join.fine_parity(other))
+            assert found <= true and (true - found) % 2 == 0 and found >= 0.6 * true
+
+
 def test_tokens_equal_the_library_and_decode_back(spark):
     ranks = byte_pairs.read_ranks(byte_pairs.vocabulary_path())
     library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
