@@ -72,29 +72,28 @@ def parity_bits(found: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def fine_parity(found: np.ndarray) -> bytes:
+def fine_parity(found: np.ndarray) -> np.ndarray:
     """Parity bits of a set: a power of two, at least ``FINE_BITS`` for each shingle."""
     bits = 1 << max(9, (FINE_BITS * len(found) - 1).bit_length())
     odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-    return np.packbits(odd.astype(np.uint8)).tobytes()
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def least_difference(a: bytes, b: bytes) -> int:
-    """Number of shingles in which two sets differ at least, from their fine parity bits.
+def least_difference(a: str, b: str) -> str:
+    """SQL for the number of shingles in which two sets differ at least, from their fine parity bits.
 
-    The upper half of the bits folds onto the lower one, which gives the bits of half the number.
+    The upper half of the longer bits folds onto the lower one, which gives the
+    bits of half the number. Sets that may link are near enough in size for that.
     """
-    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
-    while len(y) > len(x):
-        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
-    return int(np.bitwise_count(x ^ y).sum())
+    fold = lambda x, y: f"IF(size({x}) > size({y}), zip_with(slice({x}, 1, size({y})), slice({x}, size({y}) + 1, size({y})), (p, q) -> p ^ q), {x})"
+    return f"aggregate(zip_with({fold(a, b)}, {fold(b, a)}, (p, q) -> bit_count(p ^ q)), 0L, (total, n) -> total + n)"
 
 
 def _fine_parities(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = [fine_parity(shingles(words, width)) for words, _ in hash_texts(batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits, pa.binary())], names=["doc_id", "fine"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits, pa.list_(pa.int64()))], names=["doc_id", "fine"])
 
     return run
 
@@ -102,15 +101,11 @@ def _fine_parities(width: int):
 def _still_near(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b, n_a, n_b) that their fine parity bits do not rule out."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    fine = keep(_picked(texts, ids).mapInArrow(_fine_parities(width), "doc_id bigint, fine binary").dropDuplicates(["doc_id"]), "parities")
-
-    @F.pandas_udf("bigint")
-    def differing(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series([least_difference(a, b) for a, b in zip(x, y, strict=True)], dtype="int64")
-
+    fine = _picked(texts, ids).mapInArrow(_fine_parities(width), "doc_id bigint, fine array<bigint>")
+    fine = keep(fine.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "parities")
     for side in ("a", "b"):
         pairs = pairs.join(fine.select(F.col("doc_id").alias(side), F.col("fine").alias(f"fine_{side}")), side)
-    near = (100 + percent) * differing("fine_a", "fine_b") <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    near = f"{100 + percent} * {least_difference('fine_a', 'fine_b')} <= {100 - percent} * (n_a + n_b)"
     return pairs.where(near).select("a", "b")
 
 
@@ -202,6 +197,34 @@ def _entries(width: int, percent: int, boundary: int, levels):
     return run
 
 
+def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Entries of the lists that hold several sets, each with its list's first entry, the pivot.
+
+    Entries come ordered by key; ``place`` counts them from the pivot's 0. A
+    list may go on over any number of batches: only its pivot is remembered.
+    """
+    names = ("key", "doc_id", "n", "lacks")
+    pivot, seen = [np.zeros(0, np.int64)] * 4, 0
+    for batch in batches:
+        rows = [np.concatenate([old, batch.column(name).to_numpy().astype(np.int64)]) for old, name in zip(pivot, names, strict=True)]
+        at = np.arange(len(rows[0]))
+        starts = np.concatenate(([True], rows[0][1:] != rows[0][:-1]))[: len(at)]
+        first = np.maximum.accumulate(np.where(starts, at, 0))
+        place = at - first
+        if seen:  # row 0 is the pivot of a list that began before, of which more was seen
+            place[(first == 0) & (at > 0)] += seen - 1
+        later = np.flatnonzero(at != first)
+        pivots = first[later[place[later] == 1]]  # a pivot follows once a second entry is there
+        out = np.concatenate([pivots, later])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(rows[0][out]), *[pa.array(c[out]) for c in rows[1:]], *[pa.array(c[first[out]]) for c in rows[1:]],
+             pa.array(np.concatenate([np.zeros(len(pivots), np.int64), place[later]]))],
+            names=["key", "b", "n_b", "lacks_b", "a", "n_a", "lacks_a", "place"],
+        )
+        if len(at):
+            pivot, seen = [c[first[-1] : first[-1] + 1] for c in rows], int(place[-1]) + 1
+
+
 def _linked(width: int, percent: int):
     """Pairs of texts whose sets link, compared exactly."""
 
@@ -229,7 +252,7 @@ def _picked(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """The texts of ``ids``, without sending all texts over the network.
 
     A table of one bit for each remainder of the ids goes to every task and
-    drops most other rows where they are read; the join is exact.
+    drops most other rows where they are read. Some others may stay.
     """
     place = F.expr(f"pmod(doc_id, {PICKED})")
     wanted = ids.select(place.alias("at")).groupBy(F.expr("bitmap_bucket_number(at)").alias("bucket"))
@@ -243,14 +266,13 @@ def _picked(texts: DataFrame, ids: DataFrame) -> DataFrame:
         rows = np.where(bucket > 0, bucket - 1, PICKED // 32768)
         return pd.Series((shared.value[rows, at // 8] >> (at % 8)) & 1 == 1)
 
-    near = texts.where(maybe(F.bitmap_bucket_number(place), F.bitmap_bit_position(place)))
-    return near.join(ids, "doc_id", "left_semi")
+    return texts.where(maybe(F.bitmap_bucket_number(place), F.bitmap_bit_position(place)))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) that link; each pair's texts meet in one row."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    involved = keep(_picked(texts, ids), "texts")
+    involved = _picked(texts, ids)
     right = pairs.join(involved.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     both = right.join(involved.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_linked(width, percent), "a bigint, b bigint")
@@ -288,13 +310,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     levels = spark.sparkContext.broadcast(_commonness(first))
     entries = texts.mapInArrow(_entries(width, percent, light_boundary(percent), levels), "key bigint, doc_id bigint, n int, lacks int")
-    pivots = (
-        entries.groupBy("key")
-        .agg(F.count("*").alias("held"), F.min(F.struct("lacks", F.xxhash64("doc_id"), "doc_id", "n")).alias("pivot"))
-        .where("held > 1")
-        .select("key", "held", F.col("pivot.doc_id").alias("a"), F.col("pivot.n").alias("n_a"), F.col("pivot.lacks").alias("lacks_a"))
-    )
-    lists = keep(entries.select("key", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("lacks").alias("lacks_b")).join(pivots, "key"), "lists")
+    ordered = entries.repartition("key").sortWithinPartitions("key", "lacks", F.xxhash64("doc_id"), "doc_id")
+    columns = "key bigint, b bigint, n_b bigint, lacks_b bigint, a bigint, n_a bigint, lacks_a bigint, place bigint"
+    lists = keep(ordered.mapInArrow(_lists, columns), "lists")
     bits = first.where("digest IS NOT NULL").select("doc_id", "bits").dropDuplicates(["doc_id"])
     stars = lists.where("a <> b").where(_may_link(percent)).select("a", "b", "n_a", "n_b").distinct()
     for x in ("a", "b"):
@@ -305,11 +323,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     part = connected_components(links)
     still = (
-        lists.where("held > 2").select("key", F.col("b").alias("id"), F.col("n_b").alias("n"), F.col("lacks_b").alias("lacks"))
+        lists.select("key", "place", F.col("b").alias("id"), F.col("n_b").alias("n"), F.col("lacks_b").alias("lacks"))
         .join(part, "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
-    mixed = still.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    mixed = still.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("place").alias("last"))
+    mixed = mixed.where("low < high AND last > 1")
     still = keep(still.join(mixed.select("key"), "key"), "open")
     ordered = F.sort_array(F.collect_list(F.struct("lacks", "key"))).getField("key")
     first_keys = still.groupBy("id").agg(F.slice(ordered, 1, FIRST_KEYS).alias("first"))

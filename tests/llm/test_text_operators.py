@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -71,15 +72,25 @@ def test_set_join_equals_all_pairs(spark, width, percent):
     assert len({find(i) for i in sets}) < len(sets)
 
 
-def test_fine_parity_never_overstates_a_difference():
+def test_fine_parity_never_overstates_a_difference(spark):
     rng = np.random.default_rng(2)
-    for size in (1, 90, 700, 5000):
+    rows = []
+    for size in (1, 90, 127, 700, 5000):
         base = rng.integers(0, 1 << 63, size, dtype=np.uint64)
-        for changed in (0, size // 9, size // 2):
-            other = np.concatenate([base[changed:], rng.integers(0, 1 << 63, changed * 3, dtype=np.uint64)])
-            true = 4 * changed
-            found = jaccard_join.least_difference(jaccard_join.fine_parity(base), jaccard_join.fine_parity(other))
-            assert found <= true and (true - found) % 2 == 0 and found >= 0.6 * true
+        for gone, new in ((0, 0), (size // 9, size // 8), (size // 5, size // 5)):
+            other = np.concatenate([base[gone:], rng.integers(0, 1 << 63, new, dtype=np.uint64)])
+            rows.append((gone + new, jaccard_join.fine_parity(base).tolist(), jaccard_join.fine_parity(other).tolist()))
+    pairs = spark.createDataFrame(rows, "true int, a array<bigint>, b array<bigint>")
+    for true, found in pairs.select("true", F.expr(jaccard_join.least_difference("a", "b"))).collect():
+        assert 0.6 * true <= found <= true and (true - found) % 2 == 0
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 50])
+def test_lists_of_entries_in_batches(size):
+    keys = [1, 2, 2, 3, 4, 4, 4, 4, 4, 4, 5, 6, 6, 6]
+    table = pa.table({"key": keys, "doc_id": range(14), "n": [9] * 14, "lacks": range(14)})
+    got = sorted((r["key"], r["b"], r["a"], r["place"]) for out in jaccard_join._lists(iter(table.to_batches(size))) for r in out.to_pylist())
+    assert got == [(k, i, keys.index(k), i - keys.index(k)) for i, k in enumerate(keys) if keys.count(k) > 1]
 
 
 def test_tokens_equal_the_library_and_decode_back(spark):
