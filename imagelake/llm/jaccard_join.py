@@ -200,29 +200,30 @@ def _entries(width: int, percent: int, boundary: int, levels):
 def _lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Entries of the lists that hold several sets, each with its list's first entry, the pivot.
 
-    Entries come ordered by key; ``place`` counts them from the pivot's 0. A
-    list may go on over any number of batches: only its pivot is remembered.
+    Entries come ordered by key; ``place`` counts them from the pivot. The first
+    two entries of a list with three or more are there once more, at place 0. A
+    list may go on over any number of batches: only its first two are remembered.
     """
     names = ("key", "doc_id", "n", "lacks")
-    pivot, seen = [np.zeros(0, np.int64)] * 4, 0
+    begun, seen = [np.zeros(0, np.int64)] * 4, 0
     for batch in batches:
-        rows = [np.concatenate([old, batch.column(name).to_numpy().astype(np.int64)]) for old, name in zip(pivot, names, strict=True)]
-        at = np.arange(len(rows[0]))
+        rows = [np.concatenate([old, batch.column(name).to_numpy().astype(np.int64)]) for old, name in zip(begun, names, strict=True)]
+        old, at = len(begun[0]), np.arange(len(rows[0]))
         starts = np.concatenate(([True], rows[0][1:] != rows[0][:-1]))[: len(at)]
         first = np.maximum.accumulate(np.where(starts, at, 0))
         place = at - first
-        if seen:  # row 0 is the pivot of a list that began before, of which more was seen
-            place[(first == 0) & (at > 0)] += seen - 1
-        later = np.flatnonzero(at != first)
-        pivots = first[later[place[later] == 1]]  # a pivot follows once a second entry is there
-        out = np.concatenate([pivots, later])
+        place[(first == 0) & (at >= old)] += seen - old
+        new = np.flatnonzero((at != first) & (at >= old))
+        third = first[new[place[new] == 2]]
+        out = np.concatenate([third, third + 1, new])
         yield pa.RecordBatch.from_arrays(
             [pa.array(rows[0][out]), *[pa.array(c[out]) for c in rows[1:]], *[pa.array(c[first[out]]) for c in rows[1:]],
-             pa.array(np.concatenate([np.zeros(len(pivots), np.int64), place[later]]))],
+             pa.array(np.concatenate([np.zeros(2 * len(third), np.int64), place[new]]))],
             names=["key", "b", "n_b", "lacks_b", "a", "n_a", "lacks_a", "place"],
         )
         if len(at):
-            pivot, seen = [c[first[-1] : first[-1] + 1] for c in rows], int(place[-1]) + 1
+            seen = int(place[-1]) + 1
+            begun = [c[first[-1] : first[-1] + min(seen, 2)] for c in rows]
 
 
 def _linked(width: int, percent: int):
@@ -314,7 +315,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     columns = "key bigint, b bigint, n_b bigint, lacks_b bigint, a bigint, n_a bigint, lacks_a bigint, place bigint"
     lists = keep(ordered.mapInArrow(_lists, columns), "lists")
     bits = first.where("digest IS NOT NULL").select("doc_id", "bits").dropDuplicates(["doc_id"])
-    stars = lists.where("a <> b").where(_may_link(percent)).select("a", "b", "n_a", "n_b").distinct()
+    stars = lists.where("place > 0").where(_may_link(percent)).select("a", "b", "n_a", "n_b").distinct()
     for x in ("a", "b"):
         stars = stars.join(bits.select(F.col("doc_id").alias(x), F.col("bits").alias(f"bits_{x}")), x)
     stars = stars.where(_few_bits_differ(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -323,12 +324,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     part = connected_components(links)
     still = (
-        lists.select("key", "place", F.col("b").alias("id"), F.col("n_b").alias("n"), F.col("lacks_b").alias("lacks"))
+        lists.where("place <> 1").select("key", F.col("b").alias("id"), F.col("n_b").alias("n"), F.col("lacks_b").alias("lacks"))
         .join(part, "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
-    mixed = still.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("place").alias("last"))
-    mixed = mixed.where("low < high AND last > 1")
+    mixed = still.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     still = keep(still.join(mixed.select("key"), "key"), "open")
     ordered = F.sort_array(F.collect_list(F.struct("lacks", "key"))).getField("key")
     first_keys = still.groupBy("id").agg(F.slice(ordered, 1, FIRST_KEYS).alias("first"))

@@ -90,7 +90,9 @@ def test_lists_of_entries_in_batches(size):
     keys = [1, 2, 2, 3, 4, 4, 4, 4, 4, 4, 5, 6, 6, 6]
     table = pa.table({"key": keys, "doc_id": range(14), "n": [9] * 14, "lacks": range(14)})
     got = sorted((r["key"], r["b"], r["a"], r["place"]) for out in jaccard_join._lists(iter(table.to_batches(size))) for r in out.to_pylist())
-    assert got == [(k, i, keys.index(k), i - keys.index(k)) for i, k in enumerate(keys) if keys.count(k) > 1]
+    first = keys.index
+    want = [(k, i, first(k), i - first(k)) for i, k in enumerate(keys) if i > first(k)]
+    assert got == sorted(want + [(k, first(k) + i, first(k), 0) for k in set(keys) if keys.count(k) > 2 for i in (0, 1)])
 
 
 def test_tokens_equal_the_library_and_decode_back(spark):
