@@ -29,7 +29,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -252,22 +251,15 @@ def _linked(width: int, percent: int):
 def _picked(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """The texts of ``ids``, without sending all texts over the network.
 
-    A table of one bit for each remainder of the ids goes to every task and
-    drops most other rows where they are read. Some others may stay.
+    One bit for each remainder of the ids goes to every task, a table of fixed
+    size, and drops most other rows where they are read. Some others may stay.
     """
     place = F.expr(f"pmod(doc_id, {PICKED})")
     wanted = ids.select(place.alias("at")).groupBy(F.expr("bitmap_bucket_number(at)").alias("bucket"))
-    table = np.zeros((PICKED // 32768 + 1, 4096), np.uint8)
-    for row in wanted.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(at))").alias("bits")).collect():
-        table[row.bucket - 1 if row.bucket else PICKED // 32768] = np.frombuffer(row.bits, np.uint8)
-    shared = texts.sparkSession.sparkContext.broadcast(table)
-
-    @F.pandas_udf("boolean")
-    def maybe(bucket: pd.Series, at: pd.Series) -> pd.Series:
-        rows = np.where(bucket > 0, bucket - 1, PICKED // 32768)
-        return pd.Series((shared.value[rows, at // 8] >> (at % 8)) & 1 == 1)
-
-    return texts.where(maybe(F.bitmap_bucket_number(place), F.bitmap_bit_position(place)))
+    wanted = wanted.agg(F.expr("bitmap_construct_agg(bitmap_bit_position(at))").alias("wanted"))  # at most PICKED bits
+    placed = texts.withColumn("bucket", F.bitmap_bucket_number(place)).withColumn("at", F.bitmap_bit_position(place))
+    octet = "CAST(conv(hex(substring(wanted, CAST(at DIV 8 AS int) + 1, 1)), 16, 10) AS bigint)"
+    return placed.join(F.broadcast(wanted), "bucket").where(f"getbit({octet}, CAST(at % 8 AS int)) = 1").select(texts.columns)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
