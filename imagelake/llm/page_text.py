@@ -1,11 +1,11 @@
 """Main text of web pages, with the parts that a site repeats on its pages removed.
 
-Every element outside of running text is hashed with all it contains. Spark
-counts on how many pages of a host, with different articles, each hash occurs;
-elements that recur on several are the site's template and are deleted. Elements
-whose name or class says what they are (menus, footers, forms, adverts,
-comments and the like) go on every page, also on sites with few pages.
-Everything else stays, in page order.
+Every element outside of running text is hashed with all it contains, from the
+hashes of the elements in it. Spark counts on how many pages of a host, with
+different articles, each hash occurs; elements that recur on several are the
+site's template and are deleted. Menus, footers, forms, adverts, comments and the
+like often differ from page to page, so elements whose name or class says that
+they are one go even if they do not recur. Everything else stays, in page order.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from imagelake.llm.tables import keep, read_pages
 
 #: An element is part of the template if it recurs on this many different pages of its host.
 LEAST_PAGES = 5
-#: Running text of fewer characters recurs by chance on large hosts, so it must also be on this share of the host's pages.
-SHORT, LEAST_SHARE = 60, 0.2
+#: Running text of fewer characters recurs by chance, so it goes only with an element around it.
+SHORT = 60
 #: Parts that a recurring element's pages are dealt into, so that a menu on all pages of a large host is not one task's work.
 DEALT = 16
 
@@ -59,11 +59,12 @@ _PARTS = _REPLIES | frozenset(
 
 
 class _Element:
-    __slots__ = ("name", "start", "dropped", "inside", "hints", "holds", "block", "seen")
+    __slots__ = ("name", "dropped", "inside", "hints", "holds", "block", "seen", "chars", "digest")
 
-    def __init__(self, name: str, start: int, dropped: bool, inside: bool, hints: frozenset[str], block: int, seen: int) -> None:
-        self.name, self.start, self.dropped, self.inside = name, start, dropped, inside
-        self.hints, self.holds, self.block, self.seen = hints, False, block, seen
+    def __init__(self, name: str, dropped: bool, inside: bool, hints: frozenset[str], block: int, seen: int, chars: int, tag: str) -> None:
+        self.name, self.dropped, self.inside = name, dropped, inside
+        self.hints, self.holds, self.block, self.seen, self.chars = hints, False, block, seen, chars
+        self.digest = hashlib.blake2b(tag.encode(), digest_size=8)
 
 
 def _hints(name: str, more: str, inside: bool) -> tuple[frozenset[str], bool]:
@@ -85,62 +86,73 @@ def _hints(name: str, more: str, inside: bool) -> tuple[frozenset[str], bool]:
     return _PARTS & words, main
 
 
-def _hash(part: str) -> int:
-    return int.from_bytes(hashlib.blake2b(part.encode(), digest_size=8).digest(), "little", signed=True)
+def _number(digest: bytes) -> int:
+    return int.from_bytes(digest, "little", signed=True)
 
 
-def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, dict[int, bool], int]:
+def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, set[int], int]:
     """``(main text, elements that may be template, hash of the article)`` of one page.
 
-    The elements are hashes, each with whether it is short running text. The
+    The elements are hashes, those of parts that go by their name among them. The
     text is all that is neither template nor named as another part. Running
-    text inside an article is never template, however often it recurs. The
+    text inside an article is never template, however often it recurs, and no
+    class takes words out of the middle of a paragraph. The
     article is told by its two longest blocks, which stay the same where a
     site shows it at several addresses with other parts around it.
     """
     stack: list[_Element] = []
     blocks: list[tuple[str, bool]] = []  # text, and whether it is inside an article or main part
     pending: list[str] = []
-    found: list[tuple[int, bool]] = []
+    found: list[int] = []
     unsure: list[tuple[int, int, bool]] = []  # named as another part, but with an article inside
-    articles = 0
+    articles = chars = 0
 
     def flush(inside: bool) -> None:
+        nonlocal chars
         if pending:
             text = " ".join(markup.unescape("".join(pending)).split())
             pending.clear()
             if text:
                 blocks.append((text, inside))
+                chars += len(text)
 
     def blank(start: int, end: int) -> None:
         blocks[start:end] = [("", False)] * (end - start)
 
-    def close(to: int, end: int) -> None:
+    def close(to: int) -> None:
         while len(stack) > to:
             element = stack.pop()
+            digest = element.digest.digest()
+            if stack:
+                stack[-1].digest.update(digest)
             if element.name in _BLOCKS or element.hints:
                 flush(element.inside)
             if element.dropped:
+                if element.name != "head" and not (stack and stack[-1].dropped):
+                    found.append(_number(digest))
                 continue
             if element.hints and not element.holds:
                 blank(element.block, len(blocks))
-                del found[element.seen :]
+                found[element.seen :] = [_number(digest)]
                 continue
             if element.hints:
                 unsure.append((element.block, len(blocks), not _REPLIES.isdisjoint(element.hints)))
             if element.name in _BOXES or (element.name in _PROSE and not element.inside):
-                value = _hash(html[element.start : end])
-                short = (element.name in _PROSE or element.inside) and sum(len(text) for text, _ in blocks[element.block :]) < SHORT
-                found.append((value, short))
-                if value in template:
+                if (element.name in _PROSE or element.inside) and chars - element.chars < SHORT:
+                    continue
+                found.append(_number(digest))
+                if found[-1] in template:
                     blank(element.block, len(blocks))
 
     at = 0
     while True:
         tag = _TAG.search(html, at)
         upto = tag.start() if tag else len(html)
-        if upto > at and not (stack and stack[-1].dropped):
-            pending.append(html[at:upto])
+        if upto > at:
+            if stack:
+                stack[-1].digest.update(html[at:upto].encode())
+            if not (stack and stack[-1].dropped):
+                pending.append(html[at:upto])
         if not tag:
             break
         at = tag.end()
@@ -150,10 +162,13 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, d
         if tag["end"]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].name == name), None)
             if depth is not None:
-                close(depth, at)
+                close(depth)
             continue
+        if name in _RAW or name in _VOID:
+            at = _RAW[name].search(html, at).end() if name in _RAW else at
+            if stack:
+                stack[-1].digest.update(html[tag.start() : at].encode())
         if name in _RAW:
-            at = _RAW[name].search(html, at).end()
             continue
         if name in ("br", "td", "th"):
             pending.append(" ")
@@ -166,7 +181,7 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, d
             ends = "p" if name not in ("li", "tr", "dd", "dt") else name
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth].name == ends:
-                    close(depth, tag.start())
+                    close(depth)
                     break
                 if stack[depth].name in _BLOCKS:
                     break
@@ -178,10 +193,10 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, d
             hints, role = _hints(name, tag["more"], inside)
             main = main or role
             if hints and name in _INLINE:
-                dropped, hints = True, frozenset()
+                dropped, hints = not any(element.name in _PROSE for element in stack), frozenset()
         if name in _BLOCKS or hints:
             flush(inside)
-        stack.append(_Element(name, tag.start(), dropped, inside or name == "article" or main, hints, len(blocks), len(found)))
+        stack.append(_Element(name, dropped, inside or name == "article" or main, hints, len(blocks), len(found), chars, tag[0]))
         if main and not dropped:
             for element in stack:
                 element.hints = frozenset()
@@ -190,31 +205,28 @@ def read_page(html: str, template: frozenset[int] = frozenset()) -> tuple[str, d
             for element in named:
                 element.holds = True
             articles += not named
-    close(0, len(html))
+    close(0)
     flush(False)
     for start, end, replies in unsure:
         if articles or (replies and any(text for text, _ in blocks[:start] + blocks[end:])):
             blank(start, end)
     texts = [text for text, _ in blocks if text]
     longest = sorted([text for text, inside in blocks if text and inside] or texts, key=lambda text: (-len(text), text))[:2]
-    return "\n\n".join(texts), dict(found), _hash("\n\n".join(longest))
+    return "\n\n".join(texts), set(found), _number(hashlib.blake2b("\n\n".join(longest).encode(), digest_size=8).digest())
 
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        places, hashes, short, articles = [], [], [], []
+        places, hashes, articles = [], [], []
         for place, html in enumerate(batch.column("html").to_pylist()):
             _, found, article = read_page(html or "")
-            found = {0: False} | found  # 0 counts the page itself
             places += [place] * len(found)
-            hashes += found.keys()
-            short += found.values()
+            hashes += found
             articles += [article] * len(found)
         rows = pa.array(places, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("host").take(rows), batch.column("page").take(rows), pa.array(hashes, pa.int64()), pa.array(short, pa.bool_()),
-             pa.array(articles, pa.int64())],
-            names=["host", "page", "element", "short", "article"],
+            [batch.column("host").take(rows), batch.column("page").take(rows), pa.array(hashes, pa.int64()), pa.array(articles, pa.int64())],
+            names=["host", "page", "element", "article"],
         )
 
 
@@ -229,7 +241,7 @@ def _host(url: str):
     return F.lower(F.coalesce(F.regexp_extract(url, r"://([^/?#]*)", 1), F.lit("")))
 
 
-def page_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+def page_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``(host, page, template)`` for each of ``pages`` (host, page, html) with recurring elements.
 
     ``template`` is the array of the hashes of that page's own recurring
@@ -237,14 +249,12 @@ def page_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share
     article count once, so an article that a site shows at many addresses
     does not become template.
     """
-    elements = "host string, page bigint, element bigint, short boolean, article bigint"
+    elements = "host string, page bigint, element bigint, article bigint"
     seen = keep(pages.select("host", "page", "html").mapInArrow(_elements, elements).distinct(), "elements")
-    counts = seen.select("host", "element", "short", "article").distinct().groupBy("host", "element", "short").agg(F.count("*").alias("pages"))
-    counts = keep(counts.where(f"element = 0 OR pages >= {int(least_pages)}"), "counts")
-    hosts = counts.where("element = 0").select("host", F.col("pages").alias("all_pages"))
-    recurring = counts.where("element <> 0").join(hosts, "host").where(~F.col("short") | (F.col("pages") >= least_share * F.col("all_pages")))
+    counts = seen.select("host", "element", "article").distinct().groupBy("host", "element").agg(F.count("*").alias("pages"))
+    recurring = keep(counts.where(F.col("pages") >= least_pages).select("host", "element"), "recurring")
     dealt = recurring.select("host", "element", F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))).alias("part"))
-    own = seen.where("element <> 0").select("host", "page", "element", F.expr(f"CAST(pmod(page, {DEALT}) AS int)").alias("part"))
+    own = seen.select("host", "page", "element", F.expr(f"CAST(pmod(page, {DEALT}) AS int)").alias("part"))
     return own.join(dealt, ["host", "element", "part"]).groupBy("host", "page").agg(F.collect_set("element").alias("template"))
 
 

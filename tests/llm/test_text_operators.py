@@ -29,6 +29,14 @@ def documents(spark, rows):
 ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "one"), (4, "one"), (5, "é 漢字 !?"), (6, "a" * 5000), (-7, "b c " * 3000)]
 
 
+WORDS = {
+    "en": "the of and to in is that it for was with on as are by this be at from or".split(),
+    "de": "der die das und den von zu mit sich des auf für ist im dem nicht ein eine als auch".split(),
+    "fr": "le la les de des du et en un une que qui dans pour par sur est pas au avec".split(),
+    "es": "el los las del y por con para se no es su al lo como más o pero sus fue".split(),
+}
+
+
 def words_of(text):
     return (text or "").encode().lower().split()
 
@@ -160,7 +168,7 @@ def test_languages_are_told_apart_on_texts_held_out(spark):
     rows = []
     for i in range(240):
         lang = ("en", "de", "fr", "es")[i % 4]
-        rows.append((i, " ".join(rng.choice(quality.COMMON_WORDS[lang]) for _ in range(30)), lang))
+        rows.append((i, " ".join(rng.choice(WORDS[lang]) for _ in range(30)), lang))
     model = languages.fit_languages(documents(spark, rows[:160] + [(500, None, "en"), (501, "x", None)]))
     got = {r.doc_id: r for r in languages.predict_languages(documents(spark, rows[160:] + [(900, None), (901, "12 !"), (902, "")]), model).collect()}
     assert sum(got[i].lang_pred == lang for i, _, lang in rows[160:]) >= 76
@@ -220,7 +228,7 @@ def test_winnowing_keeps_its_guarantee(spark):
 
 
 def test_quality_counts_equal_brute_force(spark):
-    rows = ODD + [(40, "a b c a b c\nx y\nx y\n \n" + prose(4, 80)), (41, "go go go go " * 30), (42, "## $$ " * 60 + prose(5, 80)), (43, " ".join(quality.COMMON_WORDS["en"] * 4), "en")]
+    rows = ODD + [(40, "a b c a b c\nx y\nx y\n \n" + prose(4, 80)), (41, "go go go go " * 30), (42, "## $$ " * 60 + prose(5, 80)), (43, " ".join(WORDS["en"] * 4), "en")]
     for r in quality.judge_quality(documents(spark, rows)).collect():
         text = dict((i, t) for i, t, *_ in rows)[r.doc_id] or ""
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -233,6 +241,39 @@ def test_quality_counts_equal_brute_force(spark):
         assert r.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words)) and not (r.base_failed and r.kept)
 
 
+def shannon_distance(p, q):
+    """Jensen-Shannon distance of two lists of counts, by its definition."""
+    p, q = np.array(p) / sum(p), np.array(q) / sum(q)
+    middle = (p + q) / 2
+    return math.sqrt(max(sum(np.sum(x[x > 0] * np.log2(x[x > 0] / middle[x > 0])) for x in (p, q)) / 2, 0))
+
+
+def test_quality_distances_equal_their_definition_and_reject_garbage(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choice(WORDS[lang] + ["Haus", "7", "tree,"]) for _ in range(150)), lang) for i, lang in enumerate(["en", "de", "fr"] * 10)]
+    rows += [(100 + i, " ".join("".join(rng.choices("bcdfgklmprst", k=6)) for _ in range(150)), None) for i in range(5)]  # made-up garbage
+    docs = documents(spark, rows)
+    got = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
+    assert all(got[i].kept == (i < 100) for i in got) and not any(r.base_failed for r in got.values())
+
+    top = {lang: Counter(w for _, t, l in rows if l == lang for w in t.lower().split()) for lang in ("en", "de", "fr")}
+    bins = quality.common_words(docs, 5)
+    assert set(bins) == {w for c in top.values() for w, _ in sorted(((w, n) for w, n in c.items() if w.isalpha()), key=lambda x: (-x[1], x[0]))[:5]}
+    bins = quality.common_words(docs)
+
+    def histograms(texts):
+        words, text = Counter(w for t in texts for w in t.lower().split()), "".join("".join(t.split()) for t in texts)
+        kinds = [sum(map(str.isupper, text)), sum(map(str.isdigit, text)), sum(not c.isalnum() for c in text)]
+        return kinds + [len(text) - sum(kinds)], [words[w] for w in bins] + [sum(n for w, n in words.items() if w not in bins)]
+
+    languages_of = [histograms([t for _, t, l in rows if l == lang]) for lang in top]
+    for i, text, _ in rows:
+        own = histograms([text])
+        nearest = min(([shannon_distance(a, b) for a, b in zip(own, other)] for other in languages_of), key=lambda d: d[0] ** 2 + d[1] ** 2)
+        assert (got[i].class_distance, got[i].word_distance) == pytest.approx(nearest, abs=1e-6)
+    assert quality.judge_quality(documents(spark, [])).count() == 0
+
+
 def test_url_rules_match_by_host_and_path(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("example.com", "/en/ab", "allow"), ("net", "", "block")]
     urls = ["http://EXAMPLE.com/en/x?q", "https://a.example.com/en/abc", "http://badexample.com/en/", "http://x.net", "http://x.org/", "nothing", None, "http://example.com", "ftp://u.net?x/y"]
@@ -259,7 +300,8 @@ def test_page_text_without_the_site_template(spark):
     ('<div class="sidebar"><main><p>A</p></main></div><div class="menu">M</div>', "A"),
     ('<div class="widget"><article><p>A</p></article></div>', "A"),
     ('<article><p>A</p></article><div id="comments"><article class="comment"><p>C</p></article></div><div class="sidebar"><article>S</article></div>', "A"),
-    ('<p>A <span class="share">S</span>b</p><div role="navigation">N</div>', "A b"),
+    ('<div>A <span class="share">S</span>b</div><div role="navigation">N</div>', "A b"),
+    ('<p>Open the <span class="menu">File</span> menu and <b class="search">search</b> it</p>', "Open the File menu and search it"),
 ])
 def test_names_of_page_parts_drop_no_article(html, text):
     assert page_text.read_page(html)[0] == text
@@ -285,6 +327,25 @@ def test_template_of_one_section_of_a_large_site(spark):
     assert all(got[300 + i] == f"Question {i}\n\nYes." for i in range(9))
 
 
+def test_recurring_elements_equal_a_count_of_articles(spark):
+    advert = '<div class="ad"><p>Advert {}</p></div>'
+    rows = [(f"h{i % 2}", i, f"<div><p>Article number {i // 4}</p></div>{advert.format(i % 3)}<section>Order the printed edition of this paper at our desk today, or by letter.</section>") for i in range(48)]
+    pages = spark.createDataFrame(rows, "host string, page bigint, html string")
+    articles = {}
+    for host, _, html in rows:
+        _, elements, article = page_text.read_page(html)
+        for element in elements:
+            articles.setdefault((host, element), set()).add(article)
+    expected = {(host, page): {e for e in page_text.read_page(html)[1] if len(articles[host, e]) >= 5} for host, page, html in rows}
+    assert {(r.host, r.page): set(r.template) for r in page_text.page_templates(pages).collect()} == {k: v for k, v in expected.items() if v}
+    assert all(len(v) == 2 for v in expected.values())  # the advert, though its class names it, and the notice
+    assert page_text.extract_text(spark.createDataFrame([], "page_id int, url string, html string")).count() == 0
+
+
+def test_deeply_nested_page_keeps_its_text():
+    assert page_text.read_page("<div>a " * 3000 + "word " * 150_000 + "</div>" * 3000)[0].count("word") == 150_000
+
+
 def test_pipeline_stages_return_documents_until_the_last(spark):
     columns = "doc_id bigint, text string, lang string, source string, n_chars bigint"
     rows = [(i, prose(i // 2, 60), "en" if i % 3 else None, "s" if i % 2 else None, 5) for i in range(40)] + [(90, None, "en", "s", 0), (91, "", None, "s", 0)]
