@@ -4,7 +4,8 @@ Every run of ``GRAM`` units of a text is hashed, and of every ``WINDOW`` runs
 in a row the smallest hash is kept with its position, the rightmost one on a
 tie. Any passage of ``GRAM + WINDOW - 1`` units that two texts share therefore
 gives both at least one common hash. A unit is a word, or a piece of 16
-characters of a longer one, so texts without spaces have units too.
+characters of a longer one. In scripts written without spaces every character is
+a unit, so that a passage has the same units wherever it stands.
 
 All of it is SQL over arrays and runs inside the JVM.
 """
@@ -21,6 +22,11 @@ GRAM = 5
 #: Runs that share one kept hash; a power of two.
 WINDOW = 8
 
+#: Scripts written without spaces between words, as a part of a character class.
+UNSPACED = "".join(rf"\\p{{Is{script}}}" for script in "Han Hiragana Katakana Thai Lao Khmer Myanmar Tibetan".split())
+#: Units of a text.
+UNIT = rf"[^\\x20\\x09-\\x0D{UNSPACED}]{{1,16}}|[{UNSPACED}]"
+
 #: A kept hash and its position share one number: the hash above, the position counted down below,
 #: so that the least number is the smallest hash and the rightmost of equal ones.
 _LAST = (1 << 31) - 1
@@ -45,7 +51,7 @@ def winnow(text: str) -> Column:
     for name, value in reversed(steps):
         body = let(name, value, body)
     body = f"if(size(u) = 0, array(), {let('r', runs, body)})"
-    units = f"transform(regexp_extract_all(lower(coalesce({text}, '')), '[^\\\\x20\\\\x09-\\\\x0D]{{1,16}}', 0), w -> xxhash64(w))"
+    units = f"transform(regexp_extract_all(lower(coalesce({text}, '')), '{UNIT}', 0), w -> xxhash64(w))"
     return F.expr(let("u", units, body))
 
 

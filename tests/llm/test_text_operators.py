@@ -227,6 +227,15 @@ def test_winnowing_keeps_its_guarantee(spark):
     assert fingerprints.edited_fingerprints(documents(spark, [])).count() == 0
 
 
+def test_shifted_copies_without_spaces_share_fingerprints(spark):
+    rng = random.Random(5)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(3000))  # made-up characters in a row
+    rows = documents(spark, [(1, text), (2, "新" + text), (3, text[::-1])])
+    kept = {r.doc_id: r.kept for r in rows.select("doc_id", fingerprints.winnow("text").alias("kept")).collect()}
+    hashes = {i: {k >> 31 for k in numbers} for i, numbers in kept.items()}
+    assert len(hashes[1] & hashes[2]) >= 0.99 * len(hashes[1]) > 500 and not hashes[1] & hashes[3]
+
+
 def test_quality_counts_equal_brute_force(spark):
     rows = ODD + [(40, "a b c a b c\nx y\nx y\n \n" + prose(4, 80)), (41, "go go go go " * 30), (42, "## $$ " * 60 + prose(5, 80)), (43, " ".join(WORDS["en"] * 4), "en")]
     for r in quality.judge_quality(documents(spark, rows)).collect():
