@@ -97,10 +97,10 @@ class PicturePreprocessor(Transformer, HasInputCol, HasOutputCol, DefaultParamsR
     def _transform(self, dataset: DataFrame) -> DataFrame:
         image = F.col(self.getInputCol())
         data = F.when((image.height > 0) & (image.width > 0), image.data)
-        gray = udfs.grayscale_udf(image.height, image.width, image.nChannels, data)
-        pixels = udfs.normalize_udf(udfs.resize_gray_udf(gray.height, gray.width, gray.gray))
+        gray = dataset.withColumn("_g", udfs.grayscale_udf(image.height, image.width, image.nChannels, data))
+        pixels = udfs.normalize_udf(udfs.resize_gray_udf("_g.height", "_g.width", "_g.gray"))
         zeros = F.array_repeat(F.lit(0.0).cast("float"), udfs.N_PIXELS)
-        return dataset.withColumn(self.getOutputCol(), F.coalesce(pixels, zeros))
+        return gray.withColumn(self.getOutputCol(), F.coalesce(pixels, zeros)).drop("_g")
 
 
 class ArrayToVector(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):

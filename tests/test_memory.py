@@ -2,9 +2,32 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+
+from imagelake.functions import udfs
+from imagelake.operators import images as im
 from imagelake.sources import tables
 
 
+def test_pixels_leave_a_few_rows_at_a_time():
+    batch = pa.array([bytes(4)] * 1000 + [None], pa.binary())
+    sizes = [len(out) for out in udfs.normalize_udf.func(iter([batch, batch.slice(0, 0)]))]
+    assert sum(sizes) == 1001 and max(sizes) <= udfs.TOGETHER
+
+
+def test_large_pictures_leave_before_small_ones(monkeypatch):
+    monkeypatch.setattr(udfs, "_try_decode", lambda content: content and np.zeros((1000, 1000, 3), np.uint8))
+    sizes = [len(out) for out in udfs.decode_image_udf.func(iter([pa.array([b"x"] * 10 + [None], pa.binary())]))]
+    assert sum(sizes) == 11 and max(sizes) * 3_000_000 < udfs.DECODED_BYTES + 6_000_000
+
+
+def test_a_picture_is_decoded_once(spark):
+    rows = spark.createDataFrame([("a", b"x")], "path string, content binary")
+    plan = im.grayscale(im.decode(rows)).select("path", "height", "width", "gray")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("decode_image_udf(") == 1
+
+
 def test_wide_rows_are_read_a_few_at_a_time(spark, tables_001):
     tables.read_feature_store(spark, tables_001)
     assert int(spark.conf.get(tables.BATCH_SIZE)) <= tables.WIDE_ROWS
