@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from imagelake.functions.columns import SAMPLE_SEED, SPLIT_SEED, in_sample, in_training_part
+from imagelake.functions.udfs import in_pieces
 
 N_FEATURES = 4096
 
-# Rows of the partial covariance emitted per task are grouped in blocks of this many.
-GRAM_BLOCK_ROWS = 16
+# Rows of the partial covariance emitted per task are grouped in blocks of this many; products are taken for more of them at once.
+GRAM_BLOCK_ROWS, GRAM_PRODUCT_ROWS = 16, 256
 
 
 def with_width(df: DataFrame, n: int = N_FEATURES, col: str = "features") -> DataFrame:
@@ -113,7 +114,7 @@ def _partial_gram(width: int, col: str):
     """Per-task partial sums: row count, column sums and row blocks of X^T X from the diagonal on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((width, width), dtype=np.float64)
+        grams = {b: np.zeros((min(GRAM_PRODUCT_ROWS, width - b), width - b)) for b in range(0, width, GRAM_PRODUCT_ROWS)}
         sums = np.zeros(width, dtype=np.float64)
         n = 0
         for batch in batches:
@@ -121,20 +122,22 @@ def _partial_gram(width: int, col: str):
             if len(arr) == 0:
                 continue
             x = np.asarray(arr.flatten().to_numpy(zero_copy_only=False), dtype=np.float64).reshape(len(arr), width)
-            gram += x.T @ x
+            for b, gram in grams.items():
+                gram += x[:, b : b + len(gram)].T @ x[:, b:]
             sums += x.sum(axis=0)
             n += len(arr)
         if n == 0:
             return
-        blocks = list(range(0, width, GRAM_BLOCK_ROWS))
-        yield pa.RecordBatch.from_pydict(
-            {
-                "block": pa.array([b // GRAM_BLOCK_ROWS for b in blocks], pa.int32()),
-                "n": pa.array([n] * len(blocks), pa.int64()),
-                "sums": pa.array([sums.tobytes() if b == 0 else b"" for b in blocks], pa.binary()),
-                "gram": pa.array([gram[b : b + GRAM_BLOCK_ROWS, b:].tobytes() for b in blocks], pa.binary()),
-            }
-        )
+        for b, gram in grams.items():
+            for row in range(0, len(gram), GRAM_BLOCK_ROWS):
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "block": pa.array([(b + row) // GRAM_BLOCK_ROWS], pa.int32()),
+                        "n": pa.array([n], pa.int64()),
+                        "sums": pa.array([sums.tobytes() if b + row == 0 else b""], pa.binary()),
+                        "gram": pa.array([gram[row : row + GRAM_BLOCK_ROWS, row:].tobytes()], pa.binary()),
+                    }
+                )
 
     return run
 
@@ -143,11 +146,11 @@ def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the partials of each block as they stream in, holding one sum per block."""
     found: dict[int, list] = {}
     for batch in batches:
-        for r in batch.to_pylist():
-            total = found.setdefault(r["block"], [0, 0.0, 0.0])
-            total[0] += r["n"]
-            total[1] = total[1] + np.frombuffer(r["sums"], np.float64) if r["sums"] else total[1]
-            total[2] = total[2] + np.frombuffer(r["gram"], np.float64)
+        for block, n, sums, gram in zip(*[batch.column(name) for name in _GRAM_SCHEMA.names], strict=True):
+            total = found.setdefault(block.as_py(), [0, 0.0, 0.0])
+            total[0] += n.as_py()
+            total[1] = total[1] + np.frombuffer(sums.as_buffer(), np.float64) if sums.as_py() else total[1]
+            total[2] = total[2] + np.frombuffer(gram.as_buffer(), np.float64)
     for block, (n, sums, gram) in found.items():
         yield pa.RecordBatch.from_pydict(
             {"block": pa.array([block], pa.int32()), "n": pa.array([n], pa.int64()),
@@ -223,10 +226,9 @@ def project(df: DataFrame, fit: PcaFit, col: str = "features", out_col: str = "p
     width = fit.components.shape[0]
 
     @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    @in_pieces
     def project_udf(features: pa.Array) -> pa.Array:
         n = len(features)
-        if n == 0:
-            return pa.array([], type=pa.list_(pa.float64()))
         valid = np.asarray(features.is_valid())
         x = np.zeros((n, width), dtype=np.float64)
         if valid.any():

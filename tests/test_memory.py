@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from imagelake.functions import udfs
+from imagelake.operators import features as ft
 from imagelake.operators import images as im
 from imagelake.sources import tables
 
@@ -28,6 +29,17 @@ def test_a_picture_is_decoded_once(spark):
     assert plan.count("decode_image_udf(") == 1
 
 
+def test_partial_products_leave_one_block_at_a_time():
+    x = np.random.default_rng(1).random((7, 600))
+    batch = pa.RecordBatch.from_pydict({"x": pa.array(x.tolist())})
+    gram, parts = np.zeros((600, 600)), list(ft._partial_gram(600, "x")(iter([batch])))
+    for part in parts:
+        row = part.column("block")[0].as_py() * ft.GRAM_BLOCK_ROWS
+        block = np.frombuffer(part.column("gram")[0].as_py()).reshape(-1, 600 - row)
+        gram[row : row + len(block), row:] = block
+    assert np.allclose(np.triu(gram), np.triu(x.T @ x)) and all(part.num_rows == 1 for part in parts)
+
+
 def test_wide_rows_are_read_a_few_at_a_time(spark, tables_001):
     tables.read_feature_store(spark, tables_001)
     assert int(spark.conf.get(tables.BATCH_SIZE)) <= tables.WIDE_ROWS
