@@ -8,6 +8,8 @@ import pyarrow as pa
 from imagelake.functions import udfs
 from imagelake.operators import features as ft
 from imagelake.operators import images as im
+from imagelake.operators.caching import cached
+from imagelake.plans import selection
 from imagelake.sources import tables
 
 
@@ -43,3 +45,12 @@ def test_partial_products_leave_one_block_at_a_time():
 def test_wide_rows_are_read_a_few_at_a_time(spark, tables_001):
     tables.read_feature_store(spark, tables_001)
     assert int(spark.conf.get(tables.BATCH_SIZE)) <= tables.WIDE_ROWS
+
+
+def test_caches_leave_the_memory_to_the_fits(spark):
+    with cached(spark.range(9)) as rows:
+        assert rows.storageLevel.useDisk and not rows.storageLevel.useMemory
+
+
+def test_large_tables_are_fitted_one_at_a_time():
+    assert [selection.fits_together(n, 4) for n in (0, 1_000, 30_000, 10_000_000)] == [4, 4, 2, 1]
