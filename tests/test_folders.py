@@ -15,7 +15,7 @@ from imagelake.operators.projection import Projection
 from imagelake.plans import folders, training
 from imagelake.plans.images import image_preprocess
 from imagelake.sources import versioned
-from imagelake.sources.folders import list_files, read_named_pictures
+from imagelake.sources.folders import binary_files, list_files, read_named_pictures, read_pictures
 from imagelake.sources.tables import read_image_files
 
 DAY = datetime(2026, 6, 1, tzinfo=UTC).timestamp()
@@ -54,6 +54,22 @@ def test_listing_reads_no_file_and_periods_add_up(spark, folder):
     assert "GreaterThanOrEqual(length,10)" in plan and "LessThan(modificationTime" in plan and "content" not in plan
 
 
+def test_only_files_at_the_place_of_the_pattern_are_listed(spark, folder):
+    put(folder, "above.jpeg", b"x")
+    put(folder, "A/k=v/below.jpeg", b"x")
+    put(folder, "k=v/1.jpeg", b"x")
+    put(folder, "A/other.png", b"x")
+    listed, read = list_files(spark, f"{folder}/*/*.jpeg"), read_pictures(spark, f"{folder}/*/*.jpeg")
+    assert listed.count() == 14 == read.count() and listed.where("relative_path = 'k=v/1.jpeg'").count() == 1
+    assert list_files(spark, f"{folder}/{{A,k=v}}/*.jpeg").count() == 5
+
+
+def test_folders_are_listed_and_not_every_file_by_itself(spark, folder):
+    files = binary_files(spark, f"{folder}/*/*.jpeg")
+    plan = files._jdf.queryExecution().executedPlan().toString()
+    assert ".jpeg" not in plan.split("Location:")[1].split("PartitionFilters")[0]
+
+
 def test_packing_keeps_every_byte(spark, folder):
     want = {f"{c}/{n}": open(f"{folder}/{c}/{n}", "rb").read() for c in ("A", "a", "ñ [x]", "M+N %41 ") for n in os.listdir(f"{folder}/{c}") if n[0] != "."}
     for _ in range(2):
