@@ -28,9 +28,9 @@ STATES = 8
 #: Words with a symbol of their own; words whose counts every task has at hand; kinds of endings.
 SYMBOLS, AT_HAND, ENDINGS = 8_192, 262_144, 256
 END = SYMBOLS + ENDINGS
-#: Training starts on about this many texts of at most so many words, so the passes over all texts start from a formed model.
-FIRST_TEXTS, FIRST_WORDS, FIRST_ROUNDS = 1_500, 2_000, 15
-#: Passes over all training texts.
+#: Training starts by taking in all texts once, in this many parts, so the passes over all of them start from a formed model.
+PARTS = 16
+#: Passes over all training texts after that.
 ROUNDS = 2
 #: Words (padded) whose states are computed together.
 TOGETHER = 500_000
@@ -204,19 +204,32 @@ def _expected(model):
     return run
 
 
+def _all_counts(encoded: DataFrame, model: Model) -> np.ndarray | None:
+    """Baum-Welch counts of all ``encoded`` texts; None without any."""
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    sums = sum_arrays(encoded.mapInArrow(_expected(shared), "slice int, counts binary"), np.float64)
+    return np.stack([sums[state] for state in range(STATES)]) if sums else None
+
+
 def train(texts: DataFrame, vocabulary: Vocabulary, shared) -> Model:
-    """Fit the states on all ``texts`` (doc_id, text)."""
-    context = texts.sparkSession.sparkContext
+    """Fit the states on all ``texts`` (doc_id, text).
+
+    The first sweep is stepwise: each part of the texts moves the counts of
+    those before it, less and less, and the model with them.
+    """
     encoded = keep(texts.mapInArrow(_encoded(shared), "doc_id bigint, symbols binary"), "symbols")
-    some = encoded.where(F.expr(f"pmod(xxhash64(doc_id), {max(1, vocabulary.texts // FIRST_TEXTS)}) = 0 AND length(symbols) <= {2 * FIRST_WORDS}"))
-    first = [np.frombuffer(row.symbols, np.uint16) for row in some.select("symbols").collect()]
-    model = Model.first(vocabulary.shares)
-    for _ in range(FIRST_ROUNDS if first else 0):
-        model = Model.fitted(expected_counts(model, first), vocabulary.shares)
+    model, counts = Model.first(vocabulary.shares), None
+    for part in range(PARTS):
+        found = _all_counts(encoded.where(F.expr(f"pmod(xxhash64(doc_id), {PARTS}) = {part}")), model)
+        if found is not None and found.any():
+            found *= vocabulary.texts / found[:, 0].sum()  # as if all texts were like these
+            weight = (part + 2) ** -0.7
+            counts = found if counts is None else (1 - weight) * counts + weight * found
+            model = Model.fitted(counts, vocabulary.shares)
     for _ in range(ROUNDS):
-        sums = sum_arrays(encoded.mapInArrow(_expected(context.broadcast(model)), "slice int, counts binary"), np.float64)
-        if sums:
-            model = Model.fitted(np.stack([sums[state] for state in range(STATES)]), vocabulary.shares)
+        counts = _all_counts(encoded, model)
+        if counts is not None:
+            model = Model.fitted(counts, vocabulary.shares)
     return model
 
 

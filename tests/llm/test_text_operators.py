@@ -198,6 +198,15 @@ def test_single_word_scores_and_probabilities_add_up(spark):
     assert hidden_markov.score_texts(documents(spark, []), F.lit(False)).count() == 0
 
 
+def test_training_takes_in_every_text_before_the_last_passes(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "ROUNDS", 0)
+    texts = documents(spark, [(1, "b c " * 3000)]).selectExpr("doc_id", "cast(text as binary) AS text")
+    counts = texts.mapInArrow(hidden_markov._word_counts, "word bigint, ending int, n bigint")
+    vocabulary = hidden_markov.Vocabulary(counts, 1)
+    model = hidden_markov.train(texts, vocabulary, spark.sparkContext.broadcast(vocabulary))
+    assert np.abs(model.emits - hidden_markov.Model.first(vocabulary.shares).emits).max() > 0.01
+
+
 def test_forward_recursion_equals_the_sum_over_all_paths():
     model = hidden_markov.Model.first(np.full(hidden_markov.END + 1, 1 / (hidden_markov.END + 1)))
     text = np.array([3, 9, hidden_markov.END], np.uint16)
