@@ -26,7 +26,7 @@ from imagelake.operators import files as fs
 from imagelake.operators import images as im
 from imagelake.operators import labels as lb
 from imagelake.sources import locations
-from imagelake.sources.tables import IMAGE_FILES_SCHEMA, table_path
+from imagelake.sources.tables import IMAGE_FILES_SCHEMA, read_few_rows_together, table_path
 
 FEATURE_COLUMNS = ["path", "modificationTime", "length", "label_str", "features", "label"]
 FEATURE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, label_str STRING, features ARRAY<DOUBLE>, label DOUBLE"
@@ -133,6 +133,7 @@ def resumable_export(spark: SparkSession, files_path: str, work: str, unit_bytes
     the last unit is committed.
     """
     ship_package(spark)
+    read_few_rows_together(spark)
     _plan(spark, files_path, work, unit_bytes)
     unit_files = spark.read.parquet(f"{work}/unit_files").collect()
     by_unit: dict[int, list[str]] = {}

@@ -45,6 +45,7 @@ def test_partial_products_leave_one_block_at_a_time():
 def test_wide_rows_are_read_a_few_at_a_time(spark, tables_001):
     tables.read_feature_store(spark, tables_001)
     assert int(spark.conf.get(tables.BATCH_SIZE)) <= tables.WIDE_ROWS
+    assert int(spark.conf.get(tables.PYTHON_BATCH).removesuffix("b")) <= tables.PYTHON_BYTES
 
 
 def test_caches_leave_the_memory_to_the_fits(spark):
