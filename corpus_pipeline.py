@@ -17,24 +17,31 @@ from imagelake.llm.jaccard_join import similar_documents
 from imagelake.llm.languages import fit_languages, with_language
 from imagelake.llm.mixing import systematic_copies
 from imagelake.llm.tables import keep, read_documents
+from imagelake.sources.tables import hand_over_few_bytes
+
+
+def _prepare_python(spark: SparkSession) -> None:
+    """Ship the package to the Python workers, and hand them few texts at a time: they keep the memory for later stages."""
+    ship_package(spark)
+    hand_over_few_bytes(spark)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the predicted language into ``lang``; documents without text or letters go."""
-    ship_package(spark)
+    _prepare_python(spark)
     return with_language(docs, fit_languages(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group at five-word shingles and a similarity of 0.8."""
-    ship_package(spark)
+    _prepare_python(spark)
     copies = similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(keep(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret in the texts; all documents stay."""
-    ship_package(spark)
+    _prepare_python(spark)
     return redact(docs)
 
 
@@ -48,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document (little-endian unsigned 32-bit), their number, and a digest of the decoded text."""
-    ship_package(spark)
+    _prepare_python(spark)
     return encode_documents(docs, read_ranks(vocabulary_path())).select(
         "doc_id", F.expr("CAST(length(ids) DIV 4 AS bigint)").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )

@@ -171,8 +171,9 @@ def redact(docs: DataFrame) -> DataFrame:
         novelty = Novelty()
         for batch in batches:
             columns = list(batch.columns)
-            clean = [None if t is None else _without(t, find_secrets(t, novelty)) for t in columns[text].to_pylist()]
-            changed = [a != b for a, b in zip(columns[text].to_pylist(), clean, strict=True)]
+            texts = columns[text].to_pylist()
+            clean = [None if t is None else _without(t, find_secrets(t, novelty)) for t in texts]
+            changed = [a != b for a, b in zip(texts, clean, strict=True)]
             if counted is not None:
                 old = columns[counted].to_pylist()
                 columns[counted] = pa.array([len(t) if c else n for t, c, n in zip(clean, changed, old, strict=True)], columns[counted].type)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+import corpus_pipeline
 from imagelake.functions import udfs
 from imagelake.operators import features as ft
 from imagelake.operators import images as im
@@ -55,3 +56,12 @@ def test_caches_leave_the_memory_to_the_fits(spark):
 
 def test_large_tables_are_fitted_one_at_a_time():
     assert [selection.fits_together(n, 4) for n in (0, 1_000, 30_000, 10_000_000)] == [4, 4, 2, 1]
+
+
+def test_text_stages_hand_python_few_texts_together(spark):
+    spark.conf.unset(tables.PYTHON_BATCH)
+    docs = spark.range(40).selectExpr("id AS doc_id", "repeat('x', 1000000) AS text").coalesce(1)
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"size": pa.array([batch.nbytes], pa.int64())}) for batch in batches)
+    corpus_pipeline.redact_secrets(spark, docs, "")
+    found = [row["size"] for row in docs.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(found) >= 40_000_000 and max(found) <= tables.PYTHON_BYTES + 1_100_000
