@@ -15,7 +15,7 @@ from imagelake.llm.byte_pairs import encode_documents, read_ranks, vocabulary_pa
 from imagelake.llm.credentials import redact
 from imagelake.llm.jaccard_join import similar_documents
 from imagelake.llm.languages import fit_languages, with_language
-from imagelake.llm.mixing import systematic_copies
+from imagelake.llm.mixing import mixed_documents
 from imagelake.llm.tables import keep, read_documents
 from imagelake.sources.tables import hand_over_few_bytes
 
@@ -47,10 +47,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source comes near its target number of words."""
-    copies = systematic_copies(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
-    copies = keep(copies.select("doc_id", F.array_repeat(F.lit(True), F.col("copies")).alias("each_copy")), "copies")
-    taken = docs.join(copies.withColumnRenamed("doc_id", "taken_id"), F.col("doc_id") == F.col("taken_id"))
-    return taken.withColumn("each_copy", F.explode("each_copy")).select(docs.columns)
+    return mixed_documents(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

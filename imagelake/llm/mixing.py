@@ -3,9 +3,10 @@
 Every source gets a target number of words. All documents of a source have
 the same expected number of copies, target over source size. Walking through
 the source's documents by size, the expected copies are summed, one offset is
-added, and a document is emitted once for each whole number that its part of
-the sum crosses. The words taken so differ from the target by no more than
-about one large document.
+added, and documents are emitted once for each whole number that the sum
+crosses. Documents of one size count the same, so they share out their part's
+numbers in the order of a hash. The words taken so differ from the target by
+no more than about one large document.
 """
 
 from __future__ import annotations
@@ -51,44 +52,83 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     )
 
 
-def systematic_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
-    """``(doc_id, source, size, source_size, target, copies)`` for every row of ``docs`` (doc_id, text, source).
+def _hashed() -> Column:
+    """Order of the documents of one source and size: a hash of the id, from 0 up."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
 
-    A null source is a source of its own, after the others. Empty and null
-    texts have size 0. Ties in size go by a hash of the id, repeated rows are
-    separate documents, other columns are ignored, and an empty table gives
-    an empty result. The same table and seed always give the same copies.
+
+def copy_rules(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
+    """How often the documents of each source and size are taken, for rows (doc_id, source, size).
+
+    Each of them is taken ``least`` times, and those whose hash is not above
+    ``last`` once more. So a text can be told its copies where it is read.
     """
-    sized = keep(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
     same = ["source", "size"]
-    groups = sized.groupBy(*same).agg(F.count("*").alias("held"))
-    totals = groups.groupBy("source").agg(F.sum(F.col("size") * F.col("held")).alias("source_size"))
-    targets = source_targets(totals, weights)
-    # Large groups of one size are numbered in several parts, so the hot source is never in one task.
-    parts = F.greatest(F.lit(1), F.ceil(F.col("held") / NUMBERED)).cast("int")
-    split = sized.alias("d").join(
-        groups.select(F.col("source").alias("of"), F.col("size").alias("words"), parts.alias("parts")),
-        F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("words")),
-    )
-    split = split.select("doc_id", *same, F.expr("pmod(xxhash64(doc_id), parts)").alias("part"))
-    starts = split.groupBy(*same, "part").agg(F.count("*").alias("held"))
-    before = Window.partitionBy("source").orderBy("size", "part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.select(
-        F.col("source").alias("of"), F.col("size").alias("words"), F.col("part").alias("in_part"),
-        F.coalesce(F.sum("held").over(before), F.lit(0)).alias("before"),
-    )
-    numbered = split.withColumn("number", F.row_number().over(Window.partitionBy(*same, "part").orderBy(F.xxhash64("doc_id"), "doc_id")) - 1)
-    placed = numbered.join(
-        starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("words")) & (F.col("part") == F.col("in_part"))
-    ).select("doc_id", *same, (F.col("before") + F.col("number")).alias("place"))
-    targets = targets.withColumnRenamed("source", "of")
+    documents = sized.groupBy("doc_id", *same).agg(F.count("*").alias("rows"))
+    groups = documents.groupBy(*same).agg(F.count("*").alias("held"), F.sum("rows").alias("rows"))
+    totals = groups.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
+    targets = source_targets(totals, weights).withColumnRenamed("source", "of")
+    before = F.coalesce(F.sum("held").over(Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # An offset in 1024ths adds to whole numbers without rounding.
     offset = F.expr(f"pmod(xxhash64(source, {int(seed)}L), 1024) / 1024D")
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    crossed = F.floor(each * (F.col("place") + 1) + offset) - F.floor(each * F.col("place") + offset)
-    return placed.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", *same, "source_size", "target", crossed.cast("bigint").alias("copies")
+    placed = groups.withColumn("before", before).join(targets, F.col("source").eqNullSafe(F.col("of")))
+    crossed = F.floor(each * (F.col("before") + F.col("held")) + offset) - F.floor(each * F.col("before") + offset)
+    # Large groups of one size are numbered in several parts, so the hot source is never in one task.
+    rules = placed.withColumn("crossed", crossed.cast("bigint")).select(
+        "of", F.col("size").alias("words"), "source_size", "target", F.expr("crossed DIV held").alias("least"),
+        F.expr("crossed % held").alias("more"), F.ceil(F.col("held") / NUMBERED).alias("parts"),
     )
+    rules = keep(rules, "groups")
+    alike = F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("words"))
+    split = documents.join(rules.where("more > 0"), alike).select("of", "words", "more", _hashed().alias("last"), "parts")
+    split = split.withColumn("part", F.expr("shiftright(shiftright(last, 32) * parts, 31)"))
+    key = ["of", "words", "part"]
+    earlier = Window.partitionBy("of", "words").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = split.groupBy(*key).agg(F.count("*").alias("held"), F.first("more").alias("more"))
+    starts = starts.withColumn("number", F.col("more") - F.coalesce(F.sum("held").over(earlier), F.lit(0))).where("number BETWEEN 1 AND held")
+    numbered = split.select(*key, "last", F.row_number().over(Window.partitionBy(*key).orderBy("last")).alias("number"))
+    same_place = [numbered[c].eqNullSafe(starts[c]) for c in (*key, "number")]
+    last = numbered.join(starts, same_place, "left_semi").select(F.col("of").alias("source"), F.col("words").alias("size"), "last")
+    return keep(rules.join(last, alike, "left").select("of", "words", "source_size", "target", "least", F.coalesce("last", F.lit(-1)).alias("last")), "copies")
+
+
+def _with_copies(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``copies`` to rows with doc_id, source and size."""
+    found = rows.join(rules, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("words")))
+    copies = F.col("least") + (_hashed() <= F.col("last")).cast("bigint")
+    return found.select(*rows.columns, "source_size", "target", copies.alias("copies"))
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    return keep(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
+
+
+def systematic_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
+    """``(doc_id, source, size, source_size, target, copies)`` for every row of ``docs`` (doc_id, text, source).
+
+    A null source is a source of its own, after the others. Empty and null
+    texts have size 0. Ties in size go by a hash of the id, repeated rows get
+    the same copies, other columns are ignored, and an empty table gives
+    an empty result. The same table and seed always give the same copies.
+    """
+    sized = _sizes(docs)
+    return _with_copies(sized, copy_rules(sized, weights, seed))
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
+    """The rows of ``docs``, each as often as ``systematic_copies`` takes it; rows that share a doc_id all as often as the one taken most.
+
+    Texts are not sent over the network: what tells their copies is a small table.
+    """
+    sized = _sizes(docs)
+    rules = copy_rules(sized, weights, seed)
+    shared = _with_copies(sized, rules).groupBy("doc_id").agg(F.min("copies").alias("fewest"), F.max("copies").alias("most"))
+    shared = keep(shared.where("fewest < most").select(F.col("doc_id").alias("shared_id"), "most"), "shared")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count("text").alias("size"))
+    taken = _with_copies(rows, rules).join(shared, F.col("doc_id") == F.col("shared_id"), "left")
+    times = F.coalesce("most", "copies").cast("int")
+    return taken.where(times > 0).select("row", F.explode(F.array_repeat(F.lit(True), times))).select("row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

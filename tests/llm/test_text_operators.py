@@ -163,6 +163,28 @@ def test_mix_meets_targets_in_order_of_weight(spark):
     assert again == {r.doc_id: r.copies for r in got}
 
 
+def test_mixed_documents_repeat_rows_without_moving_texts(spark):
+    rows = [(i, " ".join(["w"] * (i % 7)), None, "ab"[i % 3 == 0]) for i in range(4000)]
+    rows += [(5000, "w w", None, "a"), (5000, "w w", None, "a"), (5001, "w", None, "a"), (5001, "w w w", None, "b")]
+    docs = documents(spark, rows)
+    copies = {}
+    for r in mixing.systematic_copies(docs).collect():
+        copies[r.doc_id] = max(copies.get(r.doc_id, 0), r.copies)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 8000)  # less than one number for each document
+    try:
+        mixed = mixing.mixed_documents(docs)
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+        got = Counter((r.doc_id, r.text, r.row) for r in mixed.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    want = Counter()
+    for i, text, *_ in rows:
+        want[i, text, "x"] += copies[i]
+    assert got == +want and len(set(copies.values())) > 1
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_languages_are_told_apart_on_texts_held_out(spark):
     rng = random.Random(2)
     rows = []
